@@ -1,3 +1,10 @@
-"""Reference SQL for DuckDB, keyed by query name (filled in beside each report module)."""
+"""Reference SQL (DuckDB dialect) for queries whose result SQL can state, keyed by query name.
 
-ORACLE_SQL: dict[str, str] = {}
+The SQL itself lives beside each operator module; this collects it.
+"""
+
+from orderlake.operators.invoice_reports_sql import INVOICE_REPORTS_SQL, QUOTATION_REPORTS_SQL
+from orderlake.operators.order_reports_sql import ORDER_REPORTS_SQL
+from orderlake.operators.star_sql import STAR_SQL
+
+ORACLE_SQL: dict[str, str] = {**STAR_SQL, **ORDER_REPORTS_SQL, **INVOICE_REPORTS_SQL, **QUOTATION_REPORTS_SQL}
