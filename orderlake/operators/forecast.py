@@ -64,7 +64,12 @@ def fill_daily_gaps(series: DataFrame, date_col: str, value_col: str, keys: list
 
 
 def holt_grid_forecast(
-    series: DataFrame, date_col: str, value_col: str, horizon: int = DEFAULT_REVENUE_HORIZON
+    series: DataFrame,
+    date_col: str,
+    value_col: str,
+    horizon: int = DEFAULT_REVENUE_HORIZON,
+    alphas: list[float] = HOLT_GRID,
+    betas: list[float] = HOLT_GRID,
 ) -> DataFrame:
     """Holt's additive-trend forecast of one gap-filled daily series.
 
@@ -77,10 +82,9 @@ def holt_grid_forecast(
     packed = series.agg(
         F.sort_array(F.collect_list(F.struct(F.col(date_col).alias("d"), F.col(value_col).cast("double").alias("y")))).alias("s")
     ).filter(F.size("s") > 0)
-    grid = F.array(*[F.lit(v) for v in HOLT_GRID])
     trials = (
-        packed.select("s", F.explode(grid).alias("alpha"))
-        .select("s", "alpha", F.explode(grid).alias("beta"))
+        packed.select("s", F.explode(F.array(*[F.lit(float(v)) for v in alphas])).alias("alpha"))
+        .select("s", "alpha", F.explode(F.array(*[F.lit(float(v)) for v in betas])).alias("beta"))
         .withColumn("ys", F.expr("transform(s, x -> x.y)"))
         .withColumn("n", F.size("ys"))
         .withColumn(

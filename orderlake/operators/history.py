@@ -167,7 +167,8 @@ def scd2_merge(
     start = valid_from if valid_from is not None else run_ts
     snap = snapshot.select(key, *tracked, start.alias("_from"))
     if history is None:
-        return snap.select(key, *tracked, F.col("_from").alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to"))
+        vt0 = snap.schema["_from"].dataType
+        return snap.select(key, *tracked, F.col("_from").alias("valid_from"), F.lit(None).cast(vt0).alias("valid_to"))
     vt = history.schema["valid_to"].dataType
     closed = history.filter(F.col("valid_to").isNotNull())
     open_ = history.filter(F.col("valid_to").isNull())

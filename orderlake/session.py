@@ -37,12 +37,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     On a cluster the setting must name storage every executor can reach.  Only
     a local-mode session without the setting gets a fresh folder of its own.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if path:
         return str(path)
-    if not spark.sparkContext.master.startswith("local"):
+    if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     path = tempfile.mkdtemp(prefix="orderlake-ck-")
-    spark.sparkContext.setCheckpointDir(path)
-    spark.conf.set("spark.checkpoint.dir", path)
+    sc.setCheckpointDir(path)
     return path
