@@ -8,6 +8,8 @@ dashboard's values; ``as_of`` always replaces the wall clock.
 from __future__ import annotations
 
 import datetime as dt
+import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +18,10 @@ from orderlake.operators import invoice_reports as inv
 from orderlake.operators import order_reports as orders
 from orderlake.operators import quotation_reports as quotes
 from orderlake.operators.filters import NO_FILTER, FilterSet
-from orderlake.plans.warehouse import Warehouse
+from orderlake.plans.ingest import run_daily_ingest
+from orderlake.plans.warehouse import Warehouse, build_warehouse
+from orderlake.session import checkpoint_root
+from orderlake.sinks import export_csv
 from orderlake.sources.tables import ExtractTables
 
 AS_OF = star.DEFAULT_AS_OF
@@ -82,8 +87,17 @@ def payload_parse_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     return bronze.payload_parse_quarantine(_x(spark, base_dir).payloads)
 
 
-def daily_ingest_run(spark: SparkSession, base_dir: str, batchid: str | None = None) -> DataFrame:
-    return bronze.daily_ingest_summary(_x(spark, base_dir).payloads, batchid)
+def _run_folder(spark: SparkSession, label: str) -> str:
+    """A fresh folder for one run's tables under the shared checkpoint folder."""
+    return os.path.join(checkpoint_root(spark), f"{label}-{uuid.uuid4().hex}")
+
+
+def daily_ingest_run(
+    spark: SparkSession, base_dir: str, batchid: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Run one extract batch end to end into ``out_dir`` (a fresh folder by default); return its summary."""
+    out = out_dir or _run_folder(spark, "daily-ingest")
+    return run_daily_ingest(spark, _x(spark, base_dir).payloads, out, batchid)
 
 
 # ---------------------------------------------------------------- staging and history
@@ -156,6 +170,14 @@ def fact_quotation(spark: SparkSession, base_dir: str) -> DataFrame:
     return _wh(spark, base_dir).fact_quotation
 
 
+# ---------------------------------------------------------------- nightly build
+
+
+def warehouse_nightly_build(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build and publish the whole warehouse into ``out_dir`` (a fresh folder by default)."""
+    return build_warehouse(spark, base_dir, out_dir or _run_folder(spark, "warehouse"))
+
+
 # ---------------------------------------------------------------- quality
 
 
@@ -454,3 +476,24 @@ def customer_item_forecast(
     spark: SparkSession, base_dir: str, horizon: int = forecast.DEFAULT_ITEM_HORIZON, customer: str | None = None
 ) -> DataFrame:
     return forecast.customer_item_forecast(_forecast_lines(spark, base_dir), horizon, customer)
+
+
+# ---------------------------------------------------------------- exports
+
+
+def export_forecasts(spark: SparkSession, base_dir: str, out_dir: str) -> list[str]:
+    """Export demand and revenue forecasts with their history as UTF-8 CSV with a header."""
+    outputs = {
+        "item_forecast": item_forecast(spark, base_dir),
+        "customer_item_forecast": customer_item_forecast(spark, base_dir),
+        "invoice_daily_sales": invoice_daily_sales_filled(spark, base_dir),
+        "invoice_forecast": invoice_forecast(spark, base_dir),
+        "invoice_customer_forecast": invoice_customer_forecast(spark, base_dir),
+        "quotation_forecast": quotation_forecast(spark, base_dir),
+    }
+    paths = []
+    for name, df in outputs.items():
+        path = os.path.join(out_dir, name)
+        export_csv(df, path)
+        paths.append(path)
+    return paths

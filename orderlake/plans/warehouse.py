@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators import history, quality, staging, star
 from orderlake.operators.order_reports import open_fact_lines, open_order_lines
+from orderlake.sinks import table_exists
 from orderlake.sources.tables import ExtractTables
 
 
@@ -151,14 +152,6 @@ PUBLISHED_TABLES = [
 STAR_TABLES = ["dim_customer", "dim_item", "dim_company", "dim_date", "fact_sales_order", "fact_sales_invoice", "fact_quotation"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """True when a completed Spark write (its _SUCCESS marker) is at ``path``."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 class StoredWarehouse(Warehouse):
     """A warehouse whose layers are written once under ``out_dir`` and read back."""
 
@@ -168,7 +161,7 @@ class StoredWarehouse(Warehouse):
 
     def publish(self, name: str) -> DataFrame:
         path = os.path.join(self.out_dir, name)
-        if not _exists(self.spark, path):
+        if not table_exists(self.spark, path):
             getattr(Warehouse, name).func(self).write.mode("overwrite").parquet(path)
         df = self.spark.read.parquet(path)
         self.__dict__[name] = df
@@ -187,12 +180,12 @@ def build_warehouse(spark: SparkSession, base_dir: str, out_dir: str, as_of: str
     for name in PUBLISHED_TABLES:
         wh.publish(name)
     report_path = os.path.join(out_dir, "quality_report")
-    if not _exists(spark, report_path):
+    if not table_exists(spark, report_path):
         quality.quality_report(wh.quality_tables()).write.mode("overwrite").parquet(report_path)
     report = spark.read.parquet(report_path)
     for name in STAR_TABLES:
         export = os.path.join(out_dir, "export", name)
-        if not _exists(spark, export):
+        if not table_exists(spark, export):
             wh.table(name).write.mode("overwrite").parquet(export)
     return warehouse_summary(wh, report)
 
