@@ -22,9 +22,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.columns import MONEY_SUM_TYPE, as_date_literal, money, money_sum, money_sum_or_zero
+from orderlake.functions.columns import as_date_literal, money, money_sum, money_sum_or_zero
 from orderlake.operators.filters import NO_FILTER, FilterSet, apply, forecast_filter
-from orderlake.operators.order_reports import ranked_top
+from orderlake.operators.ranking import ranked_top
 from orderlake.operators.star import DEFAULT_AS_OF
 
 # Smoothing parameters tried for alpha and for beta.
@@ -324,7 +324,6 @@ def quotation_forecast(daily_trend: DataFrame, horizon: int = DEFAULT_REVENUE_HO
 
 __all__ = [
     "HOLT_GRID",
-    "MONEY_SUM_TYPE",
     "customer_item_forecast",
     "customer_likelihood",
     "daily_item_units",

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.columns import MONEY_SUM_TYPE, as_date_literal, money, money_sum_or_zero
-from orderlake.operators.order_reports import ranked_top
+from orderlake.operators.ranking import ranked_top
 from orderlake.operators.star import DEFAULT_AS_OF
 
 # Aging buckets by days past due; upper bounds are inclusive.

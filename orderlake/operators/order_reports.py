@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.columns import (
@@ -32,6 +32,7 @@ from orderlake.operators.filters import (
     overview_filter,
 )
 from orderlake.operators.incremental import dedup_by_key
+from orderlake.operators.ranking import ranked_top
 from orderlake.operators.star import DEFAULT_AS_OF
 
 
@@ -45,18 +46,6 @@ def open_order_lines(fact: DataFrame) -> DataFrame:
     return open_fact_lines(fact).filter(F.col("customer_key").isNotNull() & F.col("item_key").isNotNull())
 
 
-def ranked_top(
-    grouped: DataFrame, value: str, name: str, k: int | None, extra_order: list[Column] | None = None
-) -> DataFrame:
-    """Rank rows by ``value`` descending, ties by ``name``; keep ranks 1..k (all when k is None)."""
-    order = [F.col(value).desc_nulls_last(), F.col(name).asc_nulls_last()] + (extra_order or [])
-    top = grouped.orderBy(*order)
-    if k is not None:
-        top = top.limit(k)
-    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
-    return ranked
-
-
 def _pending() -> Column:
     return F.col("open_qty") * F.col("rate")
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.columns import MONEY_SUM_TYPE, as_date_literal, money, money_sum_or_zero
 from orderlake.operators.filters import apply, quotation_filter
-from orderlake.operators.order_reports import ranked_top
+from orderlake.operators.ranking import global_rank, rank_order, ranked_top
 from orderlake.operators.star import DEFAULT_AS_OF
 
 EXPIRY_COLUMNS = [
@@ -111,17 +111,8 @@ def quotation_by_customer(expiry: DataFrame, k: int | None = None) -> DataFrame:
 
 
 def _rank_all(g: DataFrame, value: str, name: str) -> DataFrame:
-    """Dense 1-based ranking of every group.
-
-    Spark numbers rows globally with a range-partitioned sort; the ranking key
-    is the group's value, so this costs one sort of the grouped result (one
-    row per customer or item), not of the input lines.
-    """
-    order = [F.col(value).desc_nulls_last(), F.col(name).asc_nulls_last()]
-    ordered = g.orderBy(*order)
-    return ordered.withColumn("rank", F.row_number().over(Window.orderBy(*order))).select(
-        F.col("rank").cast("int"), name, value
-    )
+    """Every group ranked, computed per range partition (see ``global_rank``)."""
+    return global_rank(g, rank_order(value, name)).select(F.col("rank").cast("int"), name, value)
 
 
 def quotation_by_item(fact: DataFrame, k: int | None = None) -> DataFrame:

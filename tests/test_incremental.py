@@ -1,6 +1,5 @@
 """Incremental loads and history: batch-at-a-time equals all-at-once; reloading changes nothing."""
 
-import os
 from datetime import datetime
 
 import pytest
