@@ -194,7 +194,7 @@ def allocated_lines(fact: DataFrame) -> DataFrame:
     total = F.sum(money(amount)).over(w).cast("double")
     n = F.count(F.lit(1)).over(w)
     header_out = F.max("outstanding_amount").over(w)
-    alloc = F.when(total == 0, header_out / n).otherwise(header_out * amount / total)
+    alloc = F.when(total == 0, header_out / n).otherwise(header_out * (amount / total))
     return fact.withColumn("allocated_outstanding", alloc)
 
 

@@ -32,7 +32,7 @@ INVOICE_BY_CUSTOMER_ROWS = f"""SELECT customer_name, sales, payments, outstandin
            {money_sum0('outstanding')} AS outstanding
     FROM ({INVOICE_STATUS_ROWS}) WHERE customer_name IS NOT NULL GROUP BY customer_name)"""
 
-ALLOCATED_LINES = """SELECT *, CASE WHEN tot = 0 THEN hdr / n ELSE hdr * coalesce(item_amount, 0.0) / tot END AS allocated_outstanding
+ALLOCATED_LINES = """SELECT *, CASE WHEN tot = 0 THEN hdr / n ELSE hdr * (coalesce(item_amount, 0.0) / tot) END AS allocated_outstanding
     FROM (SELECT *, CAST(SUM(CAST(coalesce(item_amount, 0.0) AS DECIMAL(38,10))) OVER w AS DOUBLE) AS tot,
                  COUNT(*) OVER w AS n, MAX(outstanding_amount) OVER w AS hdr
           FROM fact_sales_invoice WINDOW w AS (PARTITION BY sales_invoice_id))"""
