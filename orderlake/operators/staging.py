@@ -166,9 +166,23 @@ def invoice_line_rows(docs: DataFrame) -> DataFrame:
     )
 
 
-def stg_sales_invoice(invoice_docs: DataFrame, target: DataFrame | None = None) -> DataFrame:
-    """Invoice-line staging: newest version per invoice, one row per invoice line."""
-    return keyed_document_load(invoice_docs, "name", invoice_line_rows, "sales_invoice_id", target)
+def document_grain(rows: DataFrame, key: str) -> DataFrame:
+    """One row per document: its lowest line (NULL line last), the grain older reports summed over."""
+    return dedup_by_key(rows, key, [F.col("line_no").asc_nulls_last()])
+
+
+def _at_grain(build_rows, key: str, grain: str):
+    if grain == "line":
+        return build_rows
+    if grain == "document":
+        return lambda docs: document_grain(build_rows(docs), key)
+    raise ValueError(f"unknown grain {grain!r}; choose 'line' or 'document'")
+
+
+def stg_sales_invoice(invoice_docs: DataFrame, target: DataFrame | None = None, grain: str = "line") -> DataFrame:
+    """Invoice staging: newest version per invoice, one row per invoice line (or per invoice)."""
+    rows = _at_grain(invoice_line_rows, "sales_invoice_id", grain)
+    return keyed_document_load(invoice_docs, "name", rows, "sales_invoice_id", target)
 
 
 def quotation_line_rows(docs: DataFrame) -> DataFrame:
@@ -207,9 +221,10 @@ def quotation_line_rows(docs: DataFrame) -> DataFrame:
     )
 
 
-def stg_quotation(quotation_docs: DataFrame, target: DataFrame | None = None) -> DataFrame:
-    """Quotation-line staging: newest version per quotation, one row per line."""
-    return keyed_document_load(quotation_docs, "name", quotation_line_rows, "quotation_id", target)
+def stg_quotation(quotation_docs: DataFrame, target: DataFrame | None = None, grain: str = "line") -> DataFrame:
+    """Quotation staging: newest version per quotation, one row per line (or per quotation)."""
+    rows = _at_grain(quotation_line_rows, "quotation_id", grain)
+    return keyed_document_load(quotation_docs, "name", rows, "quotation_id", target)
 
 
 def stg_quotation_append(quotation_docs: DataFrame, target: DataFrame | None = None) -> DataFrame:

@@ -176,3 +176,15 @@ def test_truncated_payload_is_quarantined_and_key_order_does_not_change_hash(spa
     assert [r.doc_name for r in b] == ["C1"]
     q = bronze.payload_parse_quarantine(p).first()
     assert (q.fetched, q.failed, q.unparsed, q.parsed, q.with_error) == (6, 1, 3, 2, 1)
+
+
+def test_document_grain_keeps_the_lowest_line(spark):
+    rows = [
+        {"name": "INV-1", "customer_name": "Acme", "company": "Test Co", "docstatus": 1, "outstanding_amount": 50.0,
+         "items": [{"item_code": "A", "amount": 60.0}, {"item_code": "B", "amount": 40.0}], **docs.B2},
+    ]
+    doc = staging.stg_sales_invoice(docs.invoices(spark, rows), grain="document").collect()
+    assert [(r.line_no, r.item_code, r.item_amount) for r in doc] == [(1, "A", 60.0)]
+    assert staging.stg_sales_invoice(docs.invoices(spark, rows)).count() == 2
+    with pytest.raises(ValueError):
+        staging.stg_quotation(docs.quotations(spark, []), grain="page")
