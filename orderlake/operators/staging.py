@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.columns import lenient_timestamp, normalize_flag, strict_iso_date
 from orderlake.operators.incremental import WATERMARK_FLOOR, dedup_by_key, keyed_document_load
-from orderlake.operators.silver import explode_items, flatten_quotations, invoice_header, order_line_fulfilment
+from orderlake.operators.silver import explode_items, flatten_quotations, invoice_header, line_no, order_line_fulfilment
 
 
 def _ts_date(c: str):
@@ -82,7 +82,7 @@ def order_line_rows(docs: DataFrame) -> DataFrame:
     )
     return lines.select(
         F.trim("name").alias("sales_order_id"),
-        "line_no",
+        line_no(),
         F.trim("item.item_code").alias("item_code"),
         _trim_or(F.col("company"), "N/A").alias("company"),
         _trim_or(F.col("item.item_name"), "Unknown").alias("item_name"),
@@ -121,7 +121,7 @@ def invoice_line_rows(docs: DataFrame) -> DataFrame:
     lines = explode_items(docs).withColumn(
         "_max_payment", F.array_max(F.transform("payments", lambda p: p["payment_amount"]))
     )
-    return lines.select(*invoice_header(), "line_no", "item", "_max_payment", "creationdate", "batchid").select(
+    return lines.select(*invoice_header(), line_no(), "item", "_max_payment", "creationdate", "batchid").select(
         "sales_invoice_id",
         "line_no",
         "customer",

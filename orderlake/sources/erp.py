@@ -40,10 +40,7 @@ from dataclasses import dataclass
 import xxhash
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-PAYLOAD_SCHEMA = (
-    "payload_id bigint, doctype string, doc_name string, batchid string, creationdate string, "
-    "islatest boolean, data string, fetch_error string"
-)
+from orderlake.sources.schemas import PAYLOAD_TABLE as PAYLOAD_SCHEMA
 
 DEFAULT_PAGE_SIZE = 500
 

@@ -77,6 +77,12 @@ QUOTATION_DOC = (
     "taxes array<string>, lost_reasons array<string>"
 )
 
+# Raw payload rows: one fetched document per row.
+PAYLOAD_TABLE = (
+    "payload_id bigint, doctype string, doc_name string, batchid string, creationdate string, "
+    "islatest boolean, data string, fetch_error string"
+)
+
 # ERP document type name -> (document schema, name of the typed extract table).
 DOCTYPES = {
     "Customer": (CUSTOMER_DOC, "customer_docs"),
@@ -96,3 +102,12 @@ def parse_schema(ddl: str) -> StructType:
 def doc_fields(ddl: str) -> list[str]:
     """Top-level field names of a document schema, in order."""
     return [f.name for f in parse_schema(ddl).fields]
+
+
+BATCH_DDL = "batchid string, creationdate string, islatest boolean"
+
+# Full schema of each extract table: document fields followed by the batch columns.
+EXTRACT_TABLE_SCHEMAS = {
+    **{table: ddl + ", " + BATCH_DDL for ddl, table in DOCTYPES.values()},
+    "erp_payloads": PAYLOAD_TABLE,
+}

@@ -12,6 +12,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake.sources.schemas import EXTRACT_TABLE_SCHEMAS, parse_schema
+
 # The extract tables this engine reads.
 EXTRACT_TABLES = (
     "customer_docs",
@@ -27,9 +29,16 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-def table_scan(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read a stored table by path.  Parquet by default; any installed format by name."""
-    return spark.read.format(fmt).load(path)
+def table_scan(spark: SparkSession, path: str, fmt: str = "parquet", schema: str | None = None) -> DataFrame:
+    """Read a stored table by path.  Parquet by default; any installed format by name.
+
+    A known ``schema`` skips inferring it from file footers; columns are
+    matched by name and a column missing from the files reads as NULL.
+    """
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(parse_schema(schema))
+    return reader.load(path)
 
 
 @dataclass(frozen=True)
@@ -41,7 +50,7 @@ class ExtractTables:
     fmt: str = "parquet"
 
     def read(self, name: str) -> DataFrame:
-        return table_scan(self.spark, table_path(self.base_dir, name), self.fmt)
+        return table_scan(self.spark, table_path(self.base_dir, name), self.fmt, EXTRACT_TABLE_SCHEMAS.get(name))
 
     @property
     def customers(self) -> DataFrame:
