@@ -226,11 +226,11 @@ def item_forecast_top(
     model_rows: DataFrame, fallback_rows: DataFrame, daily: DataFrame, k: int = 15
 ) -> DataFrame:
     """Item names ranked by forecast units after the last order date."""
-    last = daily.agg(F.max("order_date").alias("_last"))
+    last = daily.agg(F.max("order_date")).scalar()
     rows = model_rows.filter(F.col("kind") == "forecast").select("item_name", "ds", "units").unionByName(
         fallback_rows.select("item_name", "ds", "units")
     )
-    after = rows.crossJoin(F.broadcast(last)).filter(F.col("ds") > F.col("_last"))
+    after = rows.filter(F.col("ds") > last)
     g = after.groupBy("item_name").agg(money_sum("units").alias("predicted_units"))
     return ranked_top(g, "predicted_units", "item_name", k).select(
         F.col("rank").cast("int"), "item_name", "predicted_units"
@@ -263,13 +263,13 @@ def customer_item_forecast(
     lines: DataFrame, horizon: int = DEFAULT_ITEM_HORIZON, customer: str | None = None, top_n: int = 5
 ) -> DataFrame:
     """Each customer's top items by quantity, spread evenly over the days after the last order date."""
-    last = lines.agg(F.max("order_date").alias("_last"))
+    last = lines.agg(F.max("order_date")).scalar()
     rows = lines if customer is None else lines.filter(F.col("customer_name") == F.lit(customer))
     totals = rows.groupBy("customer_name", "item_name").agg(F.sum(money("qty")).alias("_total"))
     w = Window.partitionBy("customer_name").orderBy(F.col("_total").desc(), F.col("item_name").asc())
     top = totals.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= top_n)
-    days = F.sequence(F.date_add("_last", 1), F.date_add("_last", int(horizon)))
-    out = top.crossJoin(F.broadcast(last)).select(
+    days = F.sequence(F.date_add(last, 1), F.date_add(last, int(horizon)))
+    out = top.select(
         F.explode(days).alias("ds"),
         "customer_name",
         "item_name",
@@ -299,16 +299,15 @@ def invoice_forecast(rollup: DataFrame, horizon: int = DEFAULT_REVENUE_HORIZON)
 def invoice_customer_forecast(forecast: DataFrame, by_customer: DataFrame) -> DataFrame:
     """Split the sales forecast among customers by their share of all invoiced value.
 
-    The forecast holds one row per horizon day, so it is the broadcast side.
+    The total and the forecast (one value per horizon day, so its size is fixed
+    by the horizon) are scalar subqueries; each customer row unnests the
+    forecast days, so the customer x day rows are produced in parallel.
     """
-    total = by_customer.agg(F.sum(money("sales")).cast("double").alias("_total"))
-    shares = (
-        by_customer.crossJoin(F.broadcast(total))
-        .filter(F.col("_total") != 0)
-        .select("customer_name", (F.col("sales") / F.col("_total")).alias("share"))
-    )
-    return shares.crossJoin(F.broadcast(forecast.select("ds", F.col("forecast").alias("_f")))).select(
-        "customer_name", "ds", "share", (F.col("_f") * F.col("share")).alias("forecast")
+    total = by_customer.agg(F.sum(money("sales")).cast("double")).scalar()
+    days = forecast.agg(F.sort_array(F.collect_list(F.struct("ds", "forecast")))).scalar()
+    shares = by_customer.filter(total != 0).select("customer_name", (F.col("sales") / total).alias("share"))
+    return shares.select("customer_name", "share", F.explode(days).alias("_d")).select(
+        "customer_name", F.col("_d.ds").alias("ds"), "share", (F.col("_d.forecast") * F.col("share")).alias("forecast")
     )
 
 
@@ -317,8 +316,8 @@ def quotation_forecast(daily_trend: DataFrame, horizon: int = DEFAULT_REVENUE_HO
     daily = daily_trend.filter(F.col("transaction_date").isNotNull()).select(
         F.col("transaction_date").alias("ds"), F.col("net_total").alias("y")
     )
-    positive = daily.agg(F.sum(money("y")).alias("_t")).filter(F.col("_t") > 0)
-    guarded = daily.crossJoin(F.broadcast(positive)).drop("_t")
+    total = daily.agg(F.sum(money("y"))).scalar()
+    guarded = daily.filter(total > 0)
     return holt_grid_forecast(fill_daily_gaps(guarded, "ds", "y"), "ds", "y", horizon)
 
 

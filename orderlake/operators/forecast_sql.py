@@ -19,7 +19,7 @@ DAILY_ITEM_UNITS_ROWS = f"""SELECT order_date, item_name, {money_sum('qty')} AS
 
 
 HOLT_FORECAST_SELECT = """SELECT CAST(last_day + CAST(h AS INTEGER) AS DATE) AS ds, l + CAST(h AS DOUBLE) * b AS forecast, alpha, beta
-    FROM best, range(1, {end}) r(h) ORDER BY ds"""
+    FROM (SELECT *, unnest(range(1, {end})) AS h FROM best) ORDER BY ds"""
 
 
 def holt_sql(filled_series: str, horizon: int, final_select: str = HOLT_FORECAST_SELECT) -> str:
@@ -29,11 +29,12 @@ def holt_sql(filled_series: str, horizon: int, final_select: str = HOLT_FORECAST
     """
     return f"""WITH RECURSIVE {WAREHOUSE_CTES},
     series AS (SELECT CAST(row_number() OVER (ORDER BY ds) AS INTEGER) AS t, ds, CAST(y AS DOUBLE) AS y FROM ({filled_series})),
-    grid AS (SELECT CAST(a AS DOUBLE) / 10.0 AS alpha, CAST(b AS DOUBLE) / 10.0 AS beta
-             FROM range(1, 10) r1(a), range(1, 10) r2(b)),
+    grid AS (SELECT CAST(i // 9 + 1 AS DOUBLE) / 10.0 AS alpha, CAST(i % 9 + 1 AS DOUBLE) / 10.0 AS beta
+             FROM range(81) r(i)),
     fold AS (
-        SELECT g.alpha, g.beta, 2 AS t, s1.y AS l, s2.y - s1.y AS b, CAST(0 AS DOUBLE) AS sse
-        FROM grid g, series s1, series s2 WHERE s1.t = 1 AND s2.t = 2
+        SELECT g.alpha, g.beta, 2 AS t, (SELECT y FROM series WHERE t = 1) AS l,
+               (SELECT y FROM series WHERE t = 2) - (SELECT y FROM series WHERE t = 1) AS b, CAST(0 AS DOUBLE) AS sse
+        FROM grid g
         UNION ALL
         SELECT f.alpha, f.beta, f.t + 1,
                f.alpha * s.y + (1 - f.alpha) * (f.l + f.b),
@@ -68,19 +69,21 @@ QUOTATION_FORECAST_SQL = holt_sql(QUOTATION_DAILY_FILLED_ROWS, 90)
 INVOICE_CUSTOMER_FORECAST_SQL = holt_sql(
     INVOICE_DAILY_FILLED_ROWS,
     90,
-    f"""SELECT c.customer_name, CAST(last_day + CAST(h AS INTEGER) AS DATE) AS ds, c.sales / t.total AS share,
-           (l + CAST(h AS DOUBLE) * b) * (c.sales / t.total) AS forecast
-    FROM best, range(1, {{end}}) r(h), ({INVOICE_BY_CUSTOMER_ROWS}) c,
-         (SELECT {money_sum('sales')} AS total FROM ({INVOICE_BY_CUSTOMER_ROWS})) t
-    WHERE t.total <> 0""",
+    f"""SELECT customer_name, CAST((SELECT last_day FROM best) + CAST(h AS INTEGER) AS DATE) AS ds, share,
+           ((SELECT l FROM best) + CAST(h AS DOUBLE) * (SELECT b FROM best)) * share AS forecast
+    FROM (SELECT customer_name, sales / total AS share, unnest(range(1, {{end}})) AS h
+          FROM (SELECT *, (SELECT {money_sum('sales')} FROM ({INVOICE_BY_CUSTOMER_ROWS})) AS total
+                FROM ({INVOICE_BY_CUSTOMER_ROWS}))
+          WHERE total <> 0)""",
 )
 
 FORECAST_SQL = {
     "daily_item_units": over_warehouse(f"SELECT * FROM ({DAILY_ITEM_UNITS_ROWS}) ORDER BY item_name, order_date"),
     "item_forecast_fallback": over_warehouse(
         f"""SELECT item_name, CAST(CAST({AS_OF} AS DATE) + CAST(h AS INTEGER) AS DATE) AS ds, units FROM (
-            SELECT item_name, CAST(round_even(SUM(CAST(units AS DECIMAL(38,10))) / COUNT(units), 1) AS DOUBLE) AS units
-            FROM ({DAILY_ITEM_UNITS_ROWS}) GROUP BY item_name HAVING COUNT(*) BETWEEN 1 AND 4), range(1, 31) r(h)"""
+            SELECT item_name, CAST(round_even(SUM(CAST(units AS DECIMAL(38,10))) / COUNT(units), 1) AS DOUBLE) AS units,
+                   unnest(range(1, 31)) AS h
+            FROM ({DAILY_ITEM_UNITS_ROWS}) GROUP BY item_name HAVING COUNT(*) BETWEEN 1 AND 4)"""
     ),
     "customer_likelihood": over_warehouse(
         f"""SELECT customer_name, last_order_date, days_since_last_order, order_count, total_qty,
@@ -93,12 +96,12 @@ FORECAST_SQL = {
         ORDER BY score DESC NULLS LAST, customer_name"""
     ),
     "customer_item_forecast": over_warehouse(
-        f"""SELECT CAST(last_day + CAST(h AS INTEGER) AS DATE) AS ds, customer_name, item_name,
-               CAST(round_even(total / 30, 1) AS DOUBLE) AS predicted_units
-        FROM (SELECT customer_name, item_name, SUM(CAST(qty AS DECIMAL(38,10))) AS total
+        f"""SELECT CAST((SELECT MAX(order_date) FROM {FORECAST_LINES}) + CAST(h AS INTEGER) AS DATE) AS ds,
+               customer_name, item_name, CAST(round_even(total / 30, 1) AS DOUBLE) AS predicted_units
+        FROM (SELECT customer_name, item_name, total, unnest(range(1, 31)) AS h FROM (
+              SELECT customer_name, item_name, SUM(CAST(qty AS DECIMAL(38,10))) AS total
               FROM {FORECAST_LINES} GROUP BY customer_name, item_name
-              QUALIFY row_number() OVER (PARTITION BY customer_name ORDER BY SUM(CAST(qty AS DECIMAL(38,10))) DESC, item_name) <= 5),
-             (SELECT MAX(order_date) AS last_day FROM {FORECAST_LINES}), range(1, 31) r(h)
+              QUALIFY row_number() OVER (PARTITION BY customer_name ORDER BY SUM(CAST(qty AS DECIMAL(38,10))) DESC, item_name) <= 5))
         ORDER BY ds, customer_name, predicted_units DESC, item_name"""
     ),
     "invoice_forecast": INVOICE_FORECAST_SQL,

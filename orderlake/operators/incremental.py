@@ -6,8 +6,7 @@ operator returns the new table as a DataFrame; callers write it to a new
 location and never overwrite the path they read.
 
 All operators shuffle at most once on the business key.  The watermark is a
-one-row aggregate of the target joined back as a broadcast, so its size is
-bounded by construction.
+scalar subquery over the target, evaluated once and used as a constant.
 """
 
 from __future__ import annotations
@@ -47,15 +46,11 @@ def watermark_filter(
     source: DataFrame, target: DataFrame | None, wm: str, floor: str = WATERMARK_FLOOR
 ) -> DataFrame:
     """Source rows whose ``wm`` is strictly above the target's maximum (or the floor)."""
-    if target is None:
-        return source.filter(F.col(wm) > F.lit(floor).cast(source.schema[wm].dataType))
-    mx = target.agg(F.max(wm).alias("_wm_max"))
     floor_col = F.lit(floor).cast(source.schema[wm].dataType)
-    return (
-        source.crossJoin(F.broadcast(mx))
-        .filter(F.col(wm) > F.coalesce(F.col("_wm_max"), floor_col))
-        .drop("_wm_max")
-    )
+    if target is None:
+        return source.filter(F.col(wm) > floor_col)
+    target_max = target.agg(F.max(wm)).scalar()
+    return source.filter(F.col(wm) > F.coalesce(target_max, floor_col))
 
 
 def incremental_append(

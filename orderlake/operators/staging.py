@@ -242,22 +242,16 @@ def stg_quotation_append(quotation_docs: DataFrame, target: DataFrame | None = N
         rows, ["batchid", "creationdate", "quotation_id"], [F.col("line_no").asc_nulls_last()]
     ).filter(F.col("creation_ts").isNotNull())
 
-    start = F.lit(WATERMARK_FLOOR).cast("timestamp")
-    if target is not None:
-        start_row = target.agg(F.max("creation_ts").alias("_start"))
-    else:
-        start_row = None
+    floor = F.lit(WATERMARK_FLOOR).cast("timestamp")
+    start = floor if target is None else F.coalesce(target.agg(F.max("creation_ts")).scalar(), floor)
 
     per_batch = one_per_batch.groupBy("batchid", "creationdate").agg(F.max("creation_ts").alias("_batch_max"))
     w = Window.orderBy("creationdate", "batchid").rowsBetween(Window.unboundedPreceding, -1)
-    thresholds = per_batch.withColumn("_prior_max", F.max("_batch_max").over(w))
-    if start_row is not None:
-        thresholds = thresholds.crossJoin(start_row).withColumn(
-            "_threshold", F.greatest(F.coalesce("_start", start), F.coalesce("_prior_max", start))
-        )
-    else:
-        thresholds = thresholds.withColumn("_threshold", F.coalesce("_prior_max", start))
-    thresholds = thresholds.select("batchid", "creationdate", "_threshold")
+    thresholds = per_batch.select(
+        "batchid",
+        "creationdate",
+        F.greatest(start, F.coalesce(F.max("_batch_max").over(w), start)).alias("_threshold"),
+    )
 
     appended = (
         one_per_batch.join(F.broadcast(thresholds), ["batchid", "creationdate"])
