@@ -41,17 +41,21 @@ def forecast_lines(fact: DataFrame, f: FilterSet = NO_FILTER) -> DataFrame:
     return apply(lines, forecast_filter(f))
 
 
-def daily_item_units(lines: DataFrame) -> DataFrame:
-    """Units ordered per order date and item name (names merge codes)."""
+def item_daily_series(lines: DataFrame) -> DataFrame:
+    """Units ordered per order date and item name (names merge codes), in no order."""
     return (
         lines.filter(F.col("order_date").isNotNull())
         .groupBy("order_date", "item_name")
         .agg(money_sum("qty").alias("units"))
         .select("order_date", "item_name", "units")
-        .orderBy("item_name", "order_date")
     )
 
 
+def daily_item_units(lines: DataFrame) -> DataFrame:
+    """The daily item series as a report, by item name then date."""
+    return item_daily_series(lines).orderBy("item_name", "order_date")
+
+
 def fill_daily_gaps(series: DataFrame, date_col: str, value_col: str, keys: list[str] | None = None) -> DataFrame:
     """Add the missing days between each series' first and last date with value 0."""
     keys = keys or []
@@ -163,6 +167,15 @@ ITEM_FORECAST_SCHEMA = "item_name string, ds date, units double, kind string"
 
 def _item_model(horizon: int):
     def per_item(pdf: pd.DataFrame) -> pd.DataFrame:
+        if len(pdf) < MIN_MODEL_DATES:
+            return pd.DataFrame(
+                {
+                    "item_name": pd.Series([], dtype=object),
+                    "ds": pd.Series([], dtype=object),
+                    "units": pd.Series([], dtype=float),
+                    "kind": pd.Series([], dtype=object),
+                }
+            )
         pdf = pdf.sort_values("order_date")
         dates = pd.to_datetime(pdf["order_date"])
         days = (dates - pd.Timestamp("1970-01-01")).dt.days.to_numpy()
@@ -187,14 +200,14 @@ def _item_model(horizon: int):
 def item_forecast(daily: DataFrame, horizon: int = DEFAULT_ITEM_HORIZON) -> DataFrame:
     """History and trend-plus-weekly forecast for item names with at least five sale dates.
 
-    Forecast values are rounded to one decimal (half to even) and clipped at 0
+    ``daily`` holds one row per (order_date, item_name), so a group is one
+    item's daily series; items below the threshold return no rows from their
+    group, which keeps the job to a single shuffle.  Forecast values are rounded to one decimal (half to even) and clipped at 0
     on the JVM side after the per-item fit.
     """
     if not 7 <= horizon <= 90:
         raise ValueError("horizon must be between 7 and 90 days")
-    counts = daily.groupBy("item_name").agg(F.count(F.lit(1)).alias("_n"))
-    modelled = daily.join(counts.filter(F.col("_n") >= MIN_MODEL_DATES), "item_name", "left_semi")
-    raw = modelled.groupBy("item_name").applyInPandas(_item_model(horizon), ITEM_FORECAST_SCHEMA)
+    raw = daily.groupBy("item_name").applyInPandas(_item_model(horizon), ITEM_FORECAST_SCHEMA)
     return raw.select(
         "item_name",
         "ds",
@@ -281,19 +294,24 @@ def customer_item_forecast(
 # ---------------------------------------------------------------- revenue
 
 
-def invoice_daily_sales_filled(rollup: DataFrame) -> DataFrame:
-    """Daily invoiced sales with missing days between first and last posting date as 0."""
+def invoice_daily_sales(rollup: DataFrame) -> DataFrame:
+    """Daily invoiced sales with missing days between first and last posting date as 0, in no order."""
     daily = (
         rollup.filter(F.col("posting_date").isNotNull())
         .groupBy(F.col("posting_date").alias("ds"))
         .agg(money_sum_or_zero("sales").alias("sales"))
     )
-    return fill_daily_gaps(daily, "ds", "sales").orderBy("ds")
+    return fill_daily_gaps(daily, "ds", "sales")
+
+
+def invoice_daily_sales_filled(rollup: DataFrame) -> DataFrame:
+    """The gap-filled daily sales series as a report, by day."""
+    return invoice_daily_sales(rollup).orderBy("ds")
 
 
 def invoice_forecast(rollup: DataFrame, horizon: int = DEFAULT_REVENUE_HORIZON) -> DataFrame:
     """Holt forecast of daily invoiced sales."""
-    return holt_grid_forecast(invoice_daily_sales_filled(rollup), "ds", "sales", horizon)
+    return holt_grid_forecast(invoice_daily_sales(rollup), "ds", "sales", horizon)
 
 
 def invoice_customer_forecast(forecast: DataFrame, by_customer: DataFrame) -> DataFrame:
@@ -331,10 +349,12 @@ __all__ = [
     "forecast_lines",
     "holt_grid_forecast",
     "invoice_customer_forecast",
+    "invoice_daily_sales",
     "invoice_daily_sales_filled",
     "invoice_forecast",
     "item_forecast",
     "item_forecast_fallback",
+    "item_daily_series",
     "item_forecast_top",
     "quotation_forecast",
 ]

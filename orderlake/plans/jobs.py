@@ -440,7 +440,7 @@ def daily_item_units(spark: SparkSession, base_dir: str, f: FilterSet = NO_FILTE
 def item_forecast(
     spark: SparkSession, base_dir: str, horizon: int = forecast.DEFAULT_ITEM_HORIZON, f: FilterSet = NO_FILTER
 ) -> DataFrame:
-    return forecast.item_forecast(forecast.daily_item_units(_forecast_lines(spark, base_dir, f)), horizon)
+    return forecast.item_forecast(forecast.item_daily_series(_forecast_lines(spark, base_dir, f)), horizon)
 
 
 def item_forecast_fallback(
@@ -450,7 +450,7 @@ def item_forecast_fallback(
     as_of: str | dt.date = AS_OF,
     f: FilterSet = NO_FILTER,
 ) -> DataFrame:
-    daily = forecast.daily_item_units(_forecast_lines(spark, base_dir, f))
+    daily = forecast.item_daily_series(_forecast_lines(spark, base_dir, f))
     return forecast.item_forecast_fallback(daily, horizon, as_of)
 
 
@@ -462,7 +462,7 @@ def item_forecast_top(
     k: int = 15,
     f: FilterSet = NO_FILTER,
 ) -> DataFrame:
-    daily = forecast.daily_item_units(_forecast_lines(spark, base_dir, f))
+    daily = forecast.item_daily_series(_forecast_lines(spark, base_dir, f))
     return forecast.item_forecast_top(
         forecast.item_forecast(daily, horizon), forecast.item_forecast_fallback(daily, horizon, as_of), daily, k
     )
