@@ -19,7 +19,7 @@ from orderlake.operators import order_reports as orders
 from orderlake.operators import quotation_reports as quotes
 from orderlake.operators.filters import NO_FILTER, FilterSet
 from orderlake.plans.ingest import run_daily_ingest
-from orderlake.plans.warehouse import Warehouse, build_warehouse
+from orderlake.plans.warehouse import Warehouse, build_warehouse, published_quality_tables
 from orderlake.session import checkpoint_root
 from orderlake.sinks import export_csv
 from orderlake.sources.tables import ExtractTables
@@ -181,16 +181,23 @@ def warehouse_nightly_build(spark: SparkSession, base_dir: str, out_dir: str | N
 # ---------------------------------------------------------------- quality
 
 
-def quality_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.quality_not_null(_wh(spark, base_dir).quality_tables())
+def _quality_tables(spark: SparkSession, base_dir: str, out_dir: str | None) -> dict[str, DataFrame]:
+    return published_quality_tables(spark, base_dir, out_dir or _run_folder(spark, "quality"))
 
 
-def quality_unique(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.quality_unique(_wh(spark, base_dir).quality_tables())
+def quality_not_null(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Not-null rules over tables published into ``out_dir`` (a fresh folder by default)."""
+    return quality.quality_not_null(_quality_tables(spark, base_dir, out_dir))
 
 
-def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.quality_report(_wh(spark, base_dir).quality_tables())
+def quality_unique(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Uniqueness rules over tables published into ``out_dir`` (a fresh folder by default)."""
+    return quality.quality_unique(_quality_tables(spark, base_dir, out_dir))
+
+
+def quality_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All quality rules over tables published into ``out_dir`` (a fresh folder by default)."""
+    return quality.quality_report(_quality_tables(spark, base_dir, out_dir))
 
 
 # ---------------------------------------------------------------- order overview

@@ -168,6 +168,26 @@ class StoredWarehouse(Warehouse):
         return df
 
 
+# Tables the quality rules read, in dependency order.
+QUALITY_TABLES = [t for t in PUBLISHED_TABLES if t in set(quality.NOT_NULL_RULES) | set(quality.UNIQUE_RULES)]
+
+
+def published_quality_tables(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, DataFrame]:
+    """The tables the quality rules read, with every staging table published once.
+
+    Checking a lazily built warehouse would recompute a staging table once per
+    dimension or fact that uses it (the order staging feeds five of them), each
+    time scanning and shuffling its extract table.  Publishing the staging
+    tables first scans and shuffles every extract table once; dimensions and
+    facts are then planned over the stored staging tables.
+    """
+    wh = StoredWarehouse(spark, base_dir, out_dir)
+    for name in PUBLISHED_TABLES:
+        if name.startswith("stg_"):
+            wh.publish(name)
+    return wh.quality_tables()
+
+
 def build_warehouse(spark: SparkSession, base_dir: str, out_dir: str, as_of: str | dt.date = star.DEFAULT_AS_OF) -> DataFrame:
     """Build and publish every table, then the quality report; return a summary per table.
 
