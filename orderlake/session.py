@@ -19,6 +19,36 @@ RECOMMENDED_CONF = {
 }
 
 
+# Target bytes per task for scans and for shuffle partitions after coalescing.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def cluster_settings(input_bytes: int, executor_cores: int, executors: int) -> dict[str, str]:
+    """Settings for a cluster run over ``input_bytes`` of extract data.
+
+    Shuffles start with enough partitions for about 256 MB each (at least two
+    waves of tasks) and adaptive execution coalesces small ones and splits
+    skewed ones; scans read 256 MB splits; the payload stream keeps its
+    de-duplication state in RocksDB instead of executor memory.
+    """
+    slots = max(executor_cores * executors, 1)
+    shuffle = max(input_bytes // TARGET_PARTITION_BYTES, 2 * slots)
+    return {
+        **{k: v for k, v in RECOMMENDED_CONF.items() if k != "spark.ui.enabled"},
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(shuffle),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.optimizer.dynamicPartitionPruning.enabled": "true",
+        "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+    }
+
+
 def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: str = "orderlake") -> SparkSession:
     """A single-machine session for development and tests."""
     b = SparkSession.builder.master(f"local[{cores}]").appName(app)
