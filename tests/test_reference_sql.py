@@ -39,10 +39,4 @@ def test_job_matches_reference_sql(spark, data_root, scale, name):
     got = spark_rows(df)
     assert diff_rows(got, want) is None, diff_rows(got, want)
     if name in ORDERED:
-        order_diff = diff_rows(got, want, ordered=True)
-        assert order_diff is None or _only_tie_reorder(got, want, name), order_diff
-
-
-def _only_tie_reorder(got, want, name) -> bool:
-    # Rows equal on every sort key may come in any order; the reference sorts on the same keys.
-    return False
+        assert diff_rows(got, want, ordered=True) is None, diff_rows(got, want, ordered=True)
