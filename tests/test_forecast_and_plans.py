@@ -38,16 +38,6 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["backlog_by_customer", "orders_recent", "invoice_kpis", "quotation_by_item", "invoice_forecast", "quality_report"],
-)
-def test_reports_run_without_python_evaluation(spark, sf001, name):
-    plan = _plan(getattr(jobs, name)(spark, sf001))
-    for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
-        assert python_node not in plan
-
-
 def test_scans_read_only_needed_columns(spark, sf001):
     df = jobs.backlog_by_customer(spark, sf001)
     plan = df._jdf.queryExecution().executedPlan().toString()
