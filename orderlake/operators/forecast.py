@@ -74,53 +74,65 @@ def holt_grid_forecast(
     horizon: int = DEFAULT_REVENUE_HORIZON,
     alphas: list[float] = HOLT_GRID,
     betas: list[float] = HOLT_GRID,
+    keys: list[str] | None = None,
 ) -> DataFrame:
-    """Holt's additive-trend forecast of one gap-filled daily series.
+    """Holt's additive-trend forecast of gap-filled daily series, one per ``keys`` value.
 
     Start l = y1, b = y2 - y1; for t >= 2, l' = a y + (1-a)(l+b) and
     b' = B (l' - l) + (1-B) b; the error is the sum of (y - l - b)^2 of each
     one-step prediction.  Ties in error go to the smaller alpha, then beta.
     A one-point series forecasts flat with NULL parameters; an empty series
     gives no rows.
+
+    Each series becomes one row holding its values in date order; every
+    (alpha, beta) pair is folded over that array with ``aggregate`` and the
+    best fit is the smallest (sse, alpha, beta) struct.  Series are grouped by
+    key, so many series are fitted in parallel, each in one task.
     """
-    packed = series.agg(
-        F.sort_array(F.collect_list(F.struct(F.col(date_col).alias("d"), F.col(value_col).cast("double").alias("y")))).alias("s")
-    ).filter(F.size("s") > 0)
-    trials = (
-        packed.select("s", F.explode(F.array(*[F.lit(float(v)) for v in alphas])).alias("alpha"))
-        .select("s", "alpha", F.explode(F.array(*[F.lit(float(v)) for v in betas])).alias("beta"))
-        .withColumn("ys", F.expr("transform(s, x -> x.y)"))
-        .withColumn("n", F.size("ys"))
-        .withColumn(
-            "fit",
-            F.expr(
-                """aggregate(
-                    slice(ys, 2, greatest(n - 1, 0)),
-                    named_struct('l', ys[0], 'b', coalesce(try_element_at(ys, 2) - ys[0], 0D), 'sse', 0D),
-                    (acc, y) -> named_struct(
-                        'l', alpha * y + (1 - alpha) * (acc.l + acc.b),
-                        'b', beta * ((alpha * y + (1 - alpha) * (acc.l + acc.b)) - acc.l) + (1 - beta) * acc.b,
-                        'sse', acc.sse + (y - acc.l - acc.b) * (y - acc.l - acc.b)))"""
+    keys = list(keys or [])
+    grid = F.array(
+        *[F.struct(F.lit(float(a)).alias("alpha"), F.lit(float(b)).alias("beta")) for a in alphas for b in betas]
+    )
+    packed = (
+        series.groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.struct(F.col(date_col).alias("d"), F.col(value_col).cast("double").alias("y")))).alias("s"))
+        .filter(F.size("s") > 0)
+        .select(*keys, "s", F.expr("transform(s, x -> x.y)").alias("ys"), grid.alias("grid"))
+    )
+    fitted = F.expr(
+        """transform(grid, p -> named_struct('alpha', p.alpha, 'beta', p.beta, 'fit', aggregate(
+            slice(ys, 2, greatest(size(ys) - 1, 0)),
+            named_struct('l', ys[0], 'b', coalesce(try_element_at(ys, 2) - ys[0], 0D), 'sse', 0D),
+            (acc, y) -> named_struct(
+                'l', p.alpha * y + (1 - p.alpha) * (acc.l + acc.b),
+                'b', p.beta * ((p.alpha * y + (1 - p.alpha) * (acc.l + acc.b)) - acc.l) + (1 - p.beta) * acc.b,
+                'sse', acc.sse + (y - acc.l - acc.b) * (y - acc.l - acc.b)))))"""
+    )
+    fits = F.array_min(
+        F.transform(
+            fitted,
+            lambda q: F.struct(
+                q["fit"]["sse"].alias("sse"),
+                q["alpha"].alias("alpha"),
+                q["beta"].alias("beta"),
+                q["fit"]["l"].alias("l"),
+                q["fit"]["b"].alias("b"),
             ),
         )
-        .select(
-            "n",
-            F.col("s")[F.col("n") - 1]["d"].alias("last_day"),
-            "alpha",
-            "beta",
-            F.col("fit.l").alias("l"),
-            F.col("fit.b").alias("b"),
-            F.col("fit.sse").alias("sse"),
-        )
     )
-    best = trials.agg(F.min(F.struct("sse", "alpha", "beta", "l", "b", "n", "last_day")).alias("m")).select("m.*")
-    h = F.explode(F.sequence(F.lit(1), F.lit(int(horizon)))).alias("h")
+    best = packed.select(
+        *keys,
+        F.size("ys").alias("n"),
+        F.element_at("s", -1)["d"].alias("last_day"),
+        fits.alias("m"),
+    )
     single = F.col("n") == 1
-    return best.select("*", h).select(
+    return best.select(*keys, "*", F.explode(F.sequence(F.lit(1), F.lit(int(horizon)))).alias("h")).select(
+        *keys,
         F.date_add("last_day", F.col("h")).alias("ds"),
-        (F.col("l") + F.col("h").cast("double") * F.col("b")).alias("forecast"),
-        F.when(~single, F.col("alpha")).alias("alpha"),
-        F.when(~single, F.col("beta")).alias("beta"),
+        (F.col("m.l") + F.col("h").cast("double") * F.col("m.b")).alias("forecast"),
+        F.when(~single, F.col("m.alpha")).alias("alpha"),
+        F.when(~single, F.col("m.beta")).alias("beta"),
     )
 
 
@@ -294,14 +306,15 @@ def customer_item_forecast(
 # ---------------------------------------------------------------- revenue
 
 
-def invoice_daily_sales(rollup: DataFrame) -> DataFrame:
-    """Daily invoiced sales with missing days between first and last posting date as 0, in no order."""
+def invoice_daily_sales(rollup: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Daily invoiced sales per key with missing days between first and last posting date as 0."""
+    keys = list(keys or [])
     daily = (
         rollup.filter(F.col("posting_date").isNotNull())
-        .groupBy(F.col("posting_date").alias("ds"))
+        .groupBy(*keys, F.col("posting_date").alias("ds"))
         .agg(money_sum_or_zero("sales").alias("sales"))
     )
-    return fill_daily_gaps(daily, "ds", "sales")
+    return fill_daily_gaps(daily, "ds", "sales", keys)
 
 
 def invoice_daily_sales_filled(rollup: DataFrame) -> DataFrame:
@@ -309,9 +322,11 @@ def invoice_daily_sales_filled(rollup: DataFrame) -> DataFrame:
     return invoice_daily_sales(rollup).orderBy("ds")
 
 
-def invoice_forecast(rollup: DataFrame, horizon: int = DEFAULT_REVENUE_HORIZON) -> DataFrame:
-    """Holt forecast of daily invoiced sales."""
-    return holt_grid_forecast(invoice_daily_sales(rollup), "ds", "sales", horizon)
+def invoice_forecast(
+    rollup: DataFrame, horizon: int = DEFAULT_REVENUE_HORIZON, keys: list[str] | None = None
+) -> DataFrame:
+    """Holt forecast of daily invoiced sales: one series in total, or one per ``keys`` value."""
+    return holt_grid_forecast(invoice_daily_sales(rollup, keys), "ds", "sales", horizon, keys=keys)
 
 
 def invoice_customer_forecast(forecast: DataFrame, by_customer: DataFrame) -> DataFrame:

@@ -85,3 +85,17 @@ def _report_jobs():
 def test_report_plans_stay_in_the_jvm(spark, sf001, name):
     plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_keyed_forecasts_equal_separate_forecasts(spark):
+    start = dt.date(2026, 1, 1)
+    rows = [("a", start + dt.timedelta(days=i), float(i % 5) + i) for i in range(20)]
+    rows += [("b", start + dt.timedelta(days=3 * i), 100.0 - i) for i in range(7)]
+    schema = "sales_invoice_id string, customer_name string, sales double, posting_date date"
+    rollup = spark.createDataFrame([(f"I{n}", c, y, d) for n, (c, d, y) in enumerate(rows)], schema)
+    keyed = {(r.customer_name, r.ds): (r.forecast, r.alpha) for r in forecast.invoice_forecast(rollup, 5, ["customer_name"]).collect()}
+    for c in ("a", "b"):
+        alone = forecast.invoice_forecast(rollup.filter(rollup.customer_name == c), 5).collect()
+        assert len(alone) == 5
+        for r in alone:
+            assert keyed[(c, r.ds)] == (r.forecast, r.alpha)
