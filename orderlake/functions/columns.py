@@ -53,8 +53,8 @@ def money_sum_or_zero(c: str | Column) -> Column:
 
 
 def money_avg(c: str | Column) -> Column:
-    """Mean of a money column derived from its exact sum."""
-    return (F.sum(money(c)) / F.count(col(c))).cast("double")
+    """Mean of a money column: its exact sum, as double, over the count."""
+    return F.sum(money(c)).cast("double") / F.count(col(c))
 
 
 def round_half_even(c: str | Column, places: int = 1) -> Column:

@@ -78,7 +78,7 @@ def invoice_kpis(status_rows: DataFrame) -> DataFrame:
         paid.cast("double").alias("total_paid"),
         unpaid.cast("double").alias("total_unpaid"),
         F.countDistinct("customer_name").alias("customer_count"),
-        (sales / F.count("sales")).cast("double").alias("avg_invoice_value"),
+        (sales.cast("double") / F.count("sales")).alias("avg_invoice_value"),
         F.avg("aging_days").alias("avg_aging_days"),
     )
     pct = F.when(

@@ -65,7 +65,7 @@ INVOICE_REPORTS_SQL = {
            customer_count, avg_invoice_value, avg_aging_days FROM (
            SELECT {money_sum('sales')} AS total_sales, {money_sum0('payment')} AS total_paid,
                   {money_sum0('outstanding')} AS total_unpaid, COUNT(DISTINCT customer_name) AS customer_count,
-                  CAST(SUM(CAST(sales AS DECIMAL(38,10))) / COUNT(sales) AS DOUBLE) AS avg_invoice_value,
+                  CAST(SUM(CAST(sales AS DECIMAL(38,10))) AS DOUBLE) / COUNT(sales) AS avg_invoice_value,
                   AVG(aging_days) AS avg_aging_days
            FROM ({INVOICE_STATUS_ROWS}))"""
     ),
@@ -127,7 +127,7 @@ QUOTATION_REPORTS_SQL = {
     "quotation_kpis": over_warehouse(
         f"""SELECT {money_sum0('net_total')} AS total_value, COUNT(*) AS quotation_count,
            count_if(quotation_state = 'Active') AS active_count, count_if(quotation_state = 'Expired') AS expired_count,
-           CAST(SUM(CAST(net_total AS DECIMAL(38,10))) / COUNT(net_total) AS DOUBLE) AS avg_value
+           CAST(SUM(CAST(net_total AS DECIMAL(38,10))) AS DOUBLE) / COUNT(net_total) AS avg_value
         FROM ({QUOTATION_EXPIRY_ROWS})"""
     ),
     "quotation_status_counts": over_warehouse(

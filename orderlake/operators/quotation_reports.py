@@ -82,7 +82,7 @@ def quotation_kpis(expiry: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("quotation_count"),
         F.count_if(F.col("quotation_state") == "Active").alias("active_count"),
         F.count_if(F.col("quotation_state") == "Expired").alias("expired_count"),
-        (total / F.count("net_total")).cast("double").alias("avg_value"),
+        (total.cast("double") / F.count("net_total")).alias("avg_value"),
     )
 
 

@@ -37,6 +37,7 @@ def test_job_matches_reference_sql(spark, data_root, scale, name):
     cols, want = duck_rows(duck(base), ORACLE_SQL[name])
     assert list(df.columns) == cols
     got = spark_rows(df)
-    assert diff_rows(got, want) is None, diff_rows(got, want)
+    # Money is summed exactly and every expression mirrors the SQL, so results agree to the bit.
+    assert diff_rows(got, want, rel=0.0, abs_=0.0) is None, diff_rows(got, want, rel=0.0, abs_=0.0)
     if name in ORDERED:
         assert diff_rows(got, want, ordered=True) is None, diff_rows(got, want, ordered=True)
