@@ -28,10 +28,12 @@ AS_OF = star.DEFAULT_AS_OF
 
 
 def _wh(spark: SparkSession, base_dir: str, as_of: str | dt.date = AS_OF) -> Warehouse:
+    """A lazy warehouse over the extract tables under ``base_dir``."""
     return Warehouse(spark, base_dir, as_of=as_of)
 
 
 def _x(spark: SparkSession, base_dir: str) -> ExtractTables:
+    """Handles on the extract tables under ``base_dir``."""
     return ExtractTables(spark, base_dir)
 
 
@@ -39,6 +41,7 @@ def _x(spark: SparkSession, base_dir: str) -> ExtractTables:
 
 
 def latest_batch_pick(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The batch each document table's Silver load reads under the batch-time rule and the batch-id rule, with row counts."""
     x = _x(spark, base_dir)
     return batches.latest_batch_pick(
         {
@@ -52,38 +55,47 @@ def latest_batch_pick(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def silver_customer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Silver customers from the newest extract batch: ids renamed, text untouched, with lineage."""
     return silver.silver_customer(_x(spark, base_dir).customers)
 
 
 def silver_item(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Silver items from the newest extract batch, with lineage."""
     return silver.silver_item(_x(spark, base_dir).items)
 
 
 def silver_sales_order(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Silver order rows (order x item x instalment) from the newest batch, with open quantity, open amount and the delivered flag."""
     return silver.silver_sales_order(_x(spark, base_dir).orders)
 
 
 def silver_sales_invoice(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Silver invoice rows (invoice x item x payment x salesperson) from the newest batch."""
     return silver.silver_sales_invoice(_x(spark, base_dir).invoices)
 
 
 def silver_quotation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Silver quotation rows (quotation x item) from the newest batch, dates typed."""
     return silver.silver_quotation(_x(spark, base_dir).quotations)
 
 
 def silver_orders_from_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Silver order rows parsed from the raw JSON payloads of the newest order batch; unparsable payloads give no rows."""
     return bronze.silver_orders_from_payloads(_x(spark, base_dir).payloads)
 
 
 def bronze_envelope_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bronze rows: one per document content per batch over valid payloads, with a content hash."""
     return bronze.bronze_envelope_load(_x(spark, base_dir).payloads)
 
 
 def bronze_change_detect(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents added and removed by content per document type and batch, against the previous batch."""
     return bronze.bronze_change_detect(bronze.bronze_envelope_load(_x(spark, base_dir).payloads))
 
 
 def payload_parse_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fetched, failed, unparsable and parsed payload counts per document type and batch."""
     return bronze.payload_parse_quarantine(_x(spark, base_dir).payloads)
 
 
@@ -104,38 +116,47 @@ def daily_ingest_run(
 
 
 def stg_customer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer staging over all batches: newest version per customer, group and territory defaulted, dates typed."""
     return _wh(spark, base_dir).stg_customer
 
 
 def stg_item(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Item staging over all batches: newest version per item code, category and country defaulted."""
     return _wh(spark, base_dir).stg_item
 
 
 def stg_sales_order(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order-line staging over all batches: newest version per order, one row per line, trimmed and typed."""
     return _wh(spark, base_dir).stg_sales_order
 
 
 def stg_sales_invoice(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Invoice-line staging over all batches: newest version per invoice, one row per line, largest payment kept."""
     return _wh(spark, base_dir).stg_sales_invoice
 
 
 def stg_quotation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quotation-line staging over all batches: newest version per quotation, one row per line."""
     return _wh(spark, base_dir).stg_quotation
 
 
 def stg_quotation_append(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Append-only quotation staging: one row per quotation, loaded only past the largest creation time seen."""
     return staging.stg_quotation_append(_x(spark, base_dir).quotations)
 
 
 def snapshot_item_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Type-2 item history over all batches, closing versions on change or disappearance."""
     return history.snapshot_item_history(_x(spark, base_dir).items)
 
 
 def snapshot_customer_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Type-2 customer history dated by modified date; vanished customers stay open."""
     return history.snapshot_customer_history(_x(spark, base_dir).customers)
 
 
 def snapshot_company_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each selling company from the first batch whose orders show it, as insert-only history."""
     return history.snapshot_company_history(_x(spark, base_dir).orders)
 
 
@@ -143,30 +164,37 @@ def snapshot_company_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dim_customer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer dimension with MD5 surrogate keys."""
     return _wh(spark, base_dir).dim_customer
 
 
 def dim_item(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Item dimension with MD5 surrogate keys."""
     return _wh(spark, base_dir).dim_item
 
 
 def dim_company(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Company dimension from the companies seen on order lines."""
     return _wh(spark, base_dir).dim_company
 
 
 def dim_date(spark: SparkSession, base_dir: str, as_of: str | dt.date = AS_OF) -> DataFrame:
+    """Date dimension over distinct order dates with calendar attributes."""
     return _wh(spark, base_dir, as_of).dim_date
 
 
 def fact_sales_order(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order-line fact with customer, item and company keys, zero-filled measures and text defaults."""
     return _wh(spark, base_dir).fact_sales_order
 
 
 def fact_sales_invoice(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Invoice-line fact with customer, company and item keys and a document key."""
     return _wh(spark, base_dir).fact_sales_invoice
 
 
 def fact_quotation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quotation-line fact with item attributes, customer and company keys and three date-role keys."""
     return _wh(spark, base_dir).fact_quotation
 
 
@@ -182,6 +210,7 @@ def warehouse_nightly_build(spark: SparkSession, base_dir: str, out_dir: str | N
 
 
 def _quality_tables(spark: SparkSession, base_dir: str, out_dir: str | None) -> dict[str, DataFrame]:
+    """Rule tables over staging published once into ``out_dir`` or a fresh run folder."""
     return published_quality_tables(spark, base_dir, out_dir or _run_folder(spark, "quality"))
 
 
@@ -204,30 +233,37 @@ def quality_report(spark: SparkSession, base_dir: str, out_dir: str | None = Non
 
 
 def orders_mtd_kpis(spark: SparkSession, base_dir: str, as_of: str | dt.date = AS_OF, f: FilterSet = NO_FILTER) -> DataFrame:
+    """Month-to-date amount, distinct orders and mean line amount over open order lines."""
     return orders.orders_mtd_kpis(_wh(spark, base_dir, as_of).open_order_lines, as_of, f)
 
 
 def orders_over_time(spark: SparkSession, base_dir: str, grain: str = "month", f: FilterSet = NO_FILTER) -> DataFrame:
+    """Distinct open orders per day, month or year of order date."""
     return orders.orders_over_time(_wh(spark, base_dir).open_order_lines, grain, f)
 
 
 def orders_over_time_approx(spark: SparkSession, base_dir: str, f: FilterSet = NO_FILTER) -> DataFrame:
+    """Estimated distinct open orders per month (HyperLogLog++)."""
     return orders.orders_over_time_approx(_wh(spark, base_dir).open_order_lines, f)
 
 
 def orders_top_customers(spark: SparkSession, base_dir: str, k: int = 10, f: FilterSet = NO_FILTER) -> DataFrame:
+    """Top customers by open-line amount."""
     return orders.orders_top_customers(_wh(spark, base_dir).open_order_lines, k, f)
 
 
 def orders_top_items(spark: SparkSession, base_dir: str, k: int = 10, f: FilterSet = NO_FILTER) -> DataFrame:
+    """Top item names by open-line amount."""
     return orders.orders_top_items(_wh(spark, base_dir).open_order_lines, k, f)
 
 
 def orders_recent(spark: SparkSession, base_dir: str, f: FilterSet = NO_FILTER) -> DataFrame:
+    """Every open order line, newest order date first."""
     return orders.orders_recent(_wh(spark, base_dir).open_order_lines, f)
 
 
 def orders_overview_search(spark: SparkSession, base_dir: str, f: FilterSet = NO_FILTER) -> DataFrame:
+    """Open order lines restricted by the overview filter set."""
     return orders.orders_overview_search(_wh(spark, base_dir).open_order_lines, f)
 
 
@@ -235,52 +271,63 @@ def orders_overview_search(spark: SparkSession, base_dir: str, f: FilterSet = NO
 
 
 def backlog_kpis(spark: SparkSession, base_dir: str, f: FilterSet = NO_FILTER) -> DataFrame:
+    """Open value, orders, mean lead days, open quantity, customers and items of the backlog."""
     return orders.backlog_kpis(_wh(spark, base_dir).open_order_lines, f)
 
 
 def backlog_kpis_approx(spark: SparkSession, base_dir: str, f: FilterSet = NO_FILTER) -> DataFrame:
+    """Backlog KPIs with estimated distinct counts."""
     return orders.backlog_kpis_approx(_wh(spark, base_dir).open_order_lines, f)
 
 
 def backlog_by_customer(spark: SparkSession, base_dir: str, k: int = 15, f: FilterSet = NO_FILTER) -> DataFrame:
+    """Top customers by open backlog value, with open quantity and order count."""
     return orders.backlog_by_customer(_wh(spark, base_dir).open_order_lines, k, f)
 
 
 def backlog_by_item(spark: SparkSession, base_dir: str, k: int = 15, f: FilterSet = NO_FILTER) -> DataFrame:
+    """Top item names by open backlog value, with open quantity and order count."""
     return orders.backlog_by_item(_wh(spark, base_dir).open_order_lines, k, f)
 
 
 def backlog_monthly_trend(spark: SparkSession, base_dir: str, f: FilterSet = NO_FILTER) -> DataFrame:
+    """Open value, quantity and distinct orders per order month."""
     return orders.backlog_monthly_trend(_wh(spark, base_dir).open_order_lines, f)
 
 
 def backlog_detail(
     spark: SparkSession, base_dir: str, as_of: str | dt.date = AS_OF, sort: str = "delivery_date_asc"
 ) -> DataFrame:
+    """Open lines with pending amount, days until delivery and delivery status."""
     return orders.backlog_detail(_wh(spark, base_dir, as_of).open_order_lines, as_of, sort)
 
 
 def backlog_search(
     spark: SparkSession, base_dir: str, f: FilterSet = NO_FILTER, as_of: str | dt.date = AS_OF
 ) -> DataFrame:
+    """Backlog detail restricted by the user filter set."""
     return orders.backlog_search(_wh(spark, base_dir, as_of).open_order_lines, f, as_of)
 
 
 def backlog_status_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct open orders per order status."""
     return orders.backlog_status_distribution(_wh(spark, base_dir).open_order_lines)
 
 
 def backlog_daily_by_status(spark: SparkSession, base_dir: str, status: str | None = None) -> DataFrame:
+    """Distinct open orders per order date and status."""
     return orders.backlog_daily_by_status(_wh(spark, base_dir).open_order_lines, status)
 
 
 def backlog_order_drilldown(
     spark: SparkSession, base_dir: str, status: str | None = None, order_date: str | dt.date | None = None
 ) -> DataFrame:
+    """One row per open order: its first open line and that line's pending value."""
     return orders.backlog_order_drilldown(_wh(spark, base_dir).open_order_lines, status, order_date)
 
 
 def backlog_summary(spark: SparkSession, base_dir: str, as_of: str | dt.date = AS_OF) -> DataFrame:
+    """Overdue and urgent line counts, mean days to delivery and largest pending amount."""
     wh = _wh(spark, base_dir, as_of)
     return orders.backlog_summary(orders.backlog_detail(wh.open_order_lines, as_of))
 
@@ -289,26 +336,32 @@ def backlog_summary(spark: SparkSession, base_dir: str, as_of: str | dt.date = A
 
 
 def delivery_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders promised on or before their order date, orders promised later, and the mean lead time."""
     return orders.delivery_kpis(_wh(spark, base_dir).open_fact_lines)
 
 
 def delivery_top_customers(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """Top customers by open-line amount, unmatched lines kept as Unknown Customer."""
     return orders.delivery_top_customers(_wh(spark, base_dir).open_fact_lines, k)
 
 
 def delivery_customer_items(spark: SparkSession, base_dir: str, customer: str | None = None) -> DataFrame:
+    """One customer's open quantity and amount per item name (default: the top customer)."""
     return orders.delivery_customer_items(_wh(spark, base_dir).open_fact_lines, customer)
 
 
 def delivery_top_items(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """Top item names by open ordered quantity."""
     return orders.delivery_top_items(_wh(spark, base_dir).open_fact_lines, k)
 
 
 def filter_date_bounds(spark: SparkSession, base_dir: str, as_of: str | dt.date = AS_OF) -> DataFrame:
+    """Default filter dates: earliest order date and latest delivery date of open lines."""
     return orders.filter_date_bounds(_wh(spark, base_dir).open_fact_lines, as_of)
 
 
 def filter_options(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sorted distinct customers, items and statuses of open lines, for filter choices."""
     return orders.filter_options(_wh(spark, base_dir).open_fact_lines)
 
 
@@ -316,18 +369,22 @@ def filter_options(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _status_rows(spark: SparkSession, base_dir: str, as_of: str | dt.date = AS_OF) -> DataFrame:
+    """Invoice rollup rows with aging days, status and completion."""
     return inv.invoice_status(inv.invoice_rollup(_wh(spark, base_dir).fact_sales_invoice), as_of)
 
 
 def invoice_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per invoice: customer, summed line sales, latest dates, payment and outstanding."""
     return inv.invoice_rollup(_wh(spark, base_dir).fact_sales_invoice)
 
 
 def invoice_status(spark: SparkSession, base_dir: str, as_of: str | dt.date = AS_OF) -> DataFrame:
+    """Paid, Overdue or Unpaid per invoice with aging days and completion, newest first."""
     return _status_rows(spark, base_dir, as_of)
 
 
 def invoice_kpis(spark: SparkSession, base_dir: str, as_of: str | dt.date = AS_OF) -> DataFrame:
+    """Total sales, paid, unpaid, collection rate, customers, mean invoice value and mean aging."""
     return inv.invoice_kpis(_status_rows(spark, base_dir, as_of))
 
 
@@ -338,48 +395,59 @@ def invoice_alerts(
     max_unpaid: float = inv.DEFAULT_MAX_UNPAID,
     max_overdue: int = inv.DEFAULT_MAX_OVERDUE,
 ) -> DataFrame:
+    """Alert flags for total unpaid above a limit and too many overdue invoices."""
     return inv.invoice_alerts(_status_rows(spark, base_dir, as_of), max_unpaid, max_overdue)
 
 
 def invoice_aging(spark: SparkSession, base_dir: str, as_of: str | dt.date = AS_OF) -> DataFrame:
+    """Outstanding amount and invoice count per aging bucket."""
     return inv.invoice_aging(_status_rows(spark, base_dir, as_of))
 
 
 def invoice_daily_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales, payments and outstanding per posting date."""
     return inv.invoice_daily_trend(_status_rows(spark, base_dir))
 
 
 def invoice_by_customer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales, payments, outstanding and collection rate per customer."""
     return inv.invoice_by_customer(_status_rows(spark, base_dir))
 
 
 def invoice_top_customers(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """Top customers by invoiced value and by outstanding."""
     return inv.invoice_top_customers(inv.invoice_by_customer(_status_rows(spark, base_dir)), k)
 
 
 def invoice_by_item(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Invoiced quantity, amount and allocated outstanding per item name."""
     return inv.invoice_by_item(_wh(spark, base_dir).fact_sales_invoice)
 
 
 def invoice_top_items(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """Top item names by revenue and by allocated outstanding."""
     return inv.invoice_top_items(inv.invoice_by_item(_wh(spark, base_dir).fact_sales_invoice), k)
 
 
 def invoice_customer_items(spark: SparkSession, base_dir: str, customer: str | None = None) -> DataFrame:
+    """One customer's invoiced quantity, amount and allocated outstanding per item (default: the top customer)."""
     return inv.invoice_customer_items(_wh(spark, base_dir).fact_sales_invoice, customer)
 
 
 def invoice_daily_sales_filled(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily invoiced sales with missing days filled by zero."""
     return forecast.invoice_daily_sales_filled(inv.invoice_rollup(_wh(spark, base_dir).fact_sales_invoice))
 
 
 def invoice_forecast(spark: SparkSession, base_dir: str, horizon: int = forecast.DEFAULT_REVENUE_HORIZON) -> DataFrame:
+    """Holt forecast of daily invoiced sales."""
     return forecast.invoice_forecast(inv.invoice_rollup(_wh(spark, base_dir).fact_sales_invoice), horizon)
 
 
 def invoice_customer_forecast(
     spark: SparkSession, base_dir: str, horizon: int = forecast.DEFAULT_REVENUE_HORIZON
 ) -> DataFrame:
+    """The sales forecast split among customers by their share of invoiced value."""
     rollup = inv.invoice_rollup(_wh(spark, base_dir).fact_sales_invoice)
     return forecast.invoice_customer_forecast(
         forecast.invoice_forecast(rollup, horizon), inv.invoice_by_customer(inv.invoice_status(rollup))
@@ -390,46 +458,57 @@ def invoice_customer_forecast(
 
 
 def _expiry(spark: SparkSession, base_dir: str, as_of: str | dt.date = AS_OF) -> DataFrame:
+    """Quotation rollup rows with days to expiry and state."""
     return quotes.quotation_expiry(quotes.quotation_rollup(_wh(spark, base_dir).fact_quotation), as_of)
 
 
 def quotation_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per dated quotation with customer, status, dates and header totals."""
     return quotes.quotation_rollup(_wh(spark, base_dir).fact_quotation)
 
 
 def quotation_expiry(spark: SparkSession, base_dir: str, as_of: str | dt.date = AS_OF) -> DataFrame:
+    """Active or Expired per quotation with days to expiry, newest first."""
     return _expiry(spark, base_dir, as_of)
 
 
 def quotation_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total quoted value, count, active and expired counts and mean value."""
     return quotes.quotation_kpis(_expiry(spark, base_dir))
 
 
 def quotation_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quotations per Active or Expired state."""
     return quotes.quotation_status_counts(_expiry(spark, base_dir))
 
 
 def quotation_expiring(spark: SparkSession, base_dir: str, days: int = 7) -> DataFrame:
+    """Quotations expiring within the coming days (default seven)."""
     return quotes.quotation_expiring(_expiry(spark, base_dir), days)
 
 
 def quotation_by_customer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every customer ranked by quoted net value."""
     return quotes.quotation_by_customer(_expiry(spark, base_dir))
 
 
 def quotation_by_item(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every item name ranked by quoted value, each quotation split equally over its lines."""
     return quotes.quotation_by_item(_wh(spark, base_dir).fact_quotation)
 
 
 def quotation_daily_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quoted net value per transaction date."""
     return quotes.quotation_daily_trend(_expiry(spark, base_dir))
 
 
 def quotation_search(spark: SparkSession, base_dir: str, **filters) -> DataFrame:
+    """Quotations restricted by customers, date bounds, minimum value and an id pattern."""
     return quotes.quotation_search(_expiry(spark, base_dir), **filters)
 
 
 def quotation_forecast(spark: SparkSession, base_dir: str, horizon: int = forecast.DEFAULT_REVENUE_HORIZON) -> DataFrame:
+    """Holt forecast of daily quoted value when quoted value is positive."""
     return forecast.quotation_forecast(quotes.quotation_daily_trend(_expiry(spark, base_dir)), horizon)
 
 
@@ -437,16 +516,19 @@ def quotation_forecast(spark: SparkSession, base_dir: str, horizon: int = foreca
 
 
 def _forecast_lines(spark: SparkSession, base_dir: str, f: FilterSet = NO_FILTER) -> DataFrame:
+    """Order lines used by demand forecasts: both dimensions matched, delivered lines included."""
     return forecast.forecast_lines(_wh(spark, base_dir).fact_sales_order, f)
 
 
 def daily_item_units(spark: SparkSession, base_dir: str, f: FilterSet = NO_FILTER) -> DataFrame:
+    """Units ordered per day and item name, the input of the demand forecasts."""
     return forecast.daily_item_units(_forecast_lines(spark, base_dir, f))
 
 
 def item_forecast(
     spark: SparkSession, base_dir: str, horizon: int = forecast.DEFAULT_ITEM_HORIZON, f: FilterSet = NO_FILTER
 ) -> DataFrame:
+    """History and trend-plus-weekly forecast per item name with at least five sale dates."""
     return forecast.item_forecast(forecast.item_daily_series(_forecast_lines(spark, base_dir, f)), horizon)
 
 
@@ -457,6 +539,7 @@ def item_forecast_fallback(
     as_of: str | dt.date = AS_OF,
     f: FilterSet = NO_FILTER,
 ) -> DataFrame:
+    """Flat forecast from as_of for item names with one to four sale dates."""
     daily = forecast.item_daily_series(_forecast_lines(spark, base_dir, f))
     return forecast.item_forecast_fallback(daily, horizon, as_of)
 
@@ -469,6 +552,7 @@ def item_forecast_top(
     k: int = 15,
     f: FilterSet = NO_FILTER,
 ) -> DataFrame:
+    """Item names ranked by forecast units after the last order date."""
     daily = forecast.item_daily_series(_forecast_lines(spark, base_dir, f))
     return forecast.item_forecast_top(
         forecast.item_forecast(daily, horizon), forecast.item_forecast_fallback(daily, horizon, as_of), daily, k
@@ -476,12 +560,14 @@ def item_forecast_top(
 
 
 def customer_likelihood(spark: SparkSession, base_dir: str, as_of: str | dt.date = AS_OF) -> DataFrame:
+    """Customers scored by how likely they are to order again."""
     return forecast.customer_likelihood(_forecast_lines(spark, base_dir), as_of)
 
 
 def customer_item_forecast(
     spark: SparkSession, base_dir: str, horizon: int = forecast.DEFAULT_ITEM_HORIZON, customer: str | None = None
 ) -> DataFrame:
+    """Each customer's top five items spread evenly over the days after the last order date."""
     return forecast.customer_item_forecast(_forecast_lines(spark, base_dir), horizon, customer)
 
 
