@@ -188,6 +188,21 @@ def published_quality_tables(spark: SparkSession, base_dir: str, out_dir: str) -
     return wh.quality_tables()
 
 
+def published_warehouse(spark: SparkSession, out_dir: str, as_of: str | dt.date = star.DEFAULT_AS_OF) -> Warehouse:
+    """A warehouse whose tables are read from a nightly build under ``out_dir``.
+
+    Reports built on it read the stored facts and dimensions instead of
+    recomputing them from the extract tables.
+    """
+    wh = Warehouse(spark, out_dir, as_of=as_of)
+    for name in PUBLISHED_TABLES:
+        path = os.path.join(out_dir, name)
+        if not table_exists(spark, path):
+            raise FileNotFoundError(f"{path} is not a published table; run build_warehouse first")
+        wh.__dict__[name] = spark.read.parquet(path)
+    return wh
+
+
 def build_warehouse(spark: SparkSession, base_dir: str, out_dir: str, as_of: str | dt.date = star.DEFAULT_AS_OF) -> DataFrame:
     """Build and publish every table, then the quality report; return a summary per table.
 

@@ -1,6 +1,7 @@
 """Structured Streaming ingestion: payloads into Bronze, order documents into staging."""
 
 from orderlake.streaming.ingest import (
+    compact_order_log,
     order_stream_staging,
     payload_stream_bronze,
     run_order_stream,
@@ -9,6 +10,7 @@ from orderlake.streaming.ingest import (
 )
 
 __all__ = [
+    "compact_order_log",
     "order_stream_staging",
     "payload_stream_bronze",
     "run_order_stream",

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.bronze import BRONZE_COLUMNS, payload_state
 from orderlake.functions.json_content import content_md5
+from orderlake.operators.incremental import newest_version
 from orderlake.operators.staging import stg_sales_order
 from orderlake.session import checkpoint_root
 from orderlake.sources.tables import table_path
@@ -94,6 +95,17 @@ def staging_from_order_log(spark: SparkSession, log_path: str) -> DataFrame:
     return stg_sales_order(spark.read.parquet(log_path))
 
 
+def compact_order_log(spark: SparkSession, log_path: str, out_path: str) -> DataFrame:
+    """Write the newest version of every order in the log to ``out_path`` and return it.
+
+    The compacted table has the log's columns, so it can replace the log as
+    the starting point of a new stream, keeping the log from growing with
+    every version ever received.
+    """
+    newest_version(spark.read.parquet(log_path), "name").write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
 def _run_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{label}-{uuid.uuid4().hex}")
 

@@ -140,3 +140,7 @@ def test_order_stream_out_of_order_equals_staging(spark, odd, scratch):
     ingest.run_order_stream(spark, src, log, ck).awaitTermination()
     got = ingest.staging_from_order_log(spark, log)
     assert diff_rows(spark_rows(got), spark_rows(staging.stg_sales_order(orders))) is None
+
+    compacted = ingest.compact_order_log(spark, log, os.path.join(scratch, "compacted"))
+    assert compacted.count() == orders.select("name").distinct().count()
+    assert diff_rows(spark_rows(staging.stg_sales_order(compacted)), spark_rows(got)) is None

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from orderlake.operators import forecast
 from orderlake.plans import jobs
-from orderlake.plans.warehouse import PUBLISHED_TABLES, build_warehouse
+from orderlake.operators import order_reports
+from orderlake.plans.warehouse import PUBLISHED_TABLES, Warehouse, build_warehouse, published_warehouse
+from tests.frames import diff_rows, spark_rows
 
 
 def test_item_model_recovers_trend_and_weekly_pattern(spark):
@@ -55,3 +57,10 @@ def test_warehouse_build_is_resumable(spark, sf001, scratch):
     again = {r.table_name: (r.row_count, r.failed_checks) for r in build_warehouse(spark, sf001, out).collect()}
     assert again == first
     assert os.path.exists(os.path.join(out, "export", "fact_sales_order", "_SUCCESS"))
+
+    stored = published_warehouse(spark, out)
+    lazy = Warehouse(spark, sf001)
+    assert diff_rows(
+        spark_rows(order_reports.backlog_by_customer(stored.open_order_lines)),
+        spark_rows(order_reports.backlog_by_customer(lazy.open_order_lines)),
+    ) is None
