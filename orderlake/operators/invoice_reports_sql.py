@@ -151,6 +151,15 @@ QUOTATION_REPORTS_SQL = {
             "net_total", "item_name", "rank, item_name, net_total", None,
         )
     ),
+    "quotation_conversion": over_warehouse(
+        f"""SELECT customer_name, quotations, ordered, lost, 100.0 * ordered / quotations AS conversion_pct, ordered_value
+        FROM (SELECT customer_name, COUNT(*) AS quotations,
+                     count_if(status IN ('Ordered', 'Partially Ordered')) AS ordered,
+                     count_if(status IN ('Lost')) AS lost,
+                     {money_sum0("CASE WHEN status IN ('Ordered', 'Partially Ordered') THEN net_total END")} AS ordered_value
+              FROM ({QUOTATION_ROLLUP_ROWS}) WHERE customer_name IS NOT NULL GROUP BY customer_name)
+        ORDER BY customer_name"""
+    ),
     "quotation_daily_trend": over_warehouse(
         f"""SELECT transaction_date, {money_sum0('net_total')} AS net_total FROM ({QUOTATION_EXPIRY_ROWS})
         GROUP BY transaction_date ORDER BY transaction_date"""

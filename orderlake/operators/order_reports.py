@@ -207,6 +207,21 @@ def backlog_monthly_trend(
     return _backlog_group(rows, "month_start").orderBy(F.col("month_start").asc_nulls_last())
 
 
+def backlog_by_warehouse(lines: DataFrame, f: FilterSet = NO_FILTER, as_of: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Open backlog per shipping warehouse: value, quantity, orders and lines, largest value first."""
+    rows = apply(lines, backlog_filter(f, as_of))
+    return (
+        rows.groupBy("warehouse")
+        .agg(
+            money_sum(_pending()).alias("open_value"),
+            money_sum("open_qty").alias("open_qty"),
+            F.countDistinct("sales_order_id").alias("order_count"),
+            F.count(F.lit(1)).alias("line_count"),
+        )
+        .orderBy(F.col("open_value").desc_nulls_last(), F.col("warehouse").asc_nulls_last())
+    )
+
+
 def _status_rank() -> Column:
     return (
         F.when(F.col("delivery_status") == "Overdue", 1)

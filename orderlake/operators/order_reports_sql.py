@@ -94,6 +94,12 @@ BACKLOG_MONTHLY_TREND_SQL = over_warehouse(
     FROM {OPEN_ORDER_LINES} GROUP BY 1 ORDER BY 1 NULLS LAST"""
 )
 
+BACKLOG_BY_WAREHOUSE_SQL = over_warehouse(
+    f"""SELECT warehouse, {money_sum('open_qty * rate')} AS open_value, {money_sum('open_qty')} AS open_qty,
+       COUNT(DISTINCT sales_order_id) AS order_count, COUNT(*) AS line_count
+    FROM {OPEN_ORDER_LINES} GROUP BY warehouse ORDER BY open_value DESC NULLS LAST, warehouse"""
+)
+
 BACKLOG_DETAIL_ROWS = f"""SELECT sales_order_id, line_no, customer_name, item_name, order_date, delivery_date, open_qty, rate,
        open_qty * rate AS pending_amount,
        CAST(date_diff('day', {AS_OF}, delivery_date) AS INTEGER) AS days_until_delivery,
@@ -181,6 +187,7 @@ ORDER_REPORTS_SQL = {
     "backlog_by_customer": BACKLOG_BY_CUSTOMER_SQL,
     "backlog_by_item": BACKLOG_BY_ITEM_SQL,
     "backlog_monthly_trend": BACKLOG_MONTHLY_TREND_SQL,
+    "backlog_by_warehouse": BACKLOG_BY_WAREHOUSE_SQL,
     "backlog_detail": BACKLOG_DETAIL_SQL,
     "backlog_search": BACKLOG_DETAIL_SQL,
     "backlog_status_distribution": BACKLOG_STATUS_DISTRIBUTION_SQL,

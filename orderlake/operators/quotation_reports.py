@@ -137,3 +137,31 @@ def quotation_daily_trend(expiry: DataFrame) -> DataFrame:
         .agg(money_sum_or_zero("net_total").alias("net_total"))
         .orderBy("transaction_date")
     )
+
+
+# Quotation statuses that mean the customer ordered, and that it was lost.
+ORDERED_STATUSES = ["Ordered", "Partially Ordered"]
+LOST_STATUSES = ["Lost"]
+
+
+def quotation_conversion(rollup: DataFrame) -> DataFrame:
+    """Per customer: quotations, how many were ordered or lost, and the conversion rate in percent."""
+    st = F.col("status")
+    g = (
+        rollup.filter(F.col("customer_name").isNotNull())
+        .groupBy("customer_name")
+        .agg(
+            F.count(F.lit(1)).alias("quotations"),
+            F.count_if(st.isin(ORDERED_STATUSES)).alias("ordered"),
+            F.count_if(st.isin(LOST_STATUSES)).alias("lost"),
+            money_sum_or_zero(F.when(st.isin(ORDERED_STATUSES), F.col("net_total"))).alias("ordered_value"),
+        )
+    )
+    return g.select(
+        "customer_name",
+        "quotations",
+        "ordered",
+        "lost",
+        (F.lit(100.0) * F.col("ordered") / F.col("quotations")).alias("conversion_pct"),
+        "ordered_value",
+    ).orderBy("customer_name")

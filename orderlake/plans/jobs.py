@@ -290,6 +290,11 @@ def backlog_by_item(spark: SparkSession, base_dir: str, k: int = 15, f: FilterSe
     return orders.backlog_by_item(_wh(spark, base_dir).open_order_lines, k, f)
 
 
+def backlog_by_warehouse(spark: SparkSession, base_dir: str, f: FilterSet = NO_FILTER) -> DataFrame:
+    """Open backlog value, quantity, orders and lines per shipping warehouse."""
+    return orders.backlog_by_warehouse(_wh(spark, base_dir).open_order_lines, f)
+
+
 def backlog_monthly_trend(spark: SparkSession, base_dir: str, f: FilterSet = NO_FILTER) -> DataFrame:
     """Open value, quantity and distinct orders per order month."""
     return orders.backlog_monthly_trend(_wh(spark, base_dir).open_order_lines, f)
@@ -444,6 +449,14 @@ def invoice_forecast(spark: SparkSession, base_dir: str, horizon: int = forecast
     return forecast.invoice_forecast(inv.invoice_rollup(_wh(spark, base_dir).fact_sales_invoice), horizon)
 
 
+def invoice_forecast_by_customer(
+    spark: SparkSession, base_dir: str, horizon: int = forecast.DEFAULT_REVENUE_HORIZON
+) -> DataFrame:
+    """Holt forecast of each customer's own daily invoiced sales, all customers fitted in parallel."""
+    rollup = inv.invoice_rollup(_wh(spark, base_dir).fact_sales_invoice).filter("customer_name IS NOT NULL")
+    return forecast.invoice_forecast(rollup, horizon, keys=["customer_name"])
+
+
 def invoice_customer_forecast(
     spark: SparkSession, base_dir: str, horizon: int = forecast.DEFAULT_REVENUE_HORIZON
 ) -> DataFrame:
@@ -507,6 +520,11 @@ def quotation_search(spark: SparkSession, base_dir: str, **filters) -> DataFrame
     return quotes.quotation_search(_expiry(spark, base_dir), **filters)
 
 
+def quotation_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quotations per customer, how many were ordered or lost, and the conversion rate."""
+    return quotes.quotation_conversion(quotes.quotation_rollup(_wh(spark, base_dir).fact_quotation))
+
+
 def quotation_forecast(spark: SparkSession, base_dir: str, horizon: int = forecast.DEFAULT_REVENUE_HORIZON) -> DataFrame:
     """Holt forecast of daily quoted value when quoted value is positive."""
     return forecast.quotation_forecast(quotes.quotation_daily_trend(_expiry(spark, base_dir)), horizon)

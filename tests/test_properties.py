@@ -99,3 +99,10 @@ def test_keyed_forecasts_equal_separate_forecasts(spark):
         assert len(alone) == 5
         for r in alone:
             assert keyed[(c, r.ds)] == (r.forecast, r.alpha)
+
+
+def test_forecast_by_customer_covers_every_customer(spark, sf001):
+    per_customer = jobs.invoice_forecast_by_customer(spark, sf001, 7)
+    customers = jobs.invoice_rollup(spark, sf001).filter("customer_name IS NOT NULL").select("customer_name").distinct()
+    assert per_customer.count() == 7 * customers.count()
+    assert per_customer.groupBy("customer_name").count().filter("count != 7").count() == 0

@@ -24,6 +24,8 @@ ORDERED = {
     "invoice_daily_sales_filled",
     "quotation_daily_trend",
     "backlog_daily_by_status",
+    "backlog_by_warehouse",
+    "quotation_conversion",
     "invoice_forecast",
     "quotation_forecast",
 }
