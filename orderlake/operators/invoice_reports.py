@@ -114,13 +114,15 @@ def invoice_alerts(
 
 
 def aging_bucket(days: Column) -> Column:
+    """The aging bucket of a number of days past due (see ``AGING_BUCKETS``)."""
+    unknown, not_due, b30, b60, b90, over = AGING_BUCKETS
     return (
-        F.when(days.isNull(), "Unknown")
-        .when(days <= 0, "Not Due")
-        .when(days <= 30, "0-30")
-        .when(days <= 60, "31-60")
-        .when(days <= 90, "61-90")
-        .otherwise("90+")
+        F.when(days.isNull(), unknown)
+        .when(days <= 0, not_due)
+        .when(days <= 30, b30)
+        .when(days <= 60, b60)
+        .when(days <= 90, b90)
+        .otherwise(over)
     )
 
 

@@ -260,21 +260,6 @@ def backlog_sort(name: str) -> list[Column]:
     return out
 
 
-DETAIL_COLUMNS = [
-    "sales_order_id",
-    "line_no",
-    "customer_name",
-    "item_name",
-    "order_date",
-    "delivery_date",
-    "open_qty",
-    "rate",
-    "pending_amount",
-    "days_until_delivery",
-    "delivery_status",
-]
-
-
 def delivery_status_of(days: Column) -> Column:
     """Overdue before as_of, Urgent up to three days ahead, otherwise On Track (NULL included)."""
     return F.when(days < 0, "Overdue").when(days <= 3, "Urgent").otherwise("On Track")

@@ -17,19 +17,6 @@ from orderlake.operators.filters import apply, quotation_filter
 from orderlake.operators.ranking import global_rank, rank_order, ranked_top
 from orderlake.operators.star import DEFAULT_AS_OF
 
-EXPIRY_COLUMNS = [
-    "quotation_id",
-    "customer_name",
-    "status",
-    "transaction_date",
-    "valid_till",
-    "net_total",
-    "total_qty",
-    "days_to_expiry",
-    "quotation_state",
-]
-
-
 def quotation_rollup(fact: DataFrame) -> DataFrame:
     """One row per dated quotation with customer, status, dates and header totals."""
     return (

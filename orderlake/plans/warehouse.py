@@ -168,10 +168,6 @@ class StoredWarehouse(Warehouse):
         return df
 
 
-# Tables the quality rules read, in dependency order.
-QUALITY_TABLES = [t for t in PUBLISHED_TABLES if t in set(quality.NOT_NULL_RULES) | set(quality.UNIQUE_RULES)]
-
-
 def published_quality_tables(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, DataFrame]:
     """The tables the quality rules read, with every staging table published once.
 

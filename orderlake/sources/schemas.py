@@ -11,9 +11,6 @@ from functools import lru_cache
 
 from pyspark.sql.types import StructType
 
-# Lineage columns that every extract row carries next to the document fields.
-BATCH_COLUMNS = ("batchid", "creationdate", "islatest")
-
 CUSTOMER_DOC = (
     "name string, customer_name string, customer_group string, customer_type string, "
     "territory string, customer_primary_address string, sales_team_sales_person string, "

@@ -88,6 +88,14 @@ def test_change_detection_matches_python(payloads):
     assert diff_rows(got, want) is None
 
 
+def test_unparsed_count_of_the_newest_batch(payloads):
+    pdf = payloads.filter(F.col("doctype") == "Sales Order").toPandas()
+    newest = pdf[pdf.islatest].sort_values(["creationdate", "batchid"]).iloc[-1].batchid
+    batch = pdf[pdf.batchid == newest]
+    want = sum(1 for d in batch.data if d is not None and _canonical(d) is None)
+    assert bronze.unparsed_count(payloads, "Sales Order").first().unparsed == want
+
+
 def test_reloading_a_batch_changes_nothing(payloads):
     once = bronze.bronze_envelope_load(payloads)
     twice = bronze.bronze_envelope_load(payloads.unionByName(payloads))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.operators import history, staging
+from orderlake.operators import incremental as staging_ops
 from orderlake.sources.tables import ExtractTables
 from tests.frames import diff_rows, spark_rows
 
@@ -107,3 +108,27 @@ def test_quotation_append_skips_a_reloaded_batch(spark, odd):
     last = _batches(docs)[-1]
     again = staging.stg_quotation_append(docs.filter(F.col("creationdate") == last), target)
     assert again.count() == target.count()
+
+
+def test_watermark_rows_equal_to_the_maximum_are_skipped(spark):
+    schema = "k string, v int, wm date"
+    target = spark.createDataFrame([("a", 1, datetime(2026, 6, 1).date()), ("b", 1, datetime(2026, 6, 2).date())], schema)
+    source = spark.createDataFrame(
+        [("b", 2, datetime(2026, 6, 2).date()), ("a", 2, datetime(2026, 6, 3).date()), ("c", 1, datetime(2026, 6, 4).date())],
+        schema,
+    )
+    appended = {tuple(r) for r in staging_ops.incremental_append(target, source, "wm").collect()}
+    assert ("b", 2, datetime(2026, 6, 2).date()) not in appended and len(appended) == 4
+    upserted = {r.k: r.v for r in staging_ops.incremental_upsert(target, source, "k", "wm").collect()}
+    assert upserted == {"a": 2, "b": 1, "c": 1}
+    assert staging_ops.incremental_upsert(None, source, "k", "wm").count() == 3
+
+
+def test_batch_id_rule_prefers_scheduled_over_a_newer_manual_run(spark):
+    from orderlake.operators.batches import latest_batch_by_id, latest_batch_by_time
+    from tests import docs
+
+    rows = [docs.customer("C1", "One", batch=docs.B2), docs.customer("C2", "Two", batch=docs.B3)]
+    df = docs.customers(spark, rows)
+    assert [r.name for r in latest_batch_by_id(df).collect()] == ["C1"]
+    assert [r.name for r in latest_batch_by_time(df).collect()] == ["C2"]
