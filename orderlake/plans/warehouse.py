@@ -152,6 +152,18 @@ PUBLISHED_TABLES = [
 STAR_TABLES = ["dim_customer", "dim_item", "dim_company", "dim_date", "fact_sales_order", "fact_sales_invoice", "fact_quotation"]
 
 
+# Column each published table is sorted by inside its files, so that Parquet
+# row-group statistics let date filters and key lookups skip row groups.
+CLUSTER_BY = {
+    "stg_sales_order": "sales_order_id",
+    "stg_sales_invoice": "sales_invoice_id",
+    "stg_quotation": "quotation_id",
+    "fact_sales_order": "order_date",
+    "fact_sales_invoice": "posting_date",
+    "fact_quotation": "transaction_date",
+}
+
+
 class StoredWarehouse(Warehouse):
     """A warehouse whose layers are written once under ``out_dir`` and read back."""
 
@@ -162,7 +174,10 @@ class StoredWarehouse(Warehouse):
     def publish(self, name: str) -> DataFrame:
         path = os.path.join(self.out_dir, name)
         if not table_exists(self.spark, path):
-            getattr(Warehouse, name).func(self).write.mode("overwrite").parquet(path)
+            df = getattr(Warehouse, name).func(self)
+            if name in CLUSTER_BY:
+                df = df.sortWithinPartitions(CLUSTER_BY[name])
+            df.write.mode("overwrite").parquet(path)
         df = self.spark.read.parquet(path)
         self.__dict__[name] = df
         return df
