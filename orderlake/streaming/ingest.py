@@ -6,11 +6,13 @@
   first copy is appended to Bronze.  Invalid payloads go to a quarantine
   table.  Both sinks are file sinks with their own checkpoints, so a restart
   resumes where it stopped and never writes a row twice.
-* ``run_order_stream`` appends every arriving order document version to a
-  version log (a file sink, exactly once).  The staging table is resolved from
-  the log on read: per order the lines of the newest batch time win, whatever
-  the arrival order, and replays of a version collapse.  This merge-on-read
-  layout keeps each micro-batch O(batch) instead of rewriting the table.
+* ``run_order_stream`` keeps, per order, the newest (batch time, batch id)
+  seen so far in Spark's state store (``applyInPandasWithState``) and emits a
+  document version only when it is newer, so replays and versions arriving
+  after a newer one are dropped as they come.  Emitted versions are appended
+  to a version log (a file sink, exactly once); the staging table resolves
+  the newest version per order from the log on read.  Each micro-batch costs
+  O(batch): the stored table is never rewritten.
 
 The drained results equal the batch jobs over the same input.
 """
@@ -28,6 +30,7 @@ from orderlake.functions.json_content import content_md5
 from orderlake.operators.incremental import newest_version
 from orderlake.operators.staging import stg_sales_order
 from orderlake.session import checkpoint_root
+from orderlake.sources.schemas import ORDER_DOC, doc_fields
 from orderlake.sources.tables import table_path
 
 
@@ -75,6 +78,28 @@ def run_payload_stream(
     return out
 
 
+ORDER_LOG_SCHEMA = "name string, creationdate string, batchid string, islatest boolean, doc string"
+ORDER_STATE_SCHEMA = "creationdate string, batchid string"
+
+
+def _emit_newer_versions(key, batches, state):
+    """Per order: emit the versions newer than any seen before, and remember the newest."""
+    import pandas as pd
+
+    seen = state.get if state.exists else None
+    out = []
+    for pdf in batches:
+        for version in pdf.sort_values(["creationdate", "batchid"]).drop_duplicates(["creationdate", "batchid"]).itertuples(index=False):
+            stamp = (version.creationdate, version.batchid)
+            if seen is None or stamp > tuple(seen):
+                out.append(version)
+                seen = stamp
+    if seen is not None:
+        state.update(tuple(seen))
+    if out:
+        yield pd.DataFrame(out, columns=["name", "creationdate", "batchid", "islatest", "doc"])
+
+
 def run_order_stream(
     spark: SparkSession,
     source_path: str,
@@ -83,26 +108,39 @@ def run_order_stream(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ):
-    """Start appending arriving order document versions to the version log."""
+    """Start the order stream: newer document versions per order go to the version log."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
     src = stream_table(spark, source_path, max_files_per_trigger)
-    w = src.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_dir)
+    doc = F.to_json(F.struct(*doc_fields(ORDER_DOC))).alias("doc")
+    versions = src.select("name", "creationdate", "batchid", "islatest", doc)
+    newer = versions.groupBy("name").applyInPandasWithState(
+        _emit_newer_versions, ORDER_LOG_SCHEMA, ORDER_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+    w = newer.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_dir)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start(log_path)
 
 
+def order_versions_from_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """Order document versions of the log as typed extract rows."""
+    log = spark.read.parquet(log_path)
+    doc = F.from_json("doc", ORDER_DOC)
+    return log.select(*[doc[f].alias(f) for f in doc_fields(ORDER_DOC)], "batchid", "creationdate", "islatest")
+
+
 def staging_from_order_log(spark: SparkSession, log_path: str) -> DataFrame:
-    """The order-line staging table resolved from the version log."""
-    return stg_sales_order(spark.read.parquet(log_path))
+    """The order-line staging table resolved from the version log: newest version per order."""
+    return stg_sales_order(order_versions_from_log(spark, log_path))
 
 
 def compact_order_log(spark: SparkSession, log_path: str, out_path: str) -> DataFrame:
     """Write the newest version of every order in the log to ``out_path`` and return it.
 
-    The compacted table has the log's columns, so it can replace the log as
-    the starting point of a new stream, keeping the log from growing with
-    every version ever received.
+    The compacted rows are typed extract rows, a valid source for a new stream
+    or for the batch staging builder, so the log can be retired.
     """
-    newest_version(spark.read.parquet(log_path), "name").write.mode("overwrite").parquet(out_path)
+    newest_version(order_versions_from_log(spark, log_path), "name").write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
 
 

@@ -146,6 +146,8 @@ def test_order_stream_out_of_order_equals_staging(spark, odd, scratch):
         if f.endswith(".parquet"):
             shutil.copy(os.path.join(tmp, f), os.path.join(src, f"replay-{f}"))
     ingest.run_order_stream(spark, src, log, ck).awaitTermination()
+    # the newest batch arrived first, so every older version and the replay were dropped
+    assert spark.read.parquet(log).count() == orders.select("name").distinct().count()
     got = ingest.staging_from_order_log(spark, log)
     assert diff_rows(spark_rows(got), spark_rows(staging.stg_sales_order(orders))) is None
 
