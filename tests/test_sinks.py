@@ -72,3 +72,13 @@ def test_parquet_export_copies_each_table(spark, scratch):
     tables = {"a": spark.createDataFrame([(1,)], "id int"), "b": spark.createDataFrame([(2,)], "id int")}
     sinks.export_parquet(tables, scratch)
     assert [r.id for r in spark.read.parquet(os.path.join(scratch, "b")).collect()] == [2]
+
+
+def test_cluster_settings_scale_with_the_input():
+    from orderlake.session import TARGET_PARTITION_BYTES, cluster_settings
+
+    small = cluster_settings(10 * TARGET_PARTITION_BYTES, executor_cores=4, executors=10)
+    big = cluster_settings(100 * 1024**4, executor_cores=8, executors=1000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 80
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // TARGET_PARTITION_BYTES
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
