@@ -19,7 +19,7 @@ from orderlake.operators import order_reports as orders
 from orderlake.operators import quotation_reports as quotes
 from orderlake.operators.filters import NO_FILTER, FilterSet
 from orderlake.plans.ingest import run_daily_ingest
-from orderlake.plans.warehouse import Warehouse, build_warehouse, published_quality_tables
+from orderlake.plans.warehouse import Warehouse, build_warehouse, quality_input_tables
 from orderlake.session import checkpoint_root
 from orderlake.sinks import export_csv
 from orderlake.sources.tables import ExtractTables
@@ -210,22 +210,22 @@ def warehouse_nightly_build(spark: SparkSession, base_dir: str, out_dir: str | N
 
 
 def _quality_tables(spark: SparkSession, base_dir: str, out_dir: str | None) -> dict[str, DataFrame]:
-    """Rule tables over staging published once into ``out_dir`` or a fresh run folder."""
-    return published_quality_tables(spark, base_dir, out_dir or _run_folder(spark, "quality"))
+    """Rule tables over staging computed once (published to ``out_dir`` or checkpointed)."""
+    return quality_input_tables(spark, base_dir, out_dir)
 
 
 def quality_not_null(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Not-null rules over tables published into ``out_dir`` (a fresh folder by default)."""
+    """Not-null rules; staging is materialised once (into ``out_dir`` when given)."""
     return quality.quality_not_null(_quality_tables(spark, base_dir, out_dir))
 
 
 def quality_unique(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Uniqueness rules over tables published into ``out_dir`` (a fresh folder by default)."""
+    """Uniqueness rules; staging is materialised once (into ``out_dir`` when given)."""
     return quality.quality_unique(_quality_tables(spark, base_dir, out_dir))
 
 
 def quality_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """All quality rules over tables published into ``out_dir`` (a fresh folder by default)."""
+    """All quality rules; staging is materialised once (into ``out_dir`` when given)."""
     return quality.quality_report(_quality_tables(spark, base_dir, out_dir))
 
 

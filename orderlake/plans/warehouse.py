@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators import history, quality, staging, star
 from orderlake.operators.order_reports import open_fact_lines, open_order_lines
+from orderlake.session import checkpoint_root
 from orderlake.sinks import table_exists
 from orderlake.sources.tables import ExtractTables
 
@@ -183,19 +184,26 @@ class StoredWarehouse(Warehouse):
         return df
 
 
-def published_quality_tables(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, DataFrame]:
-    """The tables the quality rules read, with every staging table published once.
+def quality_input_tables(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> dict[str, DataFrame]:
+    """The tables the quality rules read, with every staging table computed once.
 
     Checking a lazily built warehouse would recompute a staging table once per
     dimension or fact that uses it (the order staging feeds five of them), each
-    time scanning and shuffling its extract table.  Publishing the staging
-    tables first scans and shuffles every extract table once; dimensions and
-    facts are then planned over the stored staging tables.
+    time scanning and shuffling its extract table.  Here each staging table is
+    materialised first: published as Parquet under ``out_dir`` when given,
+    otherwise checkpointed to the shared ``spark.checkpoint.dir``.  Dimensions
+    and facts are then planned over the materialised staging tables.
     """
-    wh = StoredWarehouse(spark, base_dir, out_dir)
-    for name in PUBLISHED_TABLES:
-        if name.startswith("stg_"):
+    staging_tables = [name for name in PUBLISHED_TABLES if name.startswith("stg_")]
+    if out_dir is not None:
+        wh = StoredWarehouse(spark, base_dir, out_dir)
+        for name in staging_tables:
             wh.publish(name)
+        return wh.quality_tables()
+    checkpoint_root(spark)
+    wh = Warehouse(spark, base_dir)
+    for name in staging_tables:
+        wh.__dict__[name] = getattr(Warehouse, name).func(wh).checkpoint(eager=True)
     return wh.quality_tables()
 
 

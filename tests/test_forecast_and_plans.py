@@ -64,3 +64,12 @@ def test_warehouse_build_is_resumable(spark, sf001, scratch):
         spark_rows(order_reports.backlog_by_customer(stored.open_order_lines)),
         spark_rows(order_reports.backlog_by_customer(lazy.open_order_lines)),
     ) is None
+
+
+def test_quality_report_is_the_same_published_or_checkpointed(spark, sf001, scratch):
+    from orderlake.plans import jobs
+
+    out = os.path.join(scratch, "q")
+    published = jobs.quality_report(spark, sf001, out_dir=out)
+    assert diff_rows(spark_rows(published), spark_rows(jobs.quality_report(spark, sf001))) is None
+    assert os.path.exists(os.path.join(out, "stg_sales_order", "_SUCCESS"))
