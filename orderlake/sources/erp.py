@@ -26,7 +26,11 @@ Transports:
   ``doc_path`` and ``count_path`` are templates with ``{doctype}`` and
   ``{name}``; the listing takes ``limit_start`` and ``limit_page_length``
   parameters and both the listing and the document answer
-  ``{"data": ...}``.  ``token`` is sent as the Authorization header.
+  ``{"data": ...}``.  ``token`` is sent as the Authorization header and
+  ``params`` (a JSON object) is passed through to every listing call.
+
+With either transport, ``fields`` (comma-separated) keeps only those
+top-level fields of each document.
 """
 
 from __future__ import annotations
@@ -84,6 +88,7 @@ class HttpTransport:
         self.count_path = options.get("count_path")
         self.token = options.get("token")
         self.timeout = float(options.get("timeout", "60"))
+        self.extra_params = json.loads(options.get("params", "{}"))
 
     def _get(self, path: str, params: dict | None = None):
         q = f"?{urllib.parse.urlencode(params)}" if params else ""
@@ -103,7 +108,7 @@ class HttpTransport:
         return int(body.get("message", body.get("data", 0)))
 
     def page(self, doctype: str, start: int, length: int) -> list[str]:
-        params = {"fields": '["name"]', "limit_start": start, "limit_page_length": length}
+        params = {**self.extra_params, "fields": '["name"]', "limit_start": start, "limit_page_length": length}
         body = self._get(self.list_path.format(doctype=self._quote(doctype)), params)
         return [row["name"] for row in body.get("data", [])]
 
@@ -115,6 +120,23 @@ class HttpTransport:
         return json.dumps(doc, ensure_ascii=False)
 
 
+def project_fields(data: str, fields: list[str]) -> str:
+    """Keep only the named top-level fields of a fetched document (all when ``fields`` is empty).
+
+    Text that is not a JSON object is returned unchanged, for validation to
+    quarantine.
+    """
+    if not fields:
+        return data
+    try:
+        doc = json.loads(data)
+    except ValueError:
+        return data
+    if not isinstance(doc, dict):
+        return data
+    return json.dumps({k: doc[k] for k in fields if k in doc}, ensure_ascii=False)
+
+
 TRANSPORTS = {"folder": FolderTransport, "http": HttpTransport}
 
 
@@ -144,6 +166,7 @@ class ErpDocumentReader(DataSourceReader):
         self.page_size = int(self.options.get("page_size", DEFAULT_PAGE_SIZE))
         self.batchid = self.options.get("batchid")
         self.creationdate = self.options.get("creationdate")
+        self.fields = [f.strip() for f in self.options.get("fields", "").split(",") if f.strip()]
         if not self.doctypes:
             raise ValueError("option 'doctypes' names the document types to read")
 
@@ -165,6 +188,8 @@ class ErpDocumentReader(DataSourceReader):
                 data = transport.fetch(partition.doctype, name)
                 if not data:
                     data, error = None, "empty document"
+                else:
+                    data = project_fields(data, self.fields)
             except Exception as e:
                 error = f"{type(e).__name__}: {e}"
             yield (

@@ -53,3 +53,17 @@ def test_pages_cover_every_document_and_failures_are_rows(spark, data_root, scra
     src = {(r.doctype, r.doc_name): json.loads(r.data) for r in batch.collect()}
     assert ok == src
     assert bronze.bronze_envelope_load(read).count() == len(src)
+
+
+def test_field_projection(spark, data_root, scratch):
+    p = ExtractTables(spark, os.path.join(data_root, "sf0.001")).payloads
+    batch = p.filter((F.col("doctype") == "Customer") & F.col("data").isNotNull()).dropDuplicates(["doc_name"])
+    _export(batch, scratch)
+    spark.dataSource.register(ErpDocumentSource)
+    read = (
+        spark.read.format("erp_documents").option("path", scratch).option("doctypes", "Customer")
+        .option("fields", "name,customer_name").load()
+    )
+    for r in read.collect():
+        if r.data is not None and r.data.startswith("{"):
+            assert set(json.loads(r.data)) <= {"name", "customer_name"}
