@@ -3,6 +3,7 @@
 The SQL itself lives beside each operator module; this collects it.
 """
 
+from orderlake.operators.billing_sql import BILLING_SQL
 from orderlake.operators.forecast_sql import FORECAST_SQL
 from orderlake.operators.history_sql import HISTORY_SQL
 from orderlake.operators.invoice_reports_sql import INVOICE_REPORTS_SQL, QUOTATION_REPORTS_SQL
@@ -18,4 +19,5 @@ ORACLE_SQL: dict[str, str] = {
     **FORECAST_SQL,
     **QUALITY_SQL,
     **HISTORY_SQL,
+    **BILLING_SQL,
 }

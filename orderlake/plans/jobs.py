@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.operators import batches, bronze, forecast, history, quality, silver, staging, star
+from orderlake.operators import batches, billing, bronze, forecast, history, quality, silver, staging, star
 from orderlake.operators import invoice_reports as inv
 from orderlake.operators import order_reports as orders
 from orderlake.operators import quotation_reports as quotes
@@ -370,6 +370,15 @@ def filter_options(spark: SparkSession, base_dir: str) -> DataFrame:
     return orders.filter_options(_wh(spark, base_dir).open_fact_lines)
 
 
+# ---------------------------------------------------------------- billing
+
+
+def order_billing_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per order line: ordered quantity, net quantity on submitted invoices, unbilled remainder and invoice count."""
+    x = _x(spark, base_dir)
+    return billing.order_billing_status(x.orders, x.invoices)
+
+
 # ---------------------------------------------------------------- invoices
 
 
