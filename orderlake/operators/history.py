@@ -192,3 +192,9 @@ def scd2_merge(
     else:
         missing = missing.select(*[F.col(f"o.{c}") for c in [key, *tracked, "valid_from", "valid_to"]])
     return reduce(DataFrame.unionByName, [closed, keep_open, closed_now, missing, opened])
+
+
+def items_as_of(item_history: DataFrame, as_of_ts: Column) -> DataFrame:
+    """The item versions in effect at a moment: valid_from <= moment < valid_to (open versions included)."""
+    in_effect = (F.col("valid_from") <= as_of_ts) & (F.col("valid_to").isNull() | (F.col("valid_to") > as_of_ts))
+    return item_history.filter(in_effect)

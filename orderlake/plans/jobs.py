@@ -12,6 +12,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.operators import batches, billing, bronze, forecast, history, quality, silver, staging, star
 from orderlake.operators import invoice_reports as inv
@@ -150,6 +151,12 @@ def snapshot_item_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.snapshot_item_history(_x(spark, base_dir).items)
 
 
+def snapshot_item_current(spark: SparkSession, base_dir: str, as_of_time: str = "2026-06-27 12:00:00") -> DataFrame:
+    """The items as they stood at ``as_of_time``, read from the type-2 item history."""
+    hist = history.snapshot_item_history(_x(spark, base_dir).items)
+    return history.items_as_of(hist, F.to_timestamp(F.lit(as_of_time)))
+
+
 def snapshot_customer_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Type-2 customer history dated by modified date; vanished customers stay open."""
     return history.snapshot_customer_history(_x(spark, base_dir).customers)

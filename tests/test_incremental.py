@@ -132,3 +132,15 @@ def test_batch_id_rule_prefers_scheduled_over_a_newer_manual_run(spark):
     df = docs.customers(spark, rows)
     assert [r.name for r in latest_batch_by_id(df).collect()] == ["C1"]
     assert [r.name for r in latest_batch_by_time(df).collect()] == ["C2"]
+
+
+
+def test_items_as_of_match_the_batch_then_current(spark, odd):
+    from orderlake.plans import jobs
+
+    docs = ExtractTables(spark, odd).items
+    batches = _batches(docs)
+    moment = batches[1]
+    got = {r.item_code: r.item_name for r in jobs.snapshot_item_current(spark, odd, moment).collect()}
+    want = {r.item_code: r.item_name for r in docs.filter(F.col("creationdate") == moment).collect()}
+    assert got == want
