@@ -167,8 +167,44 @@ SILVER_FANOUT = {
 }
 
 
-def daily_ingest_summary(payloads: DataFrame, batchid: str | None = None) -> DataFrame:
-    """Per-doctype load summary of one extract batch (default: the newest by batch time)."""
+def changes_against_stored(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """(doctype, batchid, changed) of one batch against the newest earlier batch of a stored Bronze table.
+
+    Bronze receives every batch whose content changed, so for each doctype the
+    newest stored batch before this one holds the same content as the
+    previous batch.  Only this batch's payloads are parsed; earlier ones are
+    read back as stored hashes.
+    """
+    keys = ["doctype", "doc_name", "md5"]
+    cur = bronze_envelope_load(batch).select("doctype", "batchid", "doc_name", "md5").distinct()
+    now = batch.agg(F.max("creationdate")).scalar()
+    earlier = stored.filter(F.col("creationdate") < now)
+    newest = earlier.groupBy("doctype").agg(F.max(F.struct("creationdate", "batchid")).alias("b")).select(
+        "doctype", F.col("b.batchid").alias("batchid")
+    )
+    prev = earlier.join(F.broadcast(newest), ["doctype", "batchid"], "left_semi").select(*keys).distinct()
+    added = cur.join(prev, keys, "left_anti").groupBy("doctype").agg(F.count(F.lit(1)).alias("_added"))
+    removed = (
+        prev.join(cur.select(*keys), keys, "left_anti").groupBy("doctype").agg(F.count(F.lit(1)).alias("_removed"))
+    )
+    per_doctype = cur.select("doctype", "batchid").distinct()
+    moved = F.coalesce("_added", F.lit(0)) + F.coalesce("_removed", F.lit(0))
+    return (
+        per_doctype.join(added, "doctype", "left")
+        .join(removed, "doctype", "left")
+        .select("doctype", "batchid", (moved > 0).alias("changed"))
+    )
+
+
+def daily_ingest_summary(
+    payloads: DataFrame, batchid: str | None = None, stored_bronze: DataFrame | None = None
+) -> DataFrame:
+    """Per-doctype load summary of one extract batch (default: the newest by batch time).
+
+    With ``stored_bronze`` (the Bronze table of earlier runs) the change flag
+    compares against stored hashes; otherwise every batch of ``payloads`` is
+    hashed to find the previous one.
+    """
     if batchid is None:
         pick = payloads.agg(F.max(F.struct("creationdate", "batchid")).alias("b")).select(F.col("b.batchid").alias("batchid"))
     else:
@@ -180,7 +216,10 @@ def daily_ingest_summary(payloads: DataFrame, batchid: str | None = None) -> Dat
         F.count_if(F.col("state") == "unparsed").alias("unparsed"),
         F.count_distinct(F.when(F.col("state") == "parsed", F.col("doc_name"))).alias("documents"),
     )
-    changes = bronze_change_detect(bronze_envelope_load(payloads)).select("doctype", "batchid", "changed")
+    if stored_bronze is not None:
+        changes = changes_against_stored(batch, stored_bronze)
+    else:
+        changes = bronze_change_detect(bronze_envelope_load(payloads)).select("doctype", "batchid", "changed")
     fanouts = []
     for doctype, (schema, _) in DOCTYPES.items():
         docs = documents_from_payloads(batch.filter(F.col("doctype") == F.lit(doctype)), schema)

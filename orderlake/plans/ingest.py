@@ -6,7 +6,8 @@ One extract batch is processed end to end under an output folder:
 * ``quarantine/`` failed and unparsable payloads, by doctype and batch;
 * ``bronze/``     one row per document content, by doctype and batch, written
                   only for doctypes whose content changed against the previous
-                  batch;
+                  batch (read back from ``bronze/`` itself once earlier runs
+                  have landed there, so older payloads are not parsed again);
 * ``silver/<doctype>``  the flattened documents of the batch, replacing the
                   previous Silver table (an empty result is refused).
 
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators import bronze
 from orderlake.operators.silver import flatten_customers, flatten_invoices, flatten_items, flatten_orders, flatten_quotations
-from orderlake.sinks import EmptyOutputError, partition_overwrite, table_overwrite
+from orderlake.sinks import EmptyOutputError, partition_overwrite, table_exists, table_overwrite
 from orderlake.sources.schemas import DOCTYPES
 
 # Silver flattening per ERP document type, and the Silver table it publishes.
@@ -50,11 +51,16 @@ def run_daily_ingest(spark: SparkSession, payloads: DataFrame, out_dir: str, bat
     partition_overwrite(
         bronze.quarantined_payloads(batch), os.path.join(out_dir, "quarantine"), ["doctype", "batchid"]
     )
-    summary = bronze.daily_ingest_summary(payloads, batchid)
-    changed = summary.filter(F.col("changed")).select("doctype", "batchid")
-    landed = bronze.bronze_envelope_load(batch).join(F.broadcast(changed), ["doctype", "batchid"], "left_semi")
-    if not landed.isEmpty():
-        partition_overwrite(landed, os.path.join(out_dir, "bronze"), ["doctype", "batchid"])
+    bronze_dir = os.path.join(out_dir, "bronze")
+    stored = spark.read.parquet(bronze_dir) if table_exists(spark, bronze_dir) else None
+    summary = bronze.daily_ingest_summary(payloads, batchid, stored)
+    # The summary has one row per document type.  It is taken before Bronze is
+    # written, because it reads the stored Bronze that this run extends.
+    summary_rows = summary.collect()
+    changed = [r.doctype for r in summary_rows if r.changed]
+    landed = bronze.bronze_envelope_load(batch).filter(F.col("doctype").isin(changed))
+    if changed and not landed.isEmpty():
+        partition_overwrite(landed, bronze_dir, ["doctype", "batchid"])
     for doctype, (schema, _) in DOCTYPES.items():
         flatten, table = SILVER_BUILDERS[doctype]
         docs = bronze.documents_from_payloads(batch.filter(F.col("doctype") == F.lit(doctype)), schema)
@@ -62,4 +68,4 @@ def run_daily_ingest(spark: SparkSession, payloads: DataFrame, out_dir: str, bat
             table_overwrite(flatten(docs), os.path.join(out_dir, "silver", table))
         except EmptyOutputError:
             continue
-    return summary
+    return spark.createDataFrame(summary_rows, summary.schema)

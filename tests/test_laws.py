@@ -192,3 +192,18 @@ def test_daily_ingest_summary_matches_python(spark, data_root, scratch):
     assert os.path.isdir(os.path.join(scratch, "run", "silver", "sales_order_items"))
     again = {r.doctype: tuple(r) for r in jobs.daily_ingest_run(spark, base, out_dir=os.path.join(scratch, "run")).collect()}
     assert again == {k: tuple(v) for k, v in got.items()}
+
+
+def test_daily_runs_in_order_detect_changes_from_stored_bronze(spark, data_root, scratch):
+    base = os.path.join(data_root, "sf0.01")
+    p = ExtractTables(spark, base).payloads
+    expected = {
+        (r.doctype, r.batchid): r.changed
+        for r in bronze.bronze_change_detect(bronze.bronze_envelope_load(p)).collect()
+    }
+    batches = [r.batchid for r in p.select("batchid", "creationdate").distinct().orderBy("creationdate").collect()]
+    out = os.path.join(scratch, "daily")
+    for b in batches + batches[-1:]:
+        for r in jobs.daily_ingest_run(spark, base, batchid=b, out_dir=out).collect():
+            if (r.doctype, r.batchid) in expected:
+                assert r.changed == expected[(r.doctype, r.batchid)], (r.doctype, b)
