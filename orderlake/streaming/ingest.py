@@ -30,7 +30,7 @@ from orderlake.functions.json_content import content_md5
 from orderlake.operators.incremental import newest_version
 from orderlake.operators.staging import stg_sales_order
 from orderlake.session import checkpoint_root
-from orderlake.sources.schemas import ORDER_DOC, doc_fields
+from orderlake.sources.schemas import EXTRACT_TABLE_SCHEMAS, ORDER_DOC, doc_fields, parse_schema
 from orderlake.sources.tables import table_path
 
 
@@ -38,10 +38,15 @@ def _is_local_file(path: str) -> bool:
     return "://" not in path and os.path.isfile(path)
 
 
-def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming read of a Parquet table stored as a folder of files, or as one file."""
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+def stream_table(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, schema: str | None = None
+) -> DataFrame:
+    """A streaming read of a Parquet table stored as a folder of files, or as one file.
+
+    A stream needs its schema up front: ``schema`` (DDL) when known, else the
+    one the files already present carry.
+    """
+    reader = spark.readStream.schema(parse_schema(schema) if schema else spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if _is_local_file(path):
@@ -60,7 +65,9 @@ def run_payload_stream(
     max_files_per_trigger: int | None = None,
 ):
     """Start the payload ingestion; returns the two streaming queries (Bronze, quarantine)."""
-    src = stream_table(spark, source_path, max_files_per_trigger).withColumn("state", payload_state("data"))
+    src = stream_table(spark, source_path, max_files_per_trigger, EXTRACT_TABLE_SCHEMAS["erp_payloads"]).withColumn(
+        "state", payload_state("data")
+    )
     bronze = (
         src.filter(F.col("state") == "parsed")
         .withColumn("md5", content_md5("data"))
@@ -111,7 +118,7 @@ def run_order_stream(
     """Start the order stream: newer document versions per order go to the version log."""
     from pyspark.sql.streaming.state import GroupStateTimeout
 
-    src = stream_table(spark, source_path, max_files_per_trigger)
+    src = stream_table(spark, source_path, max_files_per_trigger, EXTRACT_TABLE_SCHEMAS["order_docs"])
     doc = F.to_json(F.struct(*doc_fields(ORDER_DOC))).alias("doc")
     versions = src.select("name", "creationdate", "batchid", "islatest", doc)
     newer = versions.groupBy("name").applyInPandasWithState(
