@@ -188,3 +188,37 @@ def test_document_grain_keeps_the_lowest_line(spark):
     assert staging.stg_sales_invoice(docs.invoices(spark, rows)).count() == 2
     with pytest.raises(ValueError):
         staging.stg_quotation(docs.quotations(spark, []), grain="page")
+
+
+def test_item_changed_nulled_deleted_and_restored(spark):
+    from orderlake.operators import history
+
+    def batch(day):
+        return {"batchid": f"scheduled__2026-06-0{day}", "creationdate": f"2026-06-0{day} 02:00:00", "islatest": day >= 4}
+
+    rows = [
+        docs.item("I1", "Widget", 10.0, batch=batch(1)),
+        docs.item("I1", "Widget", 12.0, batch=batch(2)),
+        docs.item("I1", "Widget", None, batch=batch(3)),
+        docs.item("I2", "Other", 1.0, batch=batch(4)),
+        docs.item("I1", "Widget", None, batch=batch(5)),
+    ]
+    items = docs.items(spark, rows)
+    versions = sorted(
+        ((r.standard_rate, str(r.valid_from), str(r.valid_to)) for r in history.snapshot_item_history(items).collect() if r.item_code == "I1"),
+        key=lambda v: v[1],
+    )
+    assert versions == [
+        (10.0, "2026-06-01 02:00:00", "2026-06-02 02:00:00"),
+        (12.0, "2026-06-02 02:00:00", "2026-06-03 02:00:00"),
+        (None, "2026-06-03 02:00:00", "2026-06-04 02:00:00"),
+        (None, "2026-06-05 02:00:00", "None"),
+    ]
+    h = None
+    for day in range(1, 6):
+        snap = items.filter(F.col("creationdate") == batch(day)["creationdate"]).select("item_code", *history.ITEM_TRACKED)
+        h = history.scd2_merge(h, snap, "item_code", history.ITEM_TRACKED, F.to_timestamp(F.lit(batch(day)["creationdate"])))
+    incremental = sorted(
+        ((r.standard_rate, str(r.valid_from), str(r.valid_to)) for r in h.collect() if r.item_code == "I1"), key=lambda v: v[1]
+    )
+    assert incremental == versions
