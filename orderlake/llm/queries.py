@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import decontamination, mixing, personal_data, simhash, toxicity
-from orderlake.llm.batches import read_table
+from orderlake.llm import decontamination, licenses, mixing, personal_data, repeated_passages, search, simhash, toxicity, warc
+from orderlake.llm.batches import read_table, stored
+from orderlake.llm.files import run_folder
 
 
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -41,3 +42,26 @@ def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     found = personal_data.find_personal_data(read_table(spark, base_dir, "documents"))
     counts = [F.regexp_count("written", F.lit(f"{kind}:")).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2("written", 256).alias("base_sha256"), "spans")
+
+
+def license_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return licenses.scan_licenses(read_table(spark, base_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all pages to WARC archives and report the records read back from them."""
+    with run_folder(spark, "warc") as folder:
+        archives = warc.write_archives(read_table(spark, base_dir, "pages"), folder)
+        return stored(warc.read_archives(archives).drop("url"))
+
+
+def repeated_passages_removed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each document keeps once passages that an earlier document holds are removed."""
+    return repeated_passages.remove_repeated(read_table(spark, base_dir, "documents")).drop("kept")
+
+
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten best BM25 matches in the corpus for every twentieth document, itself included."""
+    docs = read_table(spark, base_dir, "documents")
+    return search.top_documents(docs.where("doc_id % 20 = 0").select(F.col("doc_id").alias("query_id"), "text"), docs)
