@@ -23,21 +23,27 @@ def parsed_variant(data: str | Column) -> Column:
 def is_json_object(data: str | Column) -> Column:
     """True when the text is exactly one JSON object (``{}`` included).
 
-    ``try_parse_json`` stops after the first complete value, so the text must
-    also end with the closing brace of that object.
+    ``try_parse_json`` stops after the first complete value, so the text is
+    parsed inside an array and inside an object: anything before or after the
+    one object breaks at least one of the two.
     """
     data = col(data)
-    v = parsed_variant(data)
-    return (
-        v.isNotNull()
-        & F.schema_of_variant(v).startswith("OBJECT")
-        & F.rtrim(data).endswith("}")
-    )
+    listed = F.try_parse_json(F.concat(F.lit("["), data, F.lit("]")))
+    named = F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"x":'), data, F.lit("}"))), "$.x", "variant")
+    return F.coalesce(listed.isNotNull() & F.schema_of_variant(named).startswith("OBJECT"), F.lit(False))
+
+
+# A string, or a whole number written with a zero fraction.
+_STRING_OR_WHOLE = r'("(?:[^"\\]++|\\.)*+")|(-?[0-9]+)\.0(?=[,}\]]|$)'
 
 
 def canonical_json(data: str | Column) -> Column:
-    """Canonical text of a JSON payload: sorted keys, no spaces, numbers by value."""
-    return F.to_json(parsed_variant(data))
+    """Canonical text of a JSON payload: sorted keys, no spaces, numbers by value.
+
+    Numbers in exponent form are doubles, which print a zero fraction; it is
+    taken off, so ``1e2`` equals ``100``.
+    """
+    return F.regexp_replace(F.to_json(parsed_variant(data)), _STRING_OR_WHOLE, "$1$2")
 
 
 def content_md5(data: str | Column) -> Column:

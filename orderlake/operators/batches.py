@@ -14,30 +14,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _pick_by_time(docs: DataFrame) -> DataFrame:
-    """One row (creationdate, batchid): the newest flagged batch, or no match."""
-    return (
-        docs.filter(F.col("islatest"))
-        .agg(F.max(F.struct("creationdate", "batchid")).alias("b"))
-        .select("b.creationdate", "b.batchid")
-    )
-
-
-def _pick_by_id(docs: DataFrame) -> DataFrame:
-    """One row (batchid): the greatest flagged batch id as text, or no match."""
-    return docs.filter(F.col("islatest")).agg(F.max("batchid").alias("batchid"))
-
-
 def latest_batch_by_time(docs: DataFrame) -> DataFrame:
-    """Rows of the newest flagged batch by batch time."""
-    pick = _pick_by_time(docs)
-    return docs.join(F.broadcast(pick), ["creationdate", "batchid"], "left_semi")
+    """Flagged rows of the newest flagged batch by batch time (batch id breaks a tie).
+
+    The batch is a scalar subquery, so its filter reaches the scan.
+    """
+    flagged = docs.filter(F.col("islatest"))
+    newest = flagged.agg(F.max(F.struct("creationdate", "batchid")).alias("b"))
+    return flagged.filter(
+        (F.col("creationdate") == newest.select("b.creationdate").scalar())
+        & (F.col("batchid") == newest.select("b.batchid").scalar())
+    )
 
 
 def latest_batch_by_id(docs: DataFrame) -> DataFrame:
-    """Rows of the flagged batch with the greatest batch id text."""
-    pick = _pick_by_id(docs)
-    return docs.join(F.broadcast(pick), ["batchid"], "left_semi")
+    """Flagged rows of the flagged batch with the greatest batch id text."""
+    flagged = docs.filter(F.col("islatest"))
+    return flagged.filter(F.col("batchid") == flagged.agg(F.max("batchid")).scalar())
 
 
 def latest_batch_pick(tables: dict[str, DataFrame]) -> DataFrame:

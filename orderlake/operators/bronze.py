@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.json_content import content_md5, is_json_object
+from orderlake.operators.batches import latest_batch_by_time
 from orderlake.operators.silver import flatten_orders
 from orderlake.sources.schemas import DOCTYPES, ORDER_DOC, doc_fields
 
@@ -117,13 +118,7 @@ def bronze_change_detect(bronze: DataFrame) -> DataFrame:
 
 def latest_payload_batch(payloads: DataFrame, doctype: str) -> DataFrame:
     """Payload rows of one doctype in its newest flagged batch (by time, then batch id)."""
-    rows = payloads.filter(F.col("doctype") == F.lit(doctype))
-    pick = (
-        rows.filter(F.col("islatest"))
-        .agg(F.max(F.struct("creationdate", "batchid")).alias("b"))
-        .select("b.creationdate", "b.batchid")
-    )
-    return rows.join(F.broadcast(pick), ["creationdate", "batchid"], "left_semi")
+    return latest_batch_by_time(payloads.filter(F.col("doctype") == F.lit(doctype)))
 
 
 def documents_from_payloads(payloads: DataFrame, schema) -> DataFrame:
@@ -167,13 +162,16 @@ SILVER_FANOUT = {
 }
 
 
+def content_hashes(payloads: DataFrame) -> DataFrame:
+    """Document contents per batch: (doctype, batchid, creationdate, doc_name, md5)."""
+    return _content_pairs(bronze_envelope_load(payloads))
+
+
 def changes_against_stored(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """(doctype, batchid, changed) of one batch against the newest earlier batch of a stored Bronze table.
+    """(doctype, batchid, changed) of one batch against the newest earlier batch of the stored hashes.
 
-    Bronze receives every batch whose content changed, so for each doctype the
-    newest stored batch before this one holds the same content as the
-    previous batch.  Only this batch's payloads are parsed; earlier ones are
-    read back as stored hashes.
+    Only this batch's payloads are parsed; earlier ones are read back as the
+    ``content_hashes`` that their runs stored.
     """
     keys = ["doctype", "doc_name", "md5"]
     cur = bronze_envelope_load(batch).select("doctype", "batchid", "doc_name", "md5").distinct()
@@ -197,11 +195,11 @@ def changes_against_stored(batch: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def daily_ingest_summary(
-    payloads: DataFrame, batchid: str | None = None, stored_bronze: DataFrame | None = None
+    payloads: DataFrame, batchid: str | None = None, stored_hashes: DataFrame | None = None
 ) -> DataFrame:
     """Per-doctype load summary of one extract batch (default: the newest by batch time).
 
-    With ``stored_bronze`` (the Bronze table of earlier runs) the change flag
+    With ``stored_hashes`` (``content_hashes`` of earlier runs) the change flag
     compares against stored hashes; otherwise every batch of ``payloads`` is
     hashed to find the previous one.
     """
@@ -216,8 +214,8 @@ def daily_ingest_summary(
         F.count_if(F.col("state") == "unparsed").alias("unparsed"),
         F.count_distinct(F.when(F.col("state") == "parsed", F.col("doc_name"))).alias("documents"),
     )
-    if stored_bronze is not None:
-        changes = changes_against_stored(batch, stored_bronze)
+    if stored_hashes is not None:
+        changes = changes_against_stored(batch, stored_hashes)
     else:
         changes = bronze_change_detect(bronze_envelope_load(payloads)).select("doctype", "batchid", "changed")
     fanouts = []

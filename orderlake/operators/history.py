@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.columns import lenient_timestamp
-from orderlake.operators.staging import _customer_rows
+from orderlake.operators.incremental import incremental_new_keys
+from orderlake.operators.staging import _customer_rows, stg_customer
 
 # Item attributes whose change opens a new item version.
 ITEM_TRACKED = [
@@ -194,6 +195,24 @@ def scd2_merge(
     return reduce(DataFrame.unionByName, [closed, keep_open, closed_now, missing, opened])
 
 
+def extend_history(name: str, stored: DataFrame, docs: DataFrame) -> DataFrame:
+    """A stored history table (by its published name) after the new batches in ``docs``, oldest first."""
+    if name == "snapshot_company_history":
+        return incremental_new_keys(stored, snapshot_company_history(docs), "company")
+    history = stored
+    for (batch,) in docs.select("creationdate").distinct().orderBy("creationdate").collect():
+        rows, run_ts = docs.filter(F.col("creationdate") == batch), F.to_timestamp(F.lit(batch))
+        if name == "snapshot_item_history":
+            snapshot = rows.select("item_code", *ITEM_TRACKED).distinct()
+            history = scd2_merge(history, snapshot, "item_code", ITEM_TRACKED, run_ts)
+        else:
+            history = scd2_merge(
+                history, stg_customer(rows), "customer_id", CUSTOMER_TRACKED, run_ts,
+                close_missing=False, valid_from=F.col("modified_date"),
+            )
+    return history.select(*stored.columns)
+
+
 def items_as_of(item_history: DataFrame, as_of_ts: Column) -> DataFrame:
     """The item versions in effect at a moment: valid_from <= moment < valid_to (open versions included)."""
     in_effect = (F.col("valid_from") <= as_of_ts) & (F.col("valid_to").isNull() | (F.col("valid_to") > as_of_ts))

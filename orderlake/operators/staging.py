@@ -109,7 +109,7 @@ def order_line_rows(docs: DataFrame) -> DataFrame:
 
 def stg_sales_order(order_docs: DataFrame, target: DataFrame | None = None) -> DataFrame:
     """Order-line staging: newest version per order, one row per line, cleaned."""
-    return keyed_document_load(order_docs, "name", order_line_rows, "sales_order_id", target)
+    return keyed_document_load(order_docs.withColumn("name", F.trim("name")), "name", order_line_rows, "sales_order_id", target)
 
 
 def invoice_line_rows(docs: DataFrame) -> DataFrame:
@@ -182,7 +182,7 @@ def _at_grain(build_rows, key: str, grain: str):
 def stg_sales_invoice(invoice_docs: DataFrame, target: DataFrame | None = None, grain: str = "line") -> DataFrame:
     """Invoice staging: newest version per invoice, one row per invoice line (or per invoice)."""
     rows = _at_grain(invoice_line_rows, "sales_invoice_id", grain)
-    return keyed_document_load(invoice_docs, "name", rows, "sales_invoice_id", target)
+    return keyed_document_load(invoice_docs.withColumn("name", F.trim("name")), "name", rows, "sales_invoice_id", target)
 
 
 def quotation_line_rows(docs: DataFrame) -> DataFrame:

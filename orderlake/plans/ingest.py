@@ -6,8 +6,9 @@ One extract batch is processed end to end under an output folder:
 * ``quarantine/`` failed and unparsable payloads, by doctype and batch;
 * ``bronze/``     one row per document content, by doctype and batch, written
                   only for doctypes whose content changed against the previous
-                  batch (read back from ``bronze/`` itself once earlier runs
-                  have landed there, so older payloads are not parsed again);
+                  batch;
+* ``hashes/``     the content hashes of every batch seen, which the next run
+                  compares with, so older payloads are not parsed again;
 * ``silver/<doctype>``  the flattened documents of the batch, replacing the
                   previous Silver table (an empty result is refused).
 
@@ -37,6 +38,9 @@ SILVER_BUILDERS = {
 }
 
 
+HASHES = "creationdate string, doc_name string, md5 string, doctype string, batchid string"
+
+
 def _pick_batch(payloads: DataFrame, batchid: str | None) -> DataFrame:
     if batchid is not None:
         return payloads.filter(F.col("batchid") == F.lit(batchid))
@@ -51,11 +55,13 @@ def run_daily_ingest(spark: SparkSession, payloads: DataFrame, out_dir: str, bat
     partition_overwrite(
         bronze.quarantined_payloads(batch), os.path.join(out_dir, "quarantine"), ["doctype", "batchid"]
     )
-    bronze_dir = os.path.join(out_dir, "bronze")
-    stored = spark.read.parquet(bronze_dir) if table_exists(spark, bronze_dir) else None
+    bronze_dir, hashes_dir = os.path.join(out_dir, "bronze"), os.path.join(out_dir, "hashes")
+    # The first run hashes every batch, later ones only their own.
+    new = batch if table_exists(spark, hashes_dir) else payloads
+    partition_overwrite(bronze.content_hashes(new), hashes_dir, ["doctype", "batchid"])
+    stored = spark.read.schema(HASHES).parquet(hashes_dir)
     summary = bronze.daily_ingest_summary(payloads, batchid, stored)
-    # The summary has one row per document type.  It is taken before Bronze is
-    # written, because it reads the stored Bronze that this run extends.
+    # The summary has one row per document type.
     summary_rows = summary.collect()
     changed = [r.doctype for r in summary_rows if r.changed]
     landed = bronze.bronze_envelope_load(batch).filter(F.col("doctype").isin(changed))

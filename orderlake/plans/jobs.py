@@ -277,34 +277,46 @@ def orders_overview_search(spark: SparkSession, base_dir: str, f: FilterSet = NO
 # ---------------------------------------------------------------- backlog
 
 
-def backlog_kpis(spark: SparkSession, base_dir: str, f: FilterSet = NO_FILTER) -> DataFrame:
+def backlog_kpis(
+    spark: SparkSession, base_dir: str, f: FilterSet = NO_FILTER, as_of: str | dt.date = AS_OF
+) -> DataFrame:
     """Open value, orders, mean lead days, open quantity, customers and items of the backlog."""
-    return orders.backlog_kpis(_wh(spark, base_dir).open_order_lines, f)
+    return orders.backlog_kpis(_wh(spark, base_dir).open_order_lines, f, as_of)
 
 
-def backlog_kpis_approx(spark: SparkSession, base_dir: str, f: FilterSet = NO_FILTER) -> DataFrame:
+def backlog_kpis_approx(
+    spark: SparkSession, base_dir: str, f: FilterSet = NO_FILTER, as_of: str | dt.date = AS_OF
+) -> DataFrame:
     """Backlog KPIs with estimated distinct counts."""
-    return orders.backlog_kpis_approx(_wh(spark, base_dir).open_order_lines, f)
+    return orders.backlog_kpis_approx(_wh(spark, base_dir).open_order_lines, f, as_of)
 
 
-def backlog_by_customer(spark: SparkSession, base_dir: str, k: int = 15, f: FilterSet = NO_FILTER) -> DataFrame:
+def backlog_by_customer(
+    spark: SparkSession, base_dir: str, k: int = 15, f: FilterSet = NO_FILTER, as_of: str | dt.date = AS_OF
+) -> DataFrame:
     """Top customers by open backlog value, with open quantity and order count."""
-    return orders.backlog_by_customer(_wh(spark, base_dir).open_order_lines, k, f)
+    return orders.backlog_by_customer(_wh(spark, base_dir).open_order_lines, k, f, as_of)
 
 
-def backlog_by_item(spark: SparkSession, base_dir: str, k: int = 15, f: FilterSet = NO_FILTER) -> DataFrame:
+def backlog_by_item(
+    spark: SparkSession, base_dir: str, k: int = 15, f: FilterSet = NO_FILTER, as_of: str | dt.date = AS_OF
+) -> DataFrame:
     """Top item names by open backlog value, with open quantity and order count."""
-    return orders.backlog_by_item(_wh(spark, base_dir).open_order_lines, k, f)
+    return orders.backlog_by_item(_wh(spark, base_dir).open_order_lines, k, f, as_of)
 
 
-def backlog_by_warehouse(spark: SparkSession, base_dir: str, f: FilterSet = NO_FILTER) -> DataFrame:
+def backlog_by_warehouse(
+    spark: SparkSession, base_dir: str, f: FilterSet = NO_FILTER, as_of: str | dt.date = AS_OF
+) -> DataFrame:
     """Open backlog value, quantity, orders and lines per shipping warehouse."""
-    return orders.backlog_by_warehouse(_wh(spark, base_dir).open_order_lines, f)
+    return orders.backlog_by_warehouse(_wh(spark, base_dir).open_order_lines, f, as_of)
 
 
-def backlog_monthly_trend(spark: SparkSession, base_dir: str, f: FilterSet = NO_FILTER) -> DataFrame:
+def backlog_monthly_trend(
+    spark: SparkSession, base_dir: str, f: FilterSet = NO_FILTER, as_of: str | dt.date = AS_OF
+) -> DataFrame:
     """Open value, quantity and distinct orders per order month."""
-    return orders.backlog_monthly_trend(_wh(spark, base_dir).open_order_lines, f)
+    return orders.backlog_monthly_trend(_wh(spark, base_dir).open_order_lines, f, as_of)
 
 
 def backlog_detail(
@@ -347,14 +359,18 @@ def backlog_summary(spark: SparkSession, base_dir: str, as_of: str | dt.date = A
 # ---------------------------------------------------------------- delivery and filters
 
 
-def delivery_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+def delivery_kpis(
+    spark: SparkSession, base_dir: str, f: FilterSet = NO_FILTER, as_of: str | dt.date = AS_OF
+) -> DataFrame:
     """Orders promised on or before their order date, orders promised later, and the mean lead time."""
-    return orders.delivery_kpis(_wh(spark, base_dir).open_fact_lines)
+    return orders.delivery_kpis(_wh(spark, base_dir).open_fact_lines, f, as_of)
 
 
-def delivery_top_customers(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+def delivery_top_customers(
+    spark: SparkSession, base_dir: str, k: int = 10, f: FilterSet = NO_FILTER, as_of: str | dt.date = AS_OF
+) -> DataFrame:
     """Top customers by open-line amount, unmatched lines kept as Unknown Customer."""
-    return orders.delivery_top_customers(_wh(spark, base_dir).open_fact_lines, k)
+    return orders.delivery_top_customers(_wh(spark, base_dir).open_fact_lines, k, f, as_of)
 
 
 def delivery_customer_items(spark: SparkSession, base_dir: str, customer: str | None = None) -> DataFrame:
@@ -362,9 +378,11 @@ def delivery_customer_items(spark: SparkSession, base_dir: str, customer: str |
     return orders.delivery_customer_items(_wh(spark, base_dir).open_fact_lines, customer)
 
 
-def delivery_top_items(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+def delivery_top_items(
+    spark: SparkSession, base_dir: str, k: int = 10, f: FilterSet = NO_FILTER, as_of: str | dt.date = AS_OF
+) -> DataFrame:
     """Top item names by open ordered quantity."""
-    return orders.delivery_top_items(_wh(spark, base_dir).open_fact_lines, k)
+    return orders.delivery_top_items(_wh(spark, base_dir).open_fact_lines, k, f, as_of)
 
 
 def filter_date_bounds(spark: SparkSession, base_dir: str, as_of: str | dt.date = AS_OF) -> DataFrame:
@@ -501,19 +519,19 @@ def quotation_expiry(spark: SparkSession, base_dir: str, as_of: str | dt.date =
     return _expiry(spark, base_dir, as_of)
 
 
-def quotation_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+def quotation_kpis(spark: SparkSession, base_dir: str, as_of: str | dt.date = AS_OF) -> DataFrame:
     """Total quoted value, count, active and expired counts and mean value."""
-    return quotes.quotation_kpis(_expiry(spark, base_dir))
+    return quotes.quotation_kpis(_expiry(spark, base_dir, as_of))
 
 
-def quotation_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def quotation_status_counts(spark: SparkSession, base_dir: str, as_of: str | dt.date = AS_OF) -> DataFrame:
     """Quotations per Active or Expired state."""
-    return quotes.quotation_status_counts(_expiry(spark, base_dir))
+    return quotes.quotation_status_counts(_expiry(spark, base_dir, as_of))
 
 
-def quotation_expiring(spark: SparkSession, base_dir: str, days: int = 7) -> DataFrame:
+def quotation_expiring(spark: SparkSession, base_dir: str, days: int = 7, as_of: str | dt.date = AS_OF) -> DataFrame:
     """Quotations expiring within the coming days (default seven)."""
-    return quotes.quotation_expiring(_expiry(spark, base_dir), days)
+    return quotes.quotation_expiring(_expiry(spark, base_dir, as_of), days)
 
 
 def quotation_by_customer(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -531,9 +549,9 @@ def quotation_daily_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     return quotes.quotation_daily_trend(_expiry(spark, base_dir))
 
 
-def quotation_search(spark: SparkSession, base_dir: str, **filters) -> DataFrame:
+def quotation_search(spark: SparkSession, base_dir: str, as_of: str | dt.date = AS_OF, **filters) -> DataFrame:
     """Quotations restricted by customers, date bounds, minimum value and an id pattern."""
-    return quotes.quotation_search(_expiry(spark, base_dir), **filters)
+    return quotes.quotation_search(_expiry(spark, base_dir, as_of), **filters)
 
 
 def quotation_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -616,6 +634,7 @@ def export_forecasts(spark: SparkSession, base_dir: str, out_dir: str) -> list[s
         "invoice_daily_sales": invoice_daily_sales_filled(spark, base_dir),
         "invoice_forecast": invoice_forecast(spark, base_dir),
         "invoice_customer_forecast": invoice_customer_forecast(spark, base_dir),
+        "quotation_daily_value": quotation_daily_trend(spark, base_dir),
         "quotation_forecast": quotation_forecast(spark, base_dir),
     }
     paths = []

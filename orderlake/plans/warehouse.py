@@ -165,24 +165,76 @@ CLUSTER_BY = {
 }
 
 
+# Extract tables that a published table is loaded from batch by batch; the others are derived from published ones.
+LOADED_FROM = {
+    "stg_customer": "customers",
+    "stg_item": "items",
+    "stg_sales_order": "orders",
+    "stg_sales_invoice": "invoices",
+    "stg_quotation": "quotations",
+    "snapshot_item_history": "items",
+    "snapshot_customer_history": "customers",
+    "snapshot_company_history": "orders",
+}
+
+
 class StoredWarehouse(Warehouse):
-    """A warehouse whose layers are written once under ``out_dir`` and read back."""
+    """A warehouse whose layers are stored under ``out_dir`` and brought up to date by new batches.
+
+    ``out_dir/applied/<table>`` holds the time of the newest batch that a
+    stored table reflects.  A table that is up to date is reused, so a build
+    that stopped goes on where it was.
+    """
 
     def __init__(self, spark: SparkSession, base_dir: str, out_dir: str, **kw):
         super().__init__(spark, base_dir, **kw)
         self.out_dir = out_dir
 
-    def publish(self, name: str) -> DataFrame:
-        path = os.path.join(self.out_dir, name)
-        if not table_exists(self.spark, path):
-            df = getattr(Warehouse, name).func(self)
+    @cached_property
+    def newest_batches(self) -> dict[str, str]:
+        """Time of the newest batch of each extract table."""
+        return {x: getattr(self.extract, x).agg(F.max("creationdate")).first()[0] or "" for x in set(LOADED_FROM.values())}
+
+    def newest_for(self, name: str) -> str:
+        source = LOADED_FROM.get(name)
+        return self.newest_batches[source] if source else max(self.newest_batches.values())
+
+    def applied(self, name: str) -> str | None:
+        path = os.path.join(self.out_dir, "applied", name)
+        return self.spark.read.parquet(path).first()[0] if table_exists(self.spark, path) else None
+
+    def store(self, name: str, build, folder: str = "") -> DataFrame:
+        """The stored table, written by ``build(stored table or None, its newest batch)`` unless it is up to date."""
+        path, newest, applied = os.path.join(self.out_dir, folder, name), self.newest_for(name), self.applied(folder + name)
+        exists = table_exists(self.spark, path)
+        if not exists or applied is None or applied < newest:
+            known = exists and applied is not None
+            df = build(self.spark.read.parquet(path) if known else None, applied or "")
             if name in CLUSTER_BY:
                 df = df.sortWithinPartitions(CLUSTER_BY[name])
+            if known:  # the new rows may come from the table that they replace
+                checkpoint_root(self.spark)
+                df = df.checkpoint(eager=True)
             df.write.mode("overwrite").parquet(path)
-        df = self.spark.read.parquet(path)
+            mark = self.spark.createDataFrame([(newest,)], "creationdate string")
+            mark.coalesce(1).write.mode("overwrite").parquet(os.path.join(self.out_dir, "applied", folder + name))
+        return self.spark.read.parquet(path)
+
+    def publish(self, name: str) -> DataFrame:
+        df = self.store(name, lambda stored, applied: self._build(name, stored, applied))
         self.__dict__[name] = df
         return df
 
+    def _build(self, name: str, stored: DataFrame | None, applied: str) -> DataFrame:
+        if stored is None or name not in LOADED_FROM and name != "dim_date":
+            return getattr(Warehouse, name).func(self)
+        if name == "dim_date":
+            return star.dim_date(self.stg_sales_order, self.as_of, stored)
+        docs = getattr(self.extract, LOADED_FROM[name])
+        if name.startswith("stg_"):
+            return getattr(staging, name)(docs, stored)
+        return history.extend_history(name, stored, docs.filter(F.col("creationdate") > applied))
+
 
 def quality_input_tables(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> dict[str, DataFrame]:
     """The tables the quality rules read, with every staging table computed once.
@@ -227,20 +279,16 @@ def build_warehouse(spark: SparkSession, base_dir: str, out_dir: str, as_of: str
 
     Staging comes first, history after staging, dimensions before facts, and
     the quality rules run over the published tables.  Star tables are also
-    exported to ``<out_dir>/export``.  Rerunning, or resuming after a stop,
-    reuses what is already published and gives the same tables.
+    exported to ``<out_dir>/export``.  A later build applies only the batches
+    that are newer than the stored tables; rerunning, or resuming after a
+    stop, reuses what is up to date and gives the same tables.
     """
     wh = StoredWarehouse(spark, base_dir, out_dir, as_of=as_of)
     for name in PUBLISHED_TABLES:
         wh.publish(name)
-    report_path = os.path.join(out_dir, "quality_report")
-    if not table_exists(spark, report_path):
-        quality.quality_report(wh.quality_tables()).write.mode("overwrite").parquet(report_path)
-    report = spark.read.parquet(report_path)
+    report = wh.store("quality_report", lambda *_: quality.quality_report(wh.quality_tables()))
     for name in STAR_TABLES:
-        export = os.path.join(out_dir, "export", name)
-        if not table_exists(spark, export):
-            wh.table(name).write.mode("overwrite").parquet(export)
+        wh.store(name, lambda *_, name=name: wh.table(name), "export/")
     return warehouse_summary(wh, report)
 
 

@@ -17,11 +17,17 @@ class EmptyOutputError(RuntimeError):
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a completed write (its ``_SUCCESS`` marker) is at ``path``."""
+    """True when ``path`` holds a completed write: its ``_SUCCESS`` marker, or partition folders.
+
+    Overwriting single partitions moves them into place whole and leaves no marker.
+    """
     jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(marker))
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return False
+    names = [status.getPath().getName() for status in fs.listStatus(folder)]
+    return "_SUCCESS" in names or any("=" in name for name in names)
 
 
 def create_empty_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:

@@ -7,6 +7,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from orderlake.functions import json_content
 from orderlake.operators import bronze, staging
 from orderlake.sources.tables import ExtractTables
 from orderlake.streaming import ingest
@@ -154,3 +155,17 @@ def test_order_stream_out_of_order_equals_staging(spark, odd, scratch):
     compacted = ingest.compact_order_log(spark, log, os.path.join(scratch, "compacted"))
     assert compacted.count() == orders.select("name").distinct().count()
     assert diff_rows(spark_rows(staging.stg_sales_order(compacted)), spark_rows(got)) is None
+
+
+def test_exactly_one_json_object_counts_as_parsed(spark):
+    texts = ['{"a":1}', '{"a":1}\n', ' {}', '{"a":1} {"b":2}', '{"a":1}xx}', '{"a":1},{"b":2}', '{"a":1}] [1', "[]", "null", '"x"', "", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, data string")
+    parsed = {r.i for r in rows.filter(json_content.is_json_object("data")).collect()}
+    assert parsed == {0, 1, 2}
+
+
+def test_numbers_compare_by_value(spark):
+    same = ['{"a":100,"b":"5.0,"}', '{"b":"5.0,","a":1e2}', '{"a":100.0,"b":"5.0,"}', '{"a":1E+2,"b":"5.0,"}']
+    rows = spark.createDataFrame([(t,) for t in [*same, '{"a":100,"b":"5,"}']], "data string")
+    hashes = [r[0] for r in rows.select(json_content.content_md5("data")).collect()]
+    assert len(set(hashes[:4])) == 1 and hashes[4] != hashes[0]

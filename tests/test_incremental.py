@@ -1,5 +1,6 @@
 """Incremental loads and history: batch-at-a-time equals all-at-once; reloading changes nothing."""
 
+import os
 from datetime import datetime
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators import history, staging
 from orderlake.operators import incremental as staging_ops
+from orderlake.plans.warehouse import LOADED_FROM, StoredWarehouse, Warehouse
 from orderlake.sources.tables import ExtractTables
 from tests.frames import diff_rows, spark_rows
 
@@ -144,3 +146,25 @@ def test_items_as_of_match_the_batch_then_current(spark, odd):
     got = {r.item_code: r.item_name for r in jobs.snapshot_item_current(spark, odd, moment).collect()}
     want = {r.item_code: r.item_name for r in docs.filter(F.col("creationdate") == moment).collect()}
     assert got == want
+
+
+def test_stored_tables_grown_batch_by_batch_equal_one_build(spark, odd, scratch):
+    names = [*LOADED_FROM, "dim_date"]
+    batches = _batches(ExtractTables(spark, odd).orders)
+    for number, newest in enumerate((batches[1], batches[-1])):
+        for name in LOADERS:
+            docs = spark.read.parquet(os.path.join(odd, f"{name}.parquet")).filter(F.col("creationdate") <= newest)
+            docs.write.parquet(os.path.join(scratch, str(number), f"{name}.parquet"))
+        grown = StoredWarehouse(spark, os.path.join(scratch, str(number)), os.path.join(scratch, "grown"))
+        tables = {name: grown.publish(name) for name in names}
+    fresh = Warehouse(spark, os.path.join(scratch, "1"))
+    for name in LOADED_FROM:
+        expected = fresh.table(name)
+        assert diff_rows(spark_rows(tables[name].select(*expected.columns)), spark_rows(expected)) is None, name
+    # dates stay once they are stored, also when the order that brought them changes its date
+    assert fresh.dim_date.join(tables["dim_date"], "date_key", "left_anti").count() == 0
+    written = {name: os.stat(os.path.join(scratch, "grown", name, "_SUCCESS")).st_mtime_ns for name in names}
+    again = StoredWarehouse(spark, os.path.join(scratch, "1"), os.path.join(scratch, "grown"))
+    for name in names:
+        again.publish(name)
+    assert written == {name: os.stat(os.path.join(scratch, "grown", name, "_SUCCESS")).st_mtime_ns for name in names}
