@@ -33,7 +33,7 @@ MAX_WORDS = 512
 MIN_DOCS = 20
 WORD_DECAY = 1e-5
 SWAP_PENALTY = 1.0
-STEPS = 400
+STEPS = 1_500
 
 # Names of groups of people; a name is swapped for the next one on its line.
 IDENTITY_TERMS = """
