@@ -41,7 +41,9 @@ DATE = "1970-01-01T00:00:00Z"
 def train_dictionary(pages: DataFrame) -> bytes:
     """A dictionary for pages like these; empty if they are too few to train one."""
     text = F.substring(F.col("html").cast("string"), 1, SAMPLE_CHARS).alias("text")
-    sample = pages.where("html IS NOT NULL").select("page_id", text).orderBy(F.xxhash64("page_id"), "page_id").limit(DICTIONARY_PAGES)
+    # the pages are picked by id alone, so that no task sends texts that are not used
+    picked = pages.where("html IS NOT NULL").select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(DICTIONARY_PAGES)
+    sample = pages.join(F.broadcast(picked.distinct()), "page_id", "left_semi").select(text).limit(2 * DICTIONARY_PAGES)
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, [r.text.encode() for r in sample.collect()]).as_bytes()
     except (zstandard.ZstdError, ValueError):
