@@ -7,8 +7,10 @@ window is removed.  Windows are judged on the texts as given.
 Windows are compared by 64-bit hashes, in two steps that keep most of the
 corpus out of the shuffle.  First each window names the smallest hash among its
 ``anchor_words``-word parts, its anchor.  Equal windows have equal anchors, and
-neighbours mostly share theirs, so there are few of them.  Then only windows
-whose anchor occurs in several documents are compared.  Counts are combined
+neighbours mostly share theirs and form a run.  If all runs of an anchor hold
+the same windows, as within a copied passage, the first document keeps its run
+and the others lose theirs.  Only where runs of one anchor differ, as at the
+ends of a passage, are their windows compared one by one.  Counts are combined
 before each shuffle, so a passage that many documents share costs little more.
 
 Words end at ASCII white space and are compared as written.  A null or empty
@@ -32,6 +34,8 @@ from orderlake.llm.batches import slices, utf8
 WINDOW_WORDS = 13
 ANCHOR_WORDS = 5
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
+# Anchors are even; in a document's list, an odd one marks runs that are removed whole.
+EVEN = np.uint64(0xFFFFFFFFFFFFFFFE)
 # Word hashes that a task remembers.
 KNOWN_WORDS = 1 << 19
 
@@ -64,7 +68,7 @@ class WindowReader:
         sizes = np.array([len(words) for words in texts])
         codes = np.fromiter((h for words in texts for h in map(self.hashes.__getitem__, words)), np.uint64, sizes.sum())
         text = np.repeat(np.arange(len(texts)), sizes)
-        windows, parts = _rolling(codes, self.window), _rolling(codes, self.anchor) * FACTOR
+        windows, parts = _rolling(codes, self.window), _rolling(codes, self.anchor) * FACTOR & EVEN
         anchors = parts[: len(windows)]
         for k in range(1, self.window - self.anchor + 1):
             anchors = np.minimum(anchors, parts[k : k + len(windows)])
@@ -72,12 +76,6 @@ class WindowReader:
         return text[: len(windows)][whole], windows.view(np.int64)[whole], anchors.view(np.int64)[whole]
 
 
-def _repeated(pairs: DataFrame, key: str) -> DataFrame:
-    """Keys of (key, doc_id) that several documents hold, with the smallest of these."""
-    ends = pairs.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    return ends.where("first < last").select(F.col(key).alias("_key"), "first")
-
-
 def remove_repeated(docs: DataFrame, window_words: int = WINDOW_WORDS, anchor_words: int = ANCHOR_WORDS) -> DataFrame:
     """What is left of each document: (doc_id, n_words, n_removed, kept_sha256, kept).
 
@@ -85,33 +83,45 @@ def remove_repeated(docs: DataFrame, window_words: int = WINDOW_WORDS, anchor_wo
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
-    def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = WindowReader(window_words, anchor_words)
         for batch in slices(batches):
-            text, _, anchor = reader.read([t.split() for t in utf8(batch.column(1))])
+            text, window, anchor = reader.read([t.split() for t in utf8(batch.column(1))])
             new = np.ones(len(text), bool)
             new[1:] = (text[1:] != text[:-1]) | (anchor[1:] != anchor[:-1])
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(text[new])), pa.array(anchor[new])], ["doc_id", "anchor"])
+            starts = np.flatnonzero(new)
+            run = np.add.reduceat(window, starts) if len(starts) else window
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(text[new])), pa.array(anchor[new]), pa.array(run)], ["doc_id", "anchor", "run"]
+            )
 
     def find_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = WindowReader(window_words, anchor_words)
         for batch in slices(batches):
+            lists = batch.column(2)
+            compared = [k for k in range(batch.num_rows) if lists[k].is_valid and (lists[k].values.to_numpy() & 1 == 0).any()]
+            batch = batch.take(pa.array(compared, pa.int64()))
             text, window, anchor = reader.read([t.split() for t in utf8(batch.column(1))])
             ends = np.searchsorted(text, np.arange(batch.num_rows + 1))
-            shared = [a.values.to_numpy() for a in batch.column(2)]
-            kept = np.concatenate([np.isin(anchor[a:b], s) for a, b, s in zip(ends, ends[1:], shared, strict=False)])
+            kept = np.zeros(len(text), bool)
+            for k, (start, end) in enumerate(zip(ends, ends[1:], strict=False)):
+                kept[start:end] = np.isin(anchor[start:end], batch.column(2)[k].values.to_numpy())
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(text[kept])), pa.array(window[kept])], ["doc_id", "window"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = WindowReader(window_words, anchor_words)
         for batch in slices(batches):
             rows = []
-            for text, repeated in zip(utf8(batch.column(1)), batch.column(2), strict=True):
+            for text, anchors, windows in zip(utf8(batch.column(1)), batch.column(2), batch.column(3), strict=True):
                 words = text.split()
                 kept = words
-                if repeated.is_valid:
+                if anchors.is_valid:
+                    _, window, anchor = reader.read([words])
+                    repeated = np.isin(anchor | 1, anchors.values.to_numpy())
+                    if windows.is_valid:
+                        repeated |= np.isin(window, windows.values.to_numpy())
                     covered = np.zeros(len(words) + 1, np.int64)
-                    at = np.flatnonzero(np.isin(reader.read([words])[1], repeated.values.to_numpy()))
+                    at = np.flatnonzero(repeated)
                     np.add.at(covered, at, 1)
                     np.add.at(covered, at + window_words, -1)
                     kept = [words[k] for k in np.flatnonzero(np.cumsum(covered[:-1]) == 0)]
@@ -121,15 +131,21 @@ def remove_repeated(docs: DataFrame, window_words: int = WINDOW_WORDS, anchor_wo
             columns[3] = columns[3].cast(pa.string())
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_words", "n_removed", "kept_sha256", "kept"])
 
-    anchors = texts.where("doc_id IS NOT NULL").mapInArrow(find_anchors, "doc_id long, anchor long")
-    shared = anchors.join(_repeated(anchors, "anchor"), F.col("anchor") == F.col("_key"), "left_semi")
+    runs = texts.where("doc_id IS NOT NULL").mapInArrow(find_runs, "doc_id long, anchor long, run long")
+    holders = runs.groupBy(F.col("anchor").alias("_key")).agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), (F.min("run") == F.max("run")).alias("same")
+    )
+    shared = runs.join(holders.where("first < last"), F.col("anchor") == F.col("_key")).where("NOT same OR doc_id > first")
     # a document's own anchors and windows are as many as its words at most
-    shared = shared.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("anchor").alias("anchors"))
-    windows = texts.join(shared, F.col("doc_id") == F.col("_doc")).select("doc_id", "text", "anchors").mapInArrow(
-        find_windows, "doc_id long, window long"
+    shared = shared.groupBy(F.col("doc_id").alias("_doc")).agg(
+        F.collect_set(F.col("anchor").bitwiseOR(F.col("same").cast("long"))).alias("anchors")
     )
-    later = windows.join(_repeated(windows, "window"), F.col("window") == F.col("_key")).where("doc_id > first")
+    # both uses of this join read the same shuffled texts
+    marked = texts.join(shared, F.col("doc_id") == F.col("_doc"), "left").select("doc_id", "text", "anchors")
+    windows = marked.mapInArrow(find_windows, "doc_id long, window long")
+    firsts = windows.groupBy(F.col("window").alias("_key")).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    later = windows.join(firsts.where("first < last"), F.col("window") == F.col("_key")).where("doc_id > first")
     later = later.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("window").alias("windows"))
-    return texts.join(later, F.col("doc_id") == F.col("_doc"), "left").select("doc_id", "text", "windows").mapInArrow(
+    return marked.join(later, F.col("doc_id") == F.col("_doc"), "left").select("doc_id", "text", "anchors", "windows").mapInArrow(
         cut, "doc_id long, n_words long, n_removed long, kept_sha256 string, kept string"
     )
