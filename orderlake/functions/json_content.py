@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from orderlake.functions.columns import col
 
@@ -54,3 +55,20 @@ def content_md5(data: str | Column) -> Column:
 def struct_content_md5(*cols: str | Column) -> Column:
     """MD5 of typed document columns rendered as one JSON object."""
     return F.md5(F.to_json(F.struct(*[col(c) for c in cols])))
+
+
+def typed_json(value: Column, kind: DataType) -> Column:
+    """A VARIANT as ``kind``; values of another JSON type become NULL at every level.
+
+    Only lists of plain text take objects too, as their JSON text.
+    """
+    if isinstance(kind, ArrayType):
+        if isinstance(kind.elementType, StringType):
+            return F.try_variant_get(value, "$", "array<string>")
+        return F.transform(F.try_variant_get(value, "$", "array<variant>"), lambda v: typed_json(v, kind.elementType))
+    json_type = F.schema_of_variant(value)
+    if isinstance(kind, StructType):
+        fields = [typed_json(F.try_variant_get(value, f"$.{f.name}", "variant"), f.dataType).alias(f.name) for f in kind.fields]
+        return F.when(json_type.startswith("OBJECT"), F.struct(*fields))
+    accepted = json_type == "STRING" if isinstance(kind, StringType) else json_type.rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    return F.when(accepted, F.try_variant_get(value, "$", kind.simpleString()))

@@ -15,10 +15,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.json_content import content_md5, is_json_object
+from orderlake.functions.json_content import content_md5, is_json_object, parsed_variant, typed_json
 from orderlake.operators.batches import latest_batch_by_time
 from orderlake.operators.silver import flatten_orders
-from orderlake.sources.schemas import DOCTYPES, ORDER_DOC, doc_fields
+from orderlake.sources.schemas import DOCTYPES, ORDER_DOC, doc_fields, parse_schema
 
 BRONZE_COLUMNS = ["doctype", "doc_name", "batchid", "creationdate", "islatest", "data", "md5"]
 
@@ -132,7 +132,7 @@ def documents_from_payloads(payloads: DataFrame, schema) -> DataFrame:
     distinct = valid.withColumn("md5", content_md5("data")).groupBy("doc_name", "batchid", "md5").agg(
         F.min("creationdate").alias("creationdate"), F.min("data").alias("data")
     )
-    parsed = distinct.withColumn("doc", F.from_json("data", schema, {"mode": "PERMISSIVE"}))
+    parsed = distinct.withColumn("doc", typed_json(parsed_variant("data"), parse_schema(schema)))
     return parsed.select(*[F.col(f"doc.{f}").alias(f) for f in doc_fields(schema)], "batchid", "creationdate", "md5")
 
 

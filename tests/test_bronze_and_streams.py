@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions import json_content
 from orderlake.operators import bronze, staging
+from orderlake.sources.schemas import ORDER_DOC, PAYLOAD_TABLE
 from orderlake.sources.tables import ExtractTables
 from orderlake.streaming import ingest
 from tests.frames import diff_rows, spark_rows
@@ -169,3 +170,20 @@ def test_numbers_compare_by_value(spark):
     rows = spark.createDataFrame([(t,) for t in [*same, '{"a":100,"b":"5,"}']], "data string")
     hashes = [r[0] for r in rows.select(json_content.content_md5("data")).collect()]
     assert len(set(hashes[:4])) == 1 and hashes[4] != hashes[0]
+
+
+def test_mistyped_payload_values_become_null(spark):
+    """Documents made up for this test, with numbers, objects and text in the wrong fields."""
+    docs = {
+        "right": {"name": "A", "customer": "C", "grand_total": 1e2, "items": [{"item_code": "I", "qty": 2}]},
+        "wrong": {"name": "B", "customer": 12, "company": {"x": 1}, "grand_total": "7", "items": [{"item_code": 5, "qty": "2"}, 3]},
+        "no list": {"name": "C", "items": {"item_code": "I"}},
+    }
+    rows = [(i, "Sales Order", k, "b", "2026-01-01", True, json.dumps(d), None) for i, (k, d) in enumerate(docs.items())]
+    payloads = spark.createDataFrame(rows, PAYLOAD_TABLE)
+    got = {r.name: r for r in bronze.documents_from_payloads(payloads, ORDER_DOC).collect()}
+    right, wrong = got["A"], got["B"]
+    assert (right.customer, right.grand_total, right["items"][0].item_code, right["items"][0].qty) == ("C", 100.0, "I", 2.0)
+    assert (wrong.customer, wrong.company, wrong.grand_total) == (None, None, None)
+    assert (wrong["items"][0].item_code, wrong["items"][0].qty, wrong["items"][1]) == (None, None, None)
+    assert got["C"]["items"] is None
