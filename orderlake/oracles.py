@@ -9,6 +9,7 @@ from orderlake.operators.history_sql import HISTORY_SQL
 from orderlake.operators.invoice_reports_sql import INVOICE_REPORTS_SQL, QUOTATION_REPORTS_SQL
 from orderlake.operators.order_reports_sql import ORDER_REPORTS_SQL
 from orderlake.operators.quality_sql import QUALITY_SQL
+from orderlake.operators.sales_insights_sql import SALES_INSIGHTS_SQL
 from orderlake.operators.star_sql import STAR_SQL
 
 ORACLE_SQL: dict[str, str] = {
@@ -20,4 +21,5 @@ ORACLE_SQL: dict[str, str] = {
     **QUALITY_SQL,
     **HISTORY_SQL,
     **BILLING_SQL,
+    **SALES_INSIGHTS_SQL,
 }

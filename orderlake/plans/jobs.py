@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators import batches, billing, bronze, forecast, history, quality, silver, staging, star
+from orderlake.operators import batches, billing, bronze, forecast, history, quality, sales_insights, silver, staging, star
 from orderlake.operators import invoice_reports as inv
 from orderlake.operators import order_reports as orders
 from orderlake.operators import quotation_reports as quotes
@@ -22,7 +22,7 @@ from orderlake.operators.filters import NO_FILTER, FilterSet
 from orderlake.plans.ingest import run_daily_ingest
 from orderlake.plans.warehouse import Warehouse, build_warehouse, quality_input_tables
 from orderlake.session import checkpoint_root
-from orderlake.sinks import export_csv
+from orderlake.sinks import export_csv, table_overwrite
 from orderlake.sources.tables import ExtractTables
 
 AS_OF = star.DEFAULT_AS_OF
@@ -643,3 +643,34 @@ def export_forecasts(spark: SparkSession, base_dir: str, out_dir: str) -> list[s
         export_csv(df, path)
         paths.append(path)
     return paths
+
+
+# ---------------------------------------------------------------- promises, baskets, unmatched lines, revenue
+
+
+def orders_by_promise_status(spark: SparkSession, base_dir: str, as_of: str | dt.date = AS_OF) -> DataFrame:
+    """Open orders on time, overdue, upcoming and urgent against the date promised to the customer."""
+    return sales_insights.orders_by_promise_status(_wh(spark, base_dir).open_order_lines, _x(spark, base_dir).promises, as_of)
+
+
+def items_ordered_together(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """The items most often bought together with each item, for cross-selling."""
+    return sales_insights.items_ordered_together(_wh(spark, base_dir).fact_sales_order, k)
+
+
+def orders_dropped_from_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order lines that order reports leave out because their customer or item is unknown, with the value lost."""
+    wh = _wh(spark, base_dir)
+    return sales_insights.orders_dropped_from_reports(wh.stg_sales_order, wh.dim_customer, wh.dim_item)
+
+
+def revenue_by_company_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly revenue per selling company from submitted invoices, returns netted off."""
+    return sales_insights.revenue_by_company_month(_wh(spark, base_dir).stg_sales_invoice)
+
+
+def invoice_staging_document_grain(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write invoice staging at one row per invoice, its lowest line, and read it back; a rerun replaces the table."""
+    path = os.path.join(out_dir or _run_folder(spark, "invoices"), "stg_sales_invoice_document")
+    table_overwrite(staging.stg_sales_invoice(_x(spark, base_dir).invoices, grain="document"), path, refuse_empty=False)
+    return spark.read.parquet(path)

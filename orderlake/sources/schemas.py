@@ -80,6 +80,9 @@ PAYLOAD_TABLE = (
     "islatest boolean, data string, fetch_error string"
 )
 
+# Delivery dates promised to customers, one row per promise or revision.
+PROMISE_TABLE = "promise_id bigint, sales_order string, promised_date string, modified string"
+
 # ERP document type name -> (document schema, name of the typed extract table).
 DOCTYPES = {
     "Customer": (CUSTOMER_DOC, "customer_docs"),
@@ -107,4 +110,5 @@ BATCH_DDL = "batchid string, creationdate string, islatest boolean"
 EXTRACT_TABLE_SCHEMAS = {
     **{table: ddl + ", " + BATCH_DDL for ddl, table in DOCTYPES.values()},
     "erp_payloads": PAYLOAD_TABLE,
+    "order_promises": PROMISE_TABLE,
 }

@@ -22,6 +22,7 @@ EXTRACT_TABLES = (
     "invoice_docs",
     "quotation_docs",
     "erp_payloads",
+    "order_promises",
 )
 
 
@@ -75,3 +76,7 @@ class ExtractTables:
     @property
     def payloads(self) -> DataFrame:
         return self.read("erp_payloads")
+
+    @property
+    def promises(self) -> DataFrame:
+        return self.read("order_promises")

@@ -9,7 +9,7 @@ import math
 import duckdb
 import pandas as pd
 
-EXTRACT_VIEWS = ["customer_docs", "item_docs", "order_docs", "invoice_docs", "quotation_docs", "erp_payloads"]
+EXTRACT_VIEWS = ["customer_docs", "item_docs", "order_docs", "invoice_docs", "quotation_docs", "erp_payloads", "order_promises"]
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
