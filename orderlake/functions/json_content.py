@@ -35,16 +35,42 @@ def is_json_object(data: str | Column) -> Column:
 
 
 # A string, or a whole number written with a zero fraction.
-_STRING_OR_WHOLE = r'("(?:[^"\\]++|\\.)*+")|(-?[0-9]+)\.0(?=[,}\]]|$)'
+_STRING_OR_WHOLE = r'("(?:[^"\\]++|\\.)*+")|(-?[0-9]+)\.0?(?=[,}\]]|$)'
 
 
-def canonical_json(data: str | Column) -> Column:
-    """Canonical text of a JSON payload: sorted keys, no spaces, numbers by value.
+# One string, one number, or whatever stands between them.
+_TOKEN = r'"(?:[^"\\]++|\\.)*+"|-?[0-9][0-9.E-]*+|[^"0-9-]++'
+_EXPONENT = r"[0-9]E-?[0-9]"
+
+
+def _written_out(number: Column) -> Column:
+    """``1.25E7`` as ``12500000``; numbers that no decimal type can hold stay as they are."""
+    small = number.contains("E-")
+    plain = F.coalesce(
+        F.when(small, number.try_cast("decimal(38,38)").cast("string")),
+        F.when(~small, number.try_cast("decimal(38,9)").cast("string")),
+        F.when(~small, number.try_cast("decimal(38,0)").cast("string")),
+    )
+    return F.coalesce(F.regexp_replace(plain, r"(\.[0-9]*?)0+$", "$1"), number)
+
 
-    Numbers in exponent form are doubles, which print a zero fraction; it is
-    taken off, so ``1e2`` equals ``100``.
+def canonical_text(value: Column) -> Column:
+    """Canonical text of a VARIANT: sorted keys, no spaces, numbers by value.
+
+    Numbers in exponent form are doubles, which print a zero fraction or, from
+    ten million on and below a thousandth, an exponent; both are undone, so
+    ``1e2`` equals ``100`` and ``2.5e7`` equals ``25000000``.
     """
-    return F.regexp_replace(F.to_json(parsed_variant(data)), _STRING_OR_WHOLE, "$1$2")
+    text = F.to_json(value)
+    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), F.lit(0))
+    number = lambda t: F.when(t.rlike("^-?[0-9].*E"), _written_out(t)).otherwise(t)
+    text = F.when(text.rlike(_EXPONENT), F.array_join(F.transform(tokens, number), "")).otherwise(text)
+    return F.regexp_replace(text, _STRING_OR_WHOLE, "$1$2")
+
+
+def canonical_json(data: str | Column) -> Column:
+    """Canonical text of a JSON payload, NULL when it is not well-formed JSON."""
+    return canonical_text(parsed_variant(data))
 
 
 def content_md5(data: str | Column) -> Column:

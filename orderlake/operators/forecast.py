@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.columns import as_date_literal, money, money_sum, money_sum_or_zero
+from orderlake.functions.columns import as_date_literal, money, money_avg, money_sum, money_sum_or_zero
 from orderlake.operators.filters import NO_FILTER, FilterSet, apply, forecast_filter
 from orderlake.operators.ranking import ranked_top
 from orderlake.operators.star import DEFAULT_AS_OF
@@ -247,15 +247,20 @@ def item_forecast_fallback(
     )
 
 
-def item_forecast_top(
-    model_rows: DataFrame, fallback_rows: DataFrame, daily: DataFrame, k: int = 15
-) -> DataFrame:
-    """Item names ranked by forecast units after the last order date."""
+def item_forecast_after_last_order(model_rows: DataFrame, fallback_rows: DataFrame, daily: DataFrame) -> DataFrame:
+    """Forecast units per item name and day after the last order date, whichever model made them."""
     last = daily.agg(F.max("order_date")).scalar()
     rows = model_rows.filter(F.col("kind") == "forecast").select("item_name", "ds", "units").unionByName(
         fallback_rows.select("item_name", "ds", "units")
     )
-    after = rows.filter(F.col("ds") > last)
+    return rows.filter(F.col("ds") > last)
+
+
+def item_forecast_top(
+    model_rows: DataFrame, fallback_rows: DataFrame, daily: DataFrame, k: int = 15
+) -> DataFrame:
+    """Item names ranked by forecast units after the last order date."""
+    after = item_forecast_after_last_order(model_rows, fallback_rows, daily)
     g = after.groupBy("item_name").agg(money_sum("units").alias("predicted_units"))
     return ranked_top(g, "predicted_units", "item_name", k).select(
         F.col("rank").cast("int"), "item_name", "predicted_units"
@@ -329,6 +334,36 @@ def invoice_forecast(
     return holt_grid_forecast(invoice_daily_sales(rollup, keys), "ds", "sales", horizon, keys=keys)
 
 
+def invoice_forecast_backtest(rollup: DataFrame, horizon: int = DEFAULT_REVENUE_HORIZON) -> DataFrame:
+    """Accuracy of the sales forecast from every past month end, beside a flat forecast.
+
+    A month end counts once two days of sales lie behind it and ``horizon`` days
+    after it.  Each one is a series of its own, so all are fitted in parallel;
+    there are as many rows as days times months, whatever the number of invoices.
+    """
+    daily = invoice_daily_sales(rollup)
+    first, last = daily.agg(F.min("ds")).scalar(), daily.agg(F.max("ds")).scalar()
+    months = F.sequence(F.trunc("ds", "month"), F.trunc(last, "month"), F.expr("INTERVAL 1 MONTH"))
+    known = daily.select(F.explode(months).alias("month"), "ds", "sales").select(F.last_day("month").alias("origin"), "ds", "sales")
+    known = known.filter(
+        (F.col("origin") > first) & (F.date_add("origin", horizon) <= last)
+    )
+    predicted = holt_grid_forecast(known, "ds", "sales", horizon, keys=["origin"])
+    flat = known.groupBy("origin").agg(money_avg("sales").alias("flat"))
+    error, missed = F.col("forecast") - F.col("sales"), F.abs(F.col("flat") - F.col("sales"))
+    return (
+        predicted.join(daily, "ds")
+        .join(flat, "origin")
+        .groupBy("origin", "alpha", "beta")
+        .agg(
+            money_avg(F.abs(error)).alias("mae"),
+            money_avg(error).alias("bias"),
+            F.try_divide(money_sum(F.abs(error)), money_sum(F.abs("sales"))).alias("wape"),
+            money_avg(missed).alias("flat_mae"),
+        )
+    )
+
+
 def invoice_customer_forecast(forecast: DataFrame, by_customer: DataFrame) -> DataFrame:
     """Split the sales forecast among customers by their share of all invoiced value.
 
@@ -367,7 +402,9 @@ __all__ = [
     "invoice_daily_sales",
     "invoice_daily_sales_filled",
     "invoice_forecast",
+    "invoice_forecast_backtest",
     "item_forecast",
+    "item_forecast_after_last_order",
     "item_forecast_fallback",
     "item_daily_series",
     "item_forecast_top",

@@ -31,7 +31,7 @@ def ranked_top(grouped: DataFrame, value: str, name: str, k: int) -> DataFrame:
     return grouped.orderBy(*order).limit(k).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
-def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
+def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank", rank_type: str = "int") -> DataFrame:
     """Add the 1-based position of every row under ``order`` (a total order)."""
     checkpoint_root(df.sparkSession)
     placed = df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
@@ -41,7 +41,7 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> D
     within = Window.partitionBy("_pid").orderBy(*order)
     return (
         placed.join(F.broadcast(offsets), "_pid")
-        .withColumn(rank_col, (F.col("_offset") + F.row_number().over(within)).cast("int"))
+        .withColumn(rank_col, (F.col("_offset") + F.row_number().over(within)).cast(rank_type))
         .drop("_pid", "_offset")
         .orderBy(rank_col)
     )

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators import batches, billing, bronze, forecast, history, quality, sales_insights, silver, staging, star
+from orderlake.operators import batches, billing, bronze, forecast, history, quality, reconcile, sales_insights, silver, staging, star
 from orderlake.operators import invoice_reports as inv
 from orderlake.operators import order_reports as orders
 from orderlake.operators import quotation_reports as quotes
@@ -22,7 +22,8 @@ from orderlake.operators.filters import NO_FILTER, FilterSet
 from orderlake.plans.ingest import run_daily_ingest
 from orderlake.plans.warehouse import Warehouse, build_warehouse, quality_input_tables
 from orderlake.session import checkpoint_root
-from orderlake.sinks import export_csv, table_overwrite
+from orderlake.sinks import export_csv_file, table_overwrite
+from orderlake.sources import listing
 from orderlake.sources.tables import ExtractTables
 
 AS_OF = star.DEFAULT_AS_OF
@@ -113,6 +114,29 @@ def daily_ingest_run(
     return run_daily_ingest(spark, _x(spark, base_dir).payloads, out, batchid)
 
 
+def erp_document_pages(spark: SparkSession, base_dir: str, page_size: int = listing.PAGE_SIZE) -> DataFrame:
+    """Every listed ERP document with its page, read one page per task; failed fetches stay as rows with their error."""
+    payloads = _x(spark, base_dir).payloads
+    path = os.path.join(_run_folder(spark, "listing"), "listing")
+    return listing.read_pages(payloads, path, listing.export_listing(payloads, path, page_size))
+
+
+def payload_export_reconcile(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Landed documents against a second export: same, changed (with the fields) or on one side only.
+
+    Failed and malformed rows of both sides go to ``quarantine`` in ``out_dir``
+    (a fresh folder by default), and their numbers to ``quarantine_counts``.
+    """
+    x = _x(spark, base_dir)
+    out = out_dir or _run_folder(spark, "reconcile")
+    sides = reconcile.both_sides(x.payloads, x.reexports)
+    quarantine = os.path.join(out, "quarantine")
+    table_overwrite(sides.filter("state <> 'parsed'"), quarantine, refuse_empty=False)
+    counts = reconcile.quarantine_counts(spark.read.parquet(quarantine))
+    table_overwrite(counts, os.path.join(out, "quarantine_counts"), refuse_empty=False)
+    return reconcile.reconcile_documents(sides)
+
+
 # ---------------------------------------------------------------- staging and history
 
 
@@ -483,6 +507,13 @@ def invoice_forecast(spark: SparkSession, base_dir: str, horizon: int = forecast
     return forecast.invoice_forecast(inv.invoice_rollup(_wh(spark, base_dir).fact_sales_invoice), horizon)
 
 
+def invoice_forecast_backtest(
+    spark: SparkSession, base_dir: str, horizon: int = forecast.DEFAULT_REVENUE_HORIZON
+) -> DataFrame:
+    """How far the sales forecast would have been off from every past month end."""
+    return forecast.invoice_forecast_backtest(inv.invoice_rollup(_wh(spark, base_dir).fact_sales_invoice), horizon)
+
+
 def invoice_forecast_by_customer(
     spark: SparkSession, base_dir: str, horizon: int = forecast.DEFAULT_REVENUE_HORIZON
 ) -> DataFrame:
@@ -626,23 +657,51 @@ def customer_item_forecast(
 # ---------------------------------------------------------------- exports
 
 
-def export_forecasts(spark: SparkSession, base_dir: str, out_dir: str) -> list[str]:
-    """Export demand and revenue forecasts with their history as UTF-8 CSV with a header."""
-    outputs = {
-        "item_forecast": item_forecast(spark, base_dir),
-        "customer_item_forecast": customer_item_forecast(spark, base_dir),
-        "invoice_daily_sales": invoice_daily_sales_filled(spark, base_dir),
-        "invoice_forecast": invoice_forecast(spark, base_dir),
-        "invoice_customer_forecast": invoice_customer_forecast(spark, base_dir),
-        "quotation_daily_value": quotation_daily_trend(spark, base_dir),
-        "quotation_forecast": quotation_forecast(spark, base_dir),
+def forecast_csv_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write sales history and forecasts as named CSV files for spreadsheets; return a control row per file."""
+    folder = out_dir or _run_folder(spark, "forecast-csv")
+    daily = forecast.item_daily_series(_forecast_lines(spark, base_dir))
+    products = forecast.item_forecast_after_last_order(
+        forecast.item_forecast(daily), forecast.item_forecast_fallback(daily), daily
+    )
+    # file name -> rows, and each column's name in the file
+    files = {
+        "historical_sales.csv": (
+            daily_item_units(spark, base_dir),
+            {"order_date": "date", "item_name": "item_name", "units": "daily_units"},
+        ),
+        "product_forecast.csv": (products, {"item_name": "item_name", "ds": "date", "units": "predicted_units"}),
+        "customer_forecast.csv": (
+            customer_likelihood(spark, base_dir),
+            {
+                "customer_name": "customer_name",
+                "days_since_last_order": "days_since_last_order",
+                "order_count": "num_orders",
+                "total_qty": "total_qty",
+                "score": "likelihood_score",
+            },
+        ),
+        "customer_item_forecast.csv": (
+            customer_item_forecast(spark, base_dir),
+            {"customer_name": "customer_name", "item_name": "item_name", "ds": "predicted_date", "predicted_units": "predicted_units"},
+        ),
+        "sales_invoice_history.csv": (invoice_daily_sales_filled(spark, base_dir), {"ds": "date", "sales": "sales"}),
+        "sales_invoice_forecast.csv": (invoice_forecast(spark, base_dir), {"ds": "date", "forecast": "forecasted_sales"}),
+        "sales_invoice_customer_forecast.csv": (
+            invoice_customer_forecast(spark, base_dir),
+            {"customer_name": "customer", "ds": "date", "forecast": "forecasted_sales"},
+        ),
+        "sales_quotation_history.csv": (
+            quotation_daily_trend(spark, base_dir),
+            {"transaction_date": "date", "net_total": "net_total"},
+        ),
+        "sales_quotation_forecast.csv": (quotation_forecast(spark, base_dir), {"ds": "date", "forecast": "forecast_value"}),
     }
-    paths = []
-    for name, df in outputs.items():
-        path = os.path.join(out_dir, name)
-        export_csv(df, path)
-        paths.append(path)
-    return paths
+    control = []
+    for name, (rows, columns) in files.items():
+        renamed = rows.select(*[F.col(c).alias(title) for c, title in columns.items()])
+        control.append((name, ",".join(renamed.columns), *export_csv_file(renamed, folder, name)))
+    return spark.createDataFrame(control, "file_name string, header string, row_count bigint, total double")
 
 
 # ---------------------------------------------------------------- promises, baskets, unmatched lines, revenue

@@ -8,8 +8,12 @@ installed; Parquet is the default and what the tests exercise.
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from orderlake.functions.columns import money_sum_or_zero
 
 
 class EmptyOutputError(RuntimeError):
@@ -74,10 +78,36 @@ def export_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path)
 
 
+def export_csv_file(df: DataFrame, folder: str, name: str) -> tuple[int, float]:
+    """Write ``df`` as the one CSV file ``<folder>/<name>``; return its records and the sum of its last column.
+
+    One task writes the file row by row, so it never holds the file in memory.
+    NULL is an empty field and a quote inside a field is doubled.  An earlier
+    file of that name is replaced.
+    """
+    spark = df.sparkSession
+    totals = Observation()
+    written = os.path.join(folder, f".{name}-{uuid.uuid4().hex}")
+    (
+        df.repartition(1)
+        .observe(totals, F.count(F.lit(1)).alias("rows"), money_sum_or_zero(df.columns[-1]).alias("total"))
+        .write.options(header=True, encoding="UTF-8", escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        .csv(written)
+    )
+    jvm = spark.sparkContext._jvm
+    source, target = jvm.org.apache.hadoop.fs.Path(written), jvm.org.apache.hadoop.fs.Path(os.path.join(folder, name))
+    fs = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    (part,) = [s.getPath() for s in fs.listStatus(source) if s.getPath().getName().startswith("part-")]
+    jvm.org.apache.hadoop.fs.FileUtil.copy(fs, part, fs, target, False, True, spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(source, True)
+    return totals.get["rows"], totals.get["total"]
+
+
 __all__ = [
     "EmptyOutputError",
     "create_empty_table",
     "export_csv",
+    "export_csv_file",
     "export_parquet",
     "partition_overwrite",
     "read_evolving",

@@ -83,6 +83,9 @@ PAYLOAD_TABLE = (
 # Delivery dates promised to customers, one row per promise or revision.
 PROMISE_TABLE = "promise_id bigint, sales_order string, promised_date string, modified string"
 
+# Documents as a second, independent tool exported them.
+REEXPORT_TABLE = "export_id bigint, doctype string, doc_name string, exported string, data string"
+
 # ERP document type name -> (document schema, name of the typed extract table).
 DOCTYPES = {
     "Customer": (CUSTOMER_DOC, "customer_docs"),
@@ -111,4 +114,5 @@ EXTRACT_TABLE_SCHEMAS = {
     **{table: ddl + ", " + BATCH_DDL for ddl, table in DOCTYPES.values()},
     "erp_payloads": PAYLOAD_TABLE,
     "order_promises": PROMISE_TABLE,
+    "erp_reexports": REEXPORT_TABLE,
 }

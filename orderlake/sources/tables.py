@@ -23,6 +23,7 @@ EXTRACT_TABLES = (
     "quotation_docs",
     "erp_payloads",
     "order_promises",
+    "erp_reexports",
 )
 
 
@@ -80,3 +81,7 @@ class ExtractTables:
     @property
     def promises(self) -> DataFrame:
         return self.read("order_promises")
+
+    @property
+    def reexports(self) -> DataFrame:
+        return self.read("erp_reexports")

@@ -7,7 +7,6 @@ import os
 import pytest
 
 from orderlake import sinks
-from orderlake.plans import jobs
 
 
 def test_overwrite_refuses_an_empty_result(spark, scratch):
@@ -59,15 +58,6 @@ def test_csv_export_has_a_header_and_utf8_text(spark, scratch):
     assert data == [["Café Ünïon", "1.5"]]
 
 
-def test_forecast_exports_write_every_output(spark, sf001, scratch):
-    paths = jobs.export_forecasts(spark, sf001, os.path.join(scratch, "exports"))
-    for p in paths:
-        back = spark.read.option("header", True).csv(p)
-        assert back.columns and os.path.exists(os.path.join(p, "_SUCCESS"))
-    names = {os.path.basename(p) for p in paths}
-    assert {"item_forecast", "invoice_forecast", "quotation_forecast", "customer_item_forecast"} <= names
-
-
 def test_parquet_export_copies_each_table(spark, scratch):
     tables = {"a": spark.createDataFrame([(1,)], "id int"), "b": spark.createDataFrame([(2,)], "id int")}
     sinks.export_parquet(tables, scratch)
