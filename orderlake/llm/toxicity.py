@@ -7,7 +7,8 @@ change of score between the two, so a neutral mention of a group that often
 stands in toxic texts does not count as toxic itself.
 
 Training uses a bounded sample of labelled documents (``MAX_EXAMPLES``, picked
-by a hash of the id); every document is scored over its whole text.  Null and
+by a hash of the id) and every word in it, however rare; weight decay holds
+back words that few of them hold.  Every document is scored over its whole text.  Null and
 empty texts get the score of a text without any known word.  Rows without a
 ``doc_id`` are scored too but never trained on.
 """
@@ -15,7 +16,7 @@ empty texts get the score of a text without any known word.  Rows without a
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -28,12 +29,14 @@ from orderlake.llm.batches import plain_words, slices, utf8
 
 THRESHOLD = 0.3
 MAX_EXAMPLES = 20_000
-# Words the model may use, and the documents a word must occur in.
-MAX_WORDS = 512
-MIN_DOCS = 20
-WORD_DECAY = 1e-5
+# Pull of weights towards 0, against the summed loss of the documents.  It eases with the square of the standard
+# errors by which a word tells the classes apart, so rare words need few documents if these agree.
+WORD_DECAY = 100.0
 SWAP_PENALTY = 1.0
-STEPS = 1_500
+# Newton steps of the training, the conjugate-gradient steps in each, and the slope (a document) that ends it.
+STEPS = 30
+INNER_STEPS = 50
+TOLERANCE = 3e-4
 
 # Names of groups of people; a name is swapped for the next one on its line.
 IDENTITY_TERMS = """
@@ -116,15 +119,35 @@ def _matrix(lists: pa.ChunkedArray, vocabulary: np.ndarray) -> tuple[np.ndarray,
     return row[known], column[known]
 
 
-def _telling_words(row_toxic: np.ndarray, values: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Hashes of the words whose document counts differ most between the classes, sorted."""
+def _telling_words(row_toxic: np.ndarray, values: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of the words that toxic texts hold more or less often than others, and by how many standard errors.
+
+    Half a document is taken off each difference, as counts are whole; words without any left tell nothing.
+    """
     words, place = np.unique(values, return_inverse=True)
     total = np.bincount(place, minlength=len(words))
     bad = np.bincount(place, weights=row_toxic, minlength=len(words))
-    share = toxic.mean()
-    gap = np.abs(bad - share * total) / np.sqrt(share * (1 - share) * total)
-    gap[total < MIN_DOCS] = 0
-    return np.sort(words[np.argsort(-gap, kind="stable")[:MAX_WORDS]])
+    gap = (np.abs(bad - share * total) - 0.5) / np.sqrt(share * (1 - share) * total)
+    return words[gap > 0], gap[gap > 0]
+
+
+def _solve(product: Callable[[np.ndarray], np.ndarray], scale: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Solve ``product(x) == right`` by conjugate gradients, with ``scale`` as the diagonal of the product."""
+    x, rest = np.zeros_like(right), right.copy()
+    ahead = rest / scale
+    along, size = ahead, float(rest @ ahead)
+    enough = 1e-2 * size
+    for _ in range(INNER_STEPS):
+        if size <= enough:
+            break
+        image = product(along)
+        step = size / float(along @ image)
+        x += step * along
+        rest -= step * image
+        ahead = rest / scale
+        size, before = float(rest @ ahead), size
+        along = ahead + size / before * along
+    return x
 
 
 def fit(examples: pa.Table, swap_penalty: float = SWAP_PENALTY) -> ToxicityModel:
@@ -141,32 +164,57 @@ def fit(examples: pa.Table, swap_penalty: float = SWAP_PENALTY) -> ToxicityModel
     lists = lists if isinstance(lists, pa.ChunkedArray) else pa.chunked_array([lists])
     lengths = np.concatenate([np.diff(a.offsets.to_numpy()) for a in lists.chunks])
     values = np.concatenate([a.flatten().to_numpy() for a in lists.chunks])
-    vocabulary = _telling_words(np.repeat(toxic, lengths), values, toxic)
+    vocabulary, gap = _telling_words(np.repeat(toxic, lengths), values, toxic.mean())
+    decay = WORD_DECAY / gap**2
     row, column = _matrix(lists, vocabulary)
-    # Rows whose swapped reading differs: +1 for a word as written, -1 for its swap.
+    # Rows whose swapped reading differs: +1 for a group name as written, -1 for its swap.  All other words cancel out.
     other = examples["swapped"]
     swapped_row, swapped_column = _matrix(other, vocabulary)
     has_swap = np.concatenate([np.diff(a.offsets.to_numpy()) for a in other.chunks if len(a)]) > 0
-    mine = has_swap[row]
-    change_row = np.concatenate([row[mine], swapped_row])
-    change_column = np.concatenate([column[mine], swapped_column])
-    sign = np.concatenate([np.ones(mine.sum()), -np.ones(len(swapped_row))])
+    names = np.isin(vocabulary, [crc32(w) for w in SWAPS])
+    mine, theirs = has_swap[row] & names[column], names[swapped_column]
+    change_row = np.concatenate([row[mine], swapped_row[theirs]])
+    change_column = np.concatenate([column[mine], swapped_column[theirs]])
+    sign = np.concatenate([np.ones(mine.sum()), -np.ones(theirs.sum())])
 
     n, width = len(toxic), len(vocabulary)
-    weights, bias = np.zeros(width), 0.0
     weight = np.where(toxic > 0, 0.5 / toxic.mean(), 0.5 / (1 - toxic.mean()))
-    mean, square = np.zeros(width + 1), np.zeros(width + 1)
-    for step in range(1, STEPS + 1):
-        odds = bias + np.bincount(row, weights=weights[column], minlength=n)
-        error = weight * (1 / (1 + np.exp(-odds.clip(-30, 30))) - toxic)
-        change = np.bincount(change_row, weights=sign * weights[change_column], minlength=n)
-        slope = np.bincount(column, weights=error[row], minlength=width) / n + WORD_DECAY * weights
-        slope += 2 * swap_penalty / n * np.bincount(change_column, weights=sign * change[change_row], minlength=width)
-        slope = np.append(slope, error.mean())
-        mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
-        move = 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-        weights, bias = weights - move[:-1], bias - float(move[-1])
-    return ToxicityModel(dict(zip(vocabulary.tolist(), weights.tolist(), strict=True)), bias)
+
+    # The documents of each word, one word after another.
+    holders = row[np.argsort(column, kind="stable")]
+    firsts = np.searchsorted(np.sort(column), np.arange(width))
+
+    def odds(x: np.ndarray) -> np.ndarray:
+        return x[-1] + np.bincount(row, weights=x[column], minlength=n)
+
+    def back(by_row: np.ndarray) -> np.ndarray:
+        return np.append(np.add.reduceat(by_row[holders], firsts) if width else [], by_row.sum())
+
+    def held(x: np.ndarray) -> np.ndarray:
+        """Slope of the weight decay and of the swap penalty."""
+        change = np.bincount(change_row, weights=sign * x[change_column], minlength=n)
+        pull = np.bincount(change_column, weights=sign * change[change_row], minlength=width)
+        return np.append(decay * x[:-1] + 2 * swap_penalty * pull, 0.0)
+
+    def loss(x: np.ndarray, at: np.ndarray) -> float:
+        return float(weight @ (np.logaddexp(0, at) - toxic * at) + x @ held(x) / 2)
+
+    diagonal = decay + 2 * swap_penalty * np.bincount(change_column, minlength=width)
+    x = np.zeros(width + 1)
+    at = odds(x)
+    value = loss(x, at)
+    for _ in range(STEPS):
+        chance = 1 / (1 + np.exp(-at.clip(-500, 500)))
+        slope = back(weight * (chance - toxic)) + held(x)
+        if np.abs(slope).max() <= TOLERANCE * n:
+            break
+        bend = weight * chance * (1 - chance) + 1e-12
+        move = _solve(lambda v, bend=bend: back(bend * odds(v)) + held(v), back(bend) + np.append(diagonal, 0.0), -slope)
+        moved, size = odds(move), 1.0
+        while (new := loss(x + size * move, at + size * moved)) > value and size > 1e-6:
+            size /= 2
+        x, at, value = x + size * move, at + size * moved, new
+    return ToxicityModel(dict(zip(vocabulary.tolist(), x[:-1].tolist(), strict=True)), float(x[-1]))
 
 
 def train(

@@ -2,7 +2,9 @@
 
 import random
 import re
+from zlib import crc32
 
+import pyarrow as pa
 import pytest
 
 from orderlake.llm import decontamination, licenses, personal_data, toxicity
@@ -36,6 +38,18 @@ def test_toxicity_on_held_out_texts_and_neutral_mentions(spark):
     assert toxicity.without_toxic(docs, model).columns == docs.columns
 
 
+def test_toxicity_learns_words_of_few_documents():
+    pick = random.Random(5)
+    insults = [f"insult{k}" for k in range(10)]
+    texts = [(_text(pick, 60, *(pick.sample(insults, 3) if i % 8 == 0 else [])), i % 8 == 0) for i in range(400)]
+    hashes = [[crc32(w.encode()) for w in set(text.split())] for text, _ in texts[:300]]
+    words = pa.array(hashes, pa.list_(pa.int64()))
+    swapped = pa.array([[]] * 300, pa.list_(pa.int64()))
+    assert max(sum(crc32(w.encode()) in h for h in hashes) for w in insults) < 20
+    model = toxicity.fit(pa.table({"toxic": [int(t) for _, t in texts[:300]], "words": words, "swapped": swapped}))
+    assert all((model.score(text.encode()) >= toxicity.THRESHOLD) == toxic for text, toxic in texts[300:])
+
+
 def test_toxicity_without_examples_and_odd_rows(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (None, "some text"), (2, "")], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, toxic int")
