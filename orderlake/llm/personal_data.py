@@ -69,8 +69,10 @@ _DISGUISE = re.compile(
     | \b(?P<digit>{_DIGIT})\b(?:[\s-]+(?={_DIGIT}\b|[0-9]))?""",
     re.IGNORECASE | re.VERBOSE,
 )
-# A text without any of these holds no disguise but look-alike characters.
-_HINT = re.compile(rf"[\[({{<]\s*(?:at|@|arroba|{_DOT}|\.)\s*[\])}}>]|\s{_DOT}\s|\b{_DIGIT}[\s-]+{_DIGIT}\b", re.IGNORECASE)
+# Every disguise holds one of these words or signs.
+_HINT_WORDS = frozenset(DIGITS) | {"dot", "punkt", "punto", "point", "plus", "arroba"}
+_HINT_SIGNS = re.compile(r"[\[({<]\s*(?:at\b|[@.])|\sat\s+[\w-]+\.\w", re.IGNORECASE)
+_WORD = re.compile(r"\w+")
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -114,6 +116,8 @@ def normal_form(text: str) -> tuple[str, list[tuple[int, int, int]]]:
     if _FOLDED.search(text):
         text = text.translate(_FOLD)  # one character for one
     parts, pieces, done, size = [], [(-1, 0, 0)], 0, 0
+    if _HINT_WORDS.isdisjoint(_WORD.findall(text.lower())) and not _HINT_SIGNS.search(text):
+        return text, pieces
     for m in _DISGUISE.finditer(text):
         new = "@" if m["at"] else "." if m["dot"] else "+" if m["plus"] else DIGITS[m["digit"].lower()]
         parts += [text[done : m.start()], new]
@@ -125,9 +129,9 @@ def normal_form(text: str) -> tuple[str, list[tuple[int, int, int]]]:
 
 def disguised_spans(text: str) -> list[Span]:
     """Identifiers that appear only in the normal form, as spans of the original text."""
-    if not (_HINT.search(text) or not text.isascii() and _FOLDED.search(text)):
-        return []
     normal, pieces = normal_form(text)
+    if normal == text:
+        return []
 
     def source(place: int) -> tuple[int, int]:
         """The characters of ``text`` that a character of the normal form came from."""

@@ -133,6 +133,9 @@ def test_written_identifiers_match_plain_patterns():
         ("to jo dot do at mail dot example dot org.", ["jo dot do at mail dot example dot org"]),
         ("é call plus four nine five five five one two three four", ["plus four nine five five five one two three four"]),
         ("jо@exаmple.com", ["jо@exаmple.com"]),  # Cyrillic letters
+        ("call plus 49 30 1234567", ["plus 49 30 1234567"]),
+        ("card 4111 1111 1111 111 one", ["4111 1111 1111 111 one"]),
+        ("host 192.168.0.one", ["192.168.0.one"]),
         ("look at the dot on the map at noon", []),
         ("one two three, four at five", []),
     ],
