@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.batches import stored
@@ -35,13 +35,14 @@ WORD = r"[^\x20\x09-\x0D]+"
 HASH_RANGES = 1024
 
 
-def document_sizes(docs: DataFrame) -> DataFrame:
-    """Words per document: (doc_id, source, size)."""
+def document_sizes(docs: DataFrame, *more: Column) -> DataFrame:
+    """Words per document: (doc_id, source, size), and ``more`` columns."""
     text = F.col("text").cast("string")
     return docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.col("source").cast("string").alias("source"),
         F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        *more,
     )
 
 
@@ -115,11 +116,8 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, fit_words:
     return chosen
 
 
-def mix(
-    docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS, seed: int = SEED
-) -> DataFrame:
-    """Copies of each document in the mix: (doc_id, source, size, source_size, target, copies)."""
-    sizes = stored(document_sizes(docs))
+def _with_copies(sizes: DataFrame, weights: tuple[float, ...], max_repeats: int, seed: int, *ties: Column) -> DataFrame:
+    """The rows of ``sizes`` with ``source_size``, ``target`` and ``copies``; ``ties`` order rows of the same ``doc_id``."""
     rank = F.xxhash64(F.lit(seed), "doc_id")
     ranked = sizes.withColumn("rank", rank).withColumn("range", F.shiftrightunsigned("rank", 64 - (HASH_RANGES - 1).bit_length()))
     ranges = stored(ranked.groupBy("source", "size", "range").count())
@@ -148,20 +146,26 @@ def mix(
         .join(plan, F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size")))
         .select("_source", "_size", F.col("range").alias("_range"), "source_size", "target", "whole", (F.col("more") - F.col("before")).alias("quota"))
     )
-    in_range = Window.partitionBy("source", "size", "range").orderBy("rank", "doc_id")
+    in_range = Window.partitionBy("source", "size", "range").orderBy("rank", "doc_id", *ties)
     same = F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size")) & (F.col("range") == F.col("_range"))
     return (
         ranked.withColumn("number", F.row_number().over(in_range))
         .join(quotas, same)
-        .select("doc_id", "source", "size", "source_size", "target", (F.col("whole") + (F.col("number") <= F.col("quota")).cast("long")).alias("copies"))
+        .select(*sizes.columns, "source_size", "target", (F.col("whole") + (F.col("number") <= F.col("quota")).cast("long")).alias("copies"))
     )
 
 
+def mix(
+    docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS, seed: int = SEED
+) -> DataFrame:
+    """Copies of each document in the mix: (doc_id, source, size, source_size, target, copies)."""
+    return _with_copies(stored(document_sizes(docs)), weights, max_repeats, seed)
+
+
 def mixed_corpus(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS, seed: int = SEED) -> DataFrame:
     """The mix itself: each document as often as it is taken, with all its columns."""
-    copies = mix(docs, weights, max_repeats, seed).where("copies > 0").select(
-        F.col("doc_id").alias("_taken"), F.col("copies").cast("int").alias("_copies")
-    )
-    copies = copies.groupBy("_taken").agg(F.max("_copies").alias("_copies"))
-    repeated = docs.join(copies, docs["doc_id"] == copies["_taken"]).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-    return repeated.select(*[docs[c] for c in docs.columns])
+    # Each row carries its columns along, as ids may be null or repeated.
+    sizes = document_sizes(docs, F.struct("*").alias("_row"))
+    copies = _with_copies(sizes, weights, max_repeats, seed, F.xxhash64("_row.text"))
+    repeated = copies.where("copies > 0").select("_row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    return repeated.select("_row.*")

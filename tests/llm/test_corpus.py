@@ -46,6 +46,18 @@ def test_mix_meets_targets_and_reruns_agree(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_mixed_corpus_keeps_rows_with_null_and_repeated_ids(spark):
+    rows = [(None if i % 3 == 0 else i % 50, " ".join([f"w{i}"] * (1 + i % 7)), "ab"[i % 2]) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken, wanted = Counter(), Counter()
+    for r in mixing.mix(docs).collect():
+        wanted[r.doc_id, r.source, r.size] += r.copies
+    for r in mixing.mixed_corpus(docs).collect():
+        assert tuple(r) in rows
+        taken[r.doc_id, r.source, len(r.text.split())] += 1
+    assert taken == wanted and any(i is None for i, _, _ in taken)
+
+
 def test_search_matches_brute_force(spark):
     pick = random.Random(3)
     texts = [(i, " ".join(f"t{int(pick.expovariate(0.1))}" for _ in range(pick.randrange(1, 40)))) for i in range(300)]
