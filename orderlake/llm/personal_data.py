@@ -4,7 +4,9 @@ Identifiers are found as written, and also in disguise.  Transducers rewrite a
 text to a normal form (look-alike letters and digits, spelled digits, "(at)"
 and "dot"), and remember for each rewritten piece which characters it came
 from, so an identifier found in the normal form is reported as a span of the
-original text.  Disguised spans that overlap one found as written are dropped.
+original text.  A bare "at" counts as "@" before any host name with a spelled
+dot, and before a plain one unless the words ahead speak of a site ("visit us
+at ...").  Disguised spans that overlap one found as written are dropped.
 
 Spans are (kind, start, end) in code points, end exclusive.  Null and empty
 texts have none.  Only ``doc_id`` and ``text`` are read.
@@ -44,6 +46,7 @@ LOOKALIKES = dict(
 # Full-width forms stand at a fixed distance from ASCII; other scripts' digits have a decimal value.
 _FOLD = (
     {ord(a): b for a, b in LOOKALIKES.items()}
+    | {ord(a): b for a, b in zip("ſıİ", "siI", strict=True)}  # Latin letters that match s and i in any case
     | {c: str(int(chr(c))) for c in range(128, sys.maxunicode) if chr(c).isdecimal()}
     | {c: chr(c - 0xFEE0) for c in range(0xFF01, 0xFF5F)}
 )
@@ -57,13 +60,29 @@ zéro un deux trois quatre cinq six sept huit neuf
 cero uno dos tres cuatro cinco seis siete ocho nueve
 """
 DIGITS = {w: str(d) for line in SPELLED.strip().splitlines() for d, w in enumerate(line.split())}
-# Last labels of host names that end an address written in words.
-TOP_DOMAINS = "com org net edu gov info io de fr es uk eu us ca example"
 _DIGIT = "(?:" + "|".join(sorted(DIGITS, key=len, reverse=True)) + ")"
 _DOT = "(?:dot|punkt|punto|point)"
+_SPELLED_DOT = rf"(?:\s+{_DOT}\s+|\s*[\[({{<]\s*(?:{_DOT}|\.)\s*[\])}}>]\s*)"
+# What follows "at" in plain prose: "at the dot", "at this point", "at 5.pm".
+_NOT_HOST = re.compile(
+    r"(?:an?|the|this|that|these|those|each|every|some|any|no|what|which|my|your|his|her|its|our|their)\s"
+    r"|(?:one|gun|knife|\w+ing)\s+point\s|[0-9]+\.[ap]m\b",
+    re.IGNORECASE,
+)
+_NOT_ENDING = frozenset(
+    "on or if up we he an the and of was for that with then they but you she when where his her not are were from have "
+    "had has there here which who will would can could".split()
+)
+# Words before "at" and a plain host name that speak of a site, not of a mailbox, and words that lead up to such a noun.
+_NOT_MAILBOX = frozenset(
+    "us me them him it you look looked looking see seen find found available visit visited is are was were be been online "
+    "hosted located served published listed read more here there website site page pages docs documentation and or code "
+    "source homepage shop store order buy register download live work works worked working".split()
+)
+_BEFORE_NOUN = frozenset("a an the this that our my your its their his her more".split())
 _DISGUISE = re.compile(
     rf"""(?P<at>\s*[\[({{<]\s*(?:at|@|arroba)\s*[\])}}>]\s*
-      | (?<=\w)\s+(?:at|arroba)\s+(?=[\w-]+(?:(?:\s+{_DOT}\s+|\.)[\w-]+)*\s+{_DOT}\s+(?:{"|".join(TOP_DOMAINS.split())})\b))
+      | (?<=\w)\s+(?:at|arroba)\s+(?=(?P<host>[\w-]+(?:(?:{_SPELLED_DOT}|\.)[\w-]+)+)))
     | (?P<dot>\s*[\[({{<]\s*(?:{_DOT}|\.)\s*[\])}}>]\s* | (?<=\w)\s+{_DOT}\s+(?=\w))
     | (?P<plus>\bplus\s+(?={_DIGIT}\b|[0-9]))
     | \b(?P<digit>{_DIGIT})\b(?:[\s-]+(?={_DIGIT}\b|[0-9]))?""",
@@ -73,6 +92,7 @@ _DISGUISE = re.compile(
 _HINT_WORDS = frozenset(DIGITS) | {"dot", "punkt", "punto", "point", "plus", "arroba"}
 _HINT_SIGNS = re.compile(r"[\[({<]\s*(?:at\b|[@.])|\sat\s+[\w-]+\.\w", re.IGNORECASE)
 _WORD = re.compile(r"\w+")
+_ENDING = re.compile(rf"(?:({_SPELLED_DOT})|\.)([a-z]{{2,24}}|xn--[a-z0-9-]+)(?![\w-])", re.IGNORECASE)
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -111,6 +131,17 @@ def written_spans(text: str) -> list[Span]:
     return found
 
 
+def _is_address(before: str, host: str) -> bool:
+    """Whether a bare "at" between the two stands for "@"."""
+    endings = [m for m in _ENDING.finditer(host) if m[2].lower() not in _NOT_ENDING]
+    if not endings or _NOT_HOST.match(host):
+        return False
+    if any(m[1] for m in endings):
+        return True
+    words = ["", *before.lower().split()][-2:]
+    return words[-1] not in _NOT_MAILBOX and words[0] not in _BEFORE_NOUN and any(m[2] in (m[2].lower(), m[2].upper()) for m in endings)
+
+
 def normal_form(text: str) -> tuple[str, list[tuple[int, int, int]]]:
     """The text without disguises, and its rewritten pieces: (start there, start and end in ``text``)."""
     if _FOLDED.search(text):
@@ -119,6 +150,8 @@ def normal_form(text: str) -> tuple[str, list[tuple[int, int, int]]]:
     if _HINT_WORDS.isdisjoint(_WORD.findall(text.lower())) and not _HINT_SIGNS.search(text):
         return text, pieces
     for m in _DISGUISE.finditer(text):
+        if m["host"] and not _is_address(text[max(0, m.start() - 80) : m.start()], m["host"]):
+            continue
         new = "@" if m["at"] else "." if m["dot"] else "+" if m["plus"] else DIGITS[m["digit"].lower()]
         parts += [text[done : m.start()], new]
         size += m.start() - done

@@ -136,6 +136,12 @@ def test_written_identifiers_match_plain_patterns():
         ("call plus 49 30 1234567", ["plus 49 30 1234567"]),
         ("card 4111 1111 1111 111 one", ["4111 1111 1111 111 one"]),
         ("host 192.168.0.one", ["192.168.0.one"]),
+        ("write to jane at firm dot ch today", ["jane at firm dot ch"]),
+        ("jane at example.com", ["jane at example.com"]),
+        ("jane at firm [dot] dev", ["jane at firm [dot] dev"]),
+        ("visit us at example.com or our office at example.com", []),
+        ("at this point it was late, he was at home.Then we left at one point in time", []),
+        ("ſix plus cİnco", []),
         ("look at the dot on the map at noon", []),
         ("one two three, four at five", []),
     ],
