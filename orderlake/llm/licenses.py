@@ -43,6 +43,14 @@ TEMPLATES = (
     ("unlicense", "released into the public domain", "this is free and unencumbered software released into the public domain"),
     ("cc-by-nc", "cc by nc", "licensed under cc by nc 4 0"),
     ("cc-by", "creative commons attribution 4", "this work is licensed under a creative commons attribution 4 0 international license"),
+    # Bare titles, as in headers and footers.
+    ("gpl-3", "gnu general public license version 3", "gnu general public license version 3"),
+    ("gpl-3", "gnu general public license v3", "gnu general public license v3"),
+    ("gpl-2", "gnu general public license version 2", "gnu general public license version 2"),
+    ("gpl-2", "gnu general public license v2", "gnu general public license v2"),
+    ("mpl-2", "mozilla public license v 2", "mozilla public license v 2 0"),
+    ("mpl-2", "mozilla public license version 2", "mozilla public license version 2 0"),
+    ("cc-by", "creative commons attribution 4", "creative commons attribution 4 0 international license"),
 )
 RARE_WORDS = 4
 # Rare words that must agree on a template's place, and the words it may be shifted by between them.

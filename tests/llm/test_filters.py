@@ -158,6 +158,20 @@ def test_personal_data_is_replaced(spark):
     assert personal_data.find_personal_data(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize(
+    ("title", "label"),
+    [
+        ("Creative Commons Attribution 4.0 International License", "cc-by"),
+        ("License: GNU General Public License version 3", "gpl-3"),
+        ("Mozilla Public License Version 2.0", "mpl-2"),
+        ("GNU Lesser General Public License version 3", ""),
+        ("Creative Commons Attribution-NonCommercial 4.0 International License", ""),
+    ],
+)
+def test_bare_licence_titles(title, label):
+    assert licenses.NoticeIndex.of({}).scan(title.encode())[5] == label
+
+
 def test_licences(spark):
     texts = [
         "x. Released under the MIT License.\nunder the mit-license",
