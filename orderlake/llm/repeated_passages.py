@@ -27,48 +27,28 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from orderlake.llm.batches import slices, utf8
+from orderlake.llm.word_hashes import FACTOR, WordHashes, sequence_hashes
 
 WINDOW_WORDS = 13
 ANCHOR_WORDS = 5
-FACTOR = np.uint64(0x9E3779B97F4A7C15)
 # Anchors are even; in a document's list, an odd one marks runs that are removed whole.
 EVEN = np.uint64(0xFFFFFFFFFFFFFFFE)
-# Word hashes that a task remembers.
-KNOWN_WORDS = 1 << 19
-
-
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        self[word] = code = xxh64_intdigest(word)
-        return code
-
-
-def _rolling(codes: np.ndarray, width: int) -> np.ndarray:
-    """Hash of the ``width`` codes from each position."""
-    n = max(0, len(codes) - width + 1)
-    out = np.zeros(n, np.uint64)
-    for k in range(width):
-        out = out * FACTOR + codes[k : k + n]
-    return out ^ (out >> np.uint64(31))
 
 
 class WindowReader:
     """Window and anchor hashes of texts."""
 
     def __init__(self, window_words: int, anchor_words: int) -> None:
-        self.window, self.anchor, self.hashes = window_words, anchor_words, _WordHashes()
+        self.window, self.anchor, self.hashes = window_words, anchor_words, WordHashes()
 
     def read(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(text, window hash, anchor hash) of every window of the texts, in order."""
-        if len(self.hashes) > KNOWN_WORDS:
-            self.hashes.clear()
         sizes = np.array([len(words) for words in texts])
-        codes = np.fromiter((h for words in texts for h in map(self.hashes.__getitem__, words)), np.uint64, sizes.sum())
+        codes = self.hashes.codes([word for words in texts for word in words])
         text = np.repeat(np.arange(len(texts)), sizes)
-        windows, parts = _rolling(codes, self.window), _rolling(codes, self.anchor) * FACTOR & EVEN
+        windows, parts = sequence_hashes(codes, self.window), sequence_hashes(codes, self.anchor) * FACTOR & EVEN
         anchors = parts[: len(windows)]
         for k in range(1, self.window - self.anchor + 1):
             anchors = np.minimum(anchors, parts[k : k + len(windows)])
