@@ -22,9 +22,11 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
 
 @contextmanager
 def run_folder(spark: SparkSession, name: str) -> Iterator[str]:
-    """A new folder in the shared checkpoint folder, removed again at the end."""
+    """A new folder in the shared checkpoint folder, removed again at the end, errors included."""
     uri = os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
     store, path = locate(uri)
     store.create_dir(path, recursive=True)
-    yield uri
-    store.delete_dir(path)
+    try:
+        yield uri
+    finally:
+        store.delete_dir(path)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import decontamination, importance, licenses, mixing, personal_data, repeated_passages, search, simhash, toxicity, warc
+from orderlake.llm import decontamination, importance, licenses, mixing, personal_data, repeated_passages, search, shingle_join, simhash, toxicity, warc
 from orderlake.llm.batches import read_table, stored
 from orderlake.llm.files import run_folder
 
@@ -67,6 +67,11 @@ def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return search.top_documents(docs.where("doc_id % 20 = 0").select(F.col("doc_id").alias("query_id"), "text"), docs)
 
 
+def shingle_jaccard_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return shingle_join.similar_documents(read_table(spark, base_dir, "documents"))
+
+
 def benchmark_like_draw(spark: SparkSession, base_dir: str) -> DataFrame:
     """A twentieth of the documents, drawn by how much they resemble the benchmark texts."""
     drawn = importance.resample(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
