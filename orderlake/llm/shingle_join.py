@@ -45,6 +45,8 @@ SHINGLE_WORDS = 3
 PERCENT = 90
 # Counters for how common shingles are; a fixed number, so that every task can hold them all.
 COUNTERS = 1 << 18
+# Document ids sent to every task at most, 16 MB.
+SENT_IDS = 1 << 21
 # The suffix filter counts up to this many shingles per part.
 PART_MAX = (1 << 15) - 1
 PART_SHIFTS = np.array([0, 15, 30, 45])
@@ -146,7 +148,9 @@ def _links(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Data
             yield pa.RecordBatch.from_arrays([ids, pa.ListArray.from_arrays(pa.array(ends), values)], ["doc_id", "shingles"])
 
     pairs = stored(pairs.distinct())
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    asked = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    # While the documents asked for are few, their ids go to the texts instead of the texts being shuffled.
+    asked = F.broadcast(asked) if asked.count() <= SENT_IDS else asked
     sets = stored(texts.join(asked, "doc_id", "left_semi").mapInArrow(read, "doc_id long, shingles array<long>"))
     # Many pairs can share their first document, so the sets of the others travel.
     both = pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b").join(
