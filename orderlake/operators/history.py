@@ -200,8 +200,9 @@ def extend_history(name: str, stored: DataFrame, docs: DataFrame) -> DataFrame:
     if name == "snapshot_company_history":
         return incremental_new_keys(stored, snapshot_company_history(docs), "company")
     history = stored
-    for (batch,) in docs.select("creationdate").distinct().orderBy("creationdate").collect():
-        rows, run_ts = docs.filter(F.col("creationdate") == batch), F.to_timestamp(F.lit(batch))
+    for time, batchid in docs.select("creationdate", "batchid").distinct().orderBy("creationdate", "batchid").collect():
+        rows = docs.filter((F.col("creationdate") == time) & (F.col("batchid") == batchid))
+        run_ts = F.to_timestamp(F.lit(time))
         if name == "snapshot_item_history":
             snapshot = rows.select("item_code", *ITEM_TRACKED).distinct()
             history = scd2_merge(history, snapshot, "item_code", ITEM_TRACKED, run_ts)

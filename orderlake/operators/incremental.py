@@ -61,6 +61,11 @@ def incremental_append(
     return inc if target is None else target.unionByName(inc)
 
 
+def replace_keys(target: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The target with all rows of the keys in ``rows`` replaced by ``rows``."""
+    return target.join(rows.select(key).distinct(), key, "left_anti").unionByName(rows)
+
+
 def incremental_upsert(
     target: DataFrame | None,
     source: DataFrame,
@@ -108,4 +113,4 @@ def keyed_document_load(
         return build_rows(newest_version(docs, doc_key))
     fresh = watermark_filter(docs, target, "creationdate")
     rows = build_rows(newest_version(fresh, doc_key))
-    return target.join(rows.select(row_key).distinct(), row_key, "left_anti").unionByName(rows)
+    return replace_keys(target, rows, row_key)

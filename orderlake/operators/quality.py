@@ -70,7 +70,18 @@ def quality_unique(tables: dict[str, DataFrame], rules: dict[str, list[str]] = U
     return reduce(DataFrame.unionByName, [check_unique(tables[t], t, cols) for t, cols in rules.items()])
 
 
-def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """All rules with pass flags, one row per (table, column, check)."""
-    rows = quality_not_null(tables).unionByName(quality_unique(tables))
+def quality_report(tables: dict[str, DataFrame], counted: list[tuple[str, str, int]] | None = None) -> DataFrame:
+    """All rules with pass flags, one row per (table, column, check).
+
+    ``counted`` gives the NULLs of each rule's column, (table, column, count),
+    where they were counted before; the tables are then not scanned for them.
+    """
+    if counted is None:
+        not_null = quality_not_null(tables)
+    else:
+        spark = next(iter(tables.values())).sparkSession
+        not_null = spark.createDataFrame(
+            [(t, c, "not_null", n) for t, c, n in counted], "table_name string, column_name string, check_name string, failures bigint"
+        )
+    rows = not_null.unionByName(quality_unique(tables))
     return rows.withColumn("passed", F.col("failures") == 0)

@@ -19,6 +19,7 @@ from orderlake.operators import invoice_reports as inv
 from orderlake.operators import order_reports as orders
 from orderlake.operators import quotation_reports as quotes
 from orderlake.operators.filters import NO_FILTER, FilterSet
+from orderlake.plans import warehouse
 from orderlake.plans.ingest import run_daily_ingest
 from orderlake.plans.warehouse import Warehouse, build_warehouse, quality_input_tables
 from orderlake.session import checkpoint_root
@@ -237,6 +238,16 @@ def warehouse_nightly_build(spark: SparkSession, base_dir: str, out_dir: str | N
     return build_warehouse(spark, base_dir, out_dir or _run_folder(spark, "warehouse"))
 
 
+def warehouse_batch_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the extract batches one by one to a stored warehouse; documents inserted, updated and unchanged per batch."""
+    return warehouse.batch_load_report(warehouse.load_batches(spark, base_dir, out_dir or _run_folder(spark, "warehouse")))
+
+
+def fact_change_feed(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What each extract batch added, changed and removed in the three facts, row by row."""
+    return warehouse.fact_change_feed(warehouse.load_batches(spark, base_dir, out_dir or _run_folder(spark, "warehouse"))[-1])
+
+
 # ---------------------------------------------------------------- quality
 
 

@@ -16,15 +16,18 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from functools import cached_property
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from orderlake.operators import history, quality, staging, star
+from orderlake.operators import changes, history, quality, staging, star
+from orderlake.operators.incremental import replace_keys
 from orderlake.operators.order_reports import open_fact_lines, open_order_lines
 from orderlake.session import checkpoint_root
-from orderlake.sinks import table_exists
+from orderlake.sinks import export_parquet
+from orderlake.sinks.versions import Version, VersionedTable
 from orderlake.sources.tables import ExtractTables
 
 
@@ -178,62 +181,147 @@ LOADED_FROM = {
 }
 
 
+def batch_mark() -> Column:
+    """Orders extract batches: their time, then their id."""
+    return F.concat_ws(" ", "creationdate", "batchid")
+
+
 class StoredWarehouse(Warehouse):
     """A warehouse whose layers are stored under ``out_dir`` and brought up to date by new batches.
 
-    ``out_dir/applied/<table>`` holds the time of the newest batch that a
-    stored table reflects.  A table that is up to date is reused, so a build
-    that stopped goes on where it was.
+    Each stored version of a table names the newest batch it reflects, and both
+    become visible together.  A build that stopped anywhere therefore goes on
+    where it was: a table is loaded either with all of a run's batches or with
+    none of them.  ``through`` leaves out batches after that mark.
     """
 
-    def __init__(self, spark: SparkSession, base_dir: str, out_dir: str, **kw):
+    def __init__(self, spark: SparkSession, base_dir: str, out_dir: str, through: str | None = None, **kw):
         super().__init__(spark, base_dir, **kw)
-        self.out_dir = out_dir
+        self.out_dir, self.through = out_dir, through
 
     @cached_property
-    def newest_batches(self) -> dict[str, str]:
-        """Time of the newest batch of each extract table."""
-        return {x: getattr(self.extract, x).agg(F.max("creationdate")).first()[0] or "" for x in set(LOADED_FROM.values())}
-
-    def newest_for(self, name: str) -> str:
-        source = LOADED_FROM.get(name)
-        return self.newest_batches[source] if source else max(self.newest_batches.values())
-
-    def applied(self, name: str) -> str | None:
-        path = os.path.join(self.out_dir, "applied", name)
-        return self.spark.read.parquet(path).first()[0] if table_exists(self.spark, path) else None
-
-    def store(self, name: str, build, folder: str = "") -> DataFrame:
-        """The stored table, written by ``build(stored table or None, its newest batch)`` unless it is up to date."""
-        path, newest, applied = os.path.join(self.out_dir, folder, name), self.newest_for(name), self.applied(folder + name)
-        exists = table_exists(self.spark, path)
-        if not exists or applied is None or applied < newest:
-            known = exists and applied is not None
-            df = build(self.spark.read.parquet(path) if known else None, applied or "")
+    def mark(self) -> str:
+        """The newest batch of this run."""
+        newest = [getattr(self.extract, x).agg(F.max(batch_mark()).alias("mark")) for x in sorted(set(LOADED_FROM.values()))]
+        found = reduce(DataFrame.unionAll, newest).agg(F.max("mark")).first()[0] or ""
+        return found if self.through is None else min(found, self.through)
+
+    def stored(self, name: str) -> VersionedTable:
+        return VersionedTable(self.spark, os.path.join(self.out_dir, name))
+
+    def before(self, mark: str) -> Warehouse:
+        """The stored warehouse as it was when ``mark`` was its newest batch."""
+        wh = Warehouse(self.spark, self.extract.base_dir, self.as_of, self.default_company)
+        for name in PUBLISHED_TABLES:
+            if self.stored(name).version(mark):
+                wh.__dict__[name] = self.stored(name).read(mark)
+        return wh
+
+    def _new_docs(self, name: str, after: str) -> DataFrame:
+        """Extract rows of the batches that a stored table has not seen yet."""
+        docs = getattr(self.extract, LOADED_FROM[name])
+        return docs.filter((batch_mark() > after) & (batch_mark() <= self.mark))
+
+    def store(self, name: str, build) -> DataFrame:
+        """The stored table, written by ``build(its version or None)`` unless it is up to date."""
+        table = self.stored(name)
+        version = table.version()
+        if version is None or version.mark < self.mark:
+            df = build(version)
             if name in CLUSTER_BY:
                 df = df.sortWithinPartitions(CLUSTER_BY[name])
-            if known:  # the new rows may come from the table that they replace
-                checkpoint_root(self.spark)
-                df = df.checkpoint(eager=True)
-            df.write.mode("overwrite").parquet(path)
-            mark = self.spark.createDataFrame([(newest,)], "creationdate string")
-            mark.coalesce(1).write.mode("overwrite").parquet(os.path.join(self.out_dir, "applied", folder + name))
-        return self.spark.read.parquet(path)
+            nulls, rules = Observation(), quality.NOT_NULL_RULES.get(name, [])
+            if rules:
+                df = df.observe(nulls, *[F.count_if(F.col(c).isNull()).alias(c) for c in rules])
+            parts = table.write(df)
+            table.publish(df.schema, self.mark, parts, nulls.get if rules else None)
+        return table.read(self.mark)
 
     def publish(self, name: str) -> DataFrame:
-        df = self.store(name, lambda stored, applied: self._build(name, stored, applied))
+        if name in changes.FACTS:
+            self._publish_fact(name)
+            df = self.stored(name).read(self.mark)
+        else:
+            df = self.store(name, lambda version: self._build(name, version))
         self.__dict__[name] = df
         return df
 
-    def _build(self, name: str, stored: DataFrame | None, applied: str) -> DataFrame:
-        if stored is None or name not in LOADED_FROM and name != "dim_date":
-            return getattr(Warehouse, name).func(self)
+    def _build(self, name: str, version: Version | None) -> DataFrame:
+        stored = self.stored(name).read() if version else None
         if name == "dim_date":
             return star.dim_date(self.stg_sales_order, self.as_of, stored)
-        docs = getattr(self.extract, LOADED_FROM[name])
+        if name not in LOADED_FROM:
+            return getattr(Warehouse, name).func(self)
+        docs = self._new_docs(name, version.mark if version else "")
         if name.startswith("stg_"):
-            return getattr(staging, name)(docs, stored)
-        return history.extend_history(name, stored, docs.filter(F.col("creationdate") > applied))
+            rows = getattr(staging, name)(docs)
+            return rows if stored is None else replace_keys(stored, rows, changes.DOCUMENT_ID[name])
+        return getattr(history, name)(docs) if stored is None else history.extend_history(name, stored, docs)
+
+    def _publish_fact(self, name: str) -> None:
+        """Bring a stored fact up to date, writing only the months with changed rows.
+
+        The changed rows are stored first, as part of the fact's change feed.  A
+        run that stops in between finds the same changes again and stores them
+        in their place.
+        """
+        table, feed, source = self.stored(name), self.stored(f"changes/{name}"), changes.FACTS[name]
+        version, rules = table.version(), quality.NOT_NULL_RULES[name]
+        month = F.coalesce(F.date_format(source.date, "yyyy-MM"), F.lit("none"))
+        nulls = Observation()
+        if version is None:
+            df = source.build(self, getattr(self, source.staging))
+            observed = df.observe(nulls, *[F.count_if(F.col(c).isNull()).alias(c) for c in rules])
+            table.publish(df.schema, self.mark, table.write(observed, month), nulls.get)
+            return
+        if version.mark >= self.mark:
+            return
+        before, stored = self.before(version.mark), table.read()
+        affected = changes.affected_documents(name, before, self).select(F.col("document_id").alias(source.document))
+        checkpoint_root(self.spark)
+        affected = affected.checkpoint(eager=True)
+        new_rows = source.build(self, getattr(self, source.staging).join(affected, source.document, "left_semi"))
+        changed = changes.fact_changes(name, stored.join(affected, source.document, "left_semi"), new_rows.select(*stored.columns))
+
+        def lost_or_gained(c: str) -> Column:
+            gained, lost = F.col("new").isNotNull() & F.col(f"new.{c}").isNull(), F.col("old").isNotNull() & F.col(f"old.{c}").isNull()
+            return (F.count_if(gained) - F.count_if(lost)).alias(c)
+
+        written = feed.write(changed.observe(nulls, *map(lost_or_gained, rules)))
+        earlier = feed.version()
+        kept = {mark: folder for mark, folder in earlier.parts.items() if mark != self.mark} if earlier else {}
+        feed.publish(changed.schema, self.mark, kept | {self.mark: written[""]})
+
+        changed = feed.read(parts=[self.mark])
+        dates = changed.select(F.explode(F.array("old", "new")).alias("row")).where("row IS NOT NULL").select(f"row.{source.date}")
+        # As many rows as there are months.
+        touched = [m for (m,) in dates.select(month).distinct().collect()]
+        counts = {c: n + nulls.get[c] for c, n in version.counts.items()}
+        parts = {m: folder for m, folder in version.parts.items() if m not in touched}
+        if touched:
+            line = F.coalesce("line_no", F.lit(-1)).alias("_line")
+            gone = changed.select(F.col("document_id").alias(source.document), line)
+            unchanged = table.read(parts=touched).withColumn("_line", line).join(gone, [source.document, "_line"], "left_anti")
+            rows = unchanged.select(*stored.columns).unionByName(changed.where("new IS NOT NULL").select("new.*"))
+            parts |= table.write(rows, month)
+        table.publish(stored.schema, self.mark, parts, counts)
+
+    def change_feed(self, name: str) -> DataFrame:
+        """Changes of a stored fact by batch: (mark, document_id, line_no, change, new), its first load as inserts."""
+        table, feed, source = self.stored(name), self.stored(f"changes/{name}"), changes.FACTS[name]
+        first = table.first_version()
+        rows = table.read(first.mark)
+        feeds = [rows.select(F.lit(first.mark).alias("mark"), F.col(source.document).alias("document_id"), "line_no",
+                             F.lit("insert").alias("change"), F.struct(*rows.columns).alias("new"))]
+        for mark in (feed.version(self.mark).parts if feed.version(self.mark) else []):
+            if mark <= self.mark:
+                feeds.append(feed.read(parts=[mark]).select(F.lit(mark).alias("mark"), "document_id", "line_no", "change", "new"))
+        return reduce(DataFrame.unionAll, feeds)
+
+    def quality_report(self) -> DataFrame:
+        """All quality rules over the stored tables; NULLs were counted while the tables were written."""
+        counts = [(t, c, self.stored(t).version(self.mark).counts[c]) for t, columns in quality.NOT_NULL_RULES.items() for c in columns]
+        return quality.quality_report(self.quality_tables(), counts)
 
 
 def quality_input_tables(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> dict[str, DataFrame]:
@@ -248,10 +336,10 @@ def quality_input_tables(spark: SparkSession, base_dir: str, out_dir: str | None
     """
     staging_tables = [name for name in PUBLISHED_TABLES if name.startswith("stg_")]
     if out_dir is not None:
-        wh = StoredWarehouse(spark, base_dir, out_dir)
+        stored = StoredWarehouse(spark, base_dir, out_dir)
         for name in staging_tables:
-            wh.publish(name)
-        return wh.quality_tables()
+            stored.publish(name)
+        return stored.quality_tables()
     checkpoint_root(spark)
     wh = Warehouse(spark, base_dir)
     for name in staging_tables:
@@ -267,14 +355,13 @@ def published_warehouse(spark: SparkSession, out_dir: str, as_of: str | dt.date
     """
     wh = Warehouse(spark, out_dir, as_of=as_of)
     for name in PUBLISHED_TABLES:
-        path = os.path.join(out_dir, name)
-        if not table_exists(spark, path):
-            raise FileNotFoundError(f"{path} is not a published table; run build_warehouse first")
-        wh.__dict__[name] = spark.read.parquet(path)
+        wh.__dict__[name] = VersionedTable(spark, os.path.join(out_dir, name)).read()
     return wh
 
 
-def build_warehouse(spark: SparkSession, base_dir: str, out_dir: str, as_of: str | dt.date = star.DEFAULT_AS_OF) -> DataFrame:
+def build_warehouse(
+    spark: SparkSession, base_dir: str, out_dir: str, as_of: str | dt.date = star.DEFAULT_AS_OF, through: str | None = None
+) -> DataFrame:
     """Build and publish every table, then the quality report; return a summary per table.
 
     Staging comes first, history after staging, dimensions before facts, and
@@ -283,15 +370,74 @@ def build_warehouse(spark: SparkSession, base_dir: str, out_dir: str, as_of: str
     that are newer than the stored tables; rerunning, or resuming after a
     stop, reuses what is up to date and gives the same tables.
     """
-    wh = StoredWarehouse(spark, base_dir, out_dir, as_of=as_of)
+    wh = StoredWarehouse(spark, base_dir, out_dir, through, as_of=as_of)
     for name in PUBLISHED_TABLES:
         wh.publish(name)
-    report = wh.store("quality_report", lambda *_: quality.quality_report(wh.quality_tables()))
-    for name in STAR_TABLES:
-        wh.store(name, lambda *_, name=name: wh.table(name), "export/")
+    report = wh.store("quality_report", lambda _: wh.quality_report())
+    exported = wh.stored("export_log")
+    if exported.version() is None or exported.version().mark < wh.mark:
+        export_parquet({name: wh.table(name) for name in STAR_TABLES}, os.path.join(out_dir, "export"))
+        exported.publish(StructType(), wh.mark, {})
     return warehouse_summary(wh, report)
 
 
+def batch_marks(extract: ExtractTables) -> list[str]:
+    """All extract batches, oldest first; there is one per load of the ERP."""
+    found = [getattr(extract, x).select(batch_mark().alias("mark")) for x in sorted(set(LOADED_FROM.values()))]
+    return sorted(m for (m,) in reduce(DataFrame.unionAll, found).distinct().collect())
+
+
+def load_batches(spark: SparkSession, base_dir: str, out_dir: str, tables: list[str] = PUBLISHED_TABLES) -> list[StoredWarehouse]:
+    """Apply the extract batches one by one to the stored tables; return the warehouse as of each batch.
+
+    Batches that a table already reflects are not applied again.
+    """
+    steps = []
+    for mark in batch_marks(ExtractTables(spark, base_dir)):
+        wh = StoredWarehouse(spark, base_dir, out_dir, mark)
+        for name in tables:
+            wh.publish(name)
+        steps.append(wh)
+    return steps
+
+
+def batch_load_report(steps: list[StoredWarehouse]) -> DataFrame:
+    """What each batch did to the documents of each staging table, one row per (batchid, table_name).
+
+    A document counts once, whatever its lines.  ``absent`` ones were stored
+    before, are not in the batch and stay.
+    """
+    reports = []
+    for earlier, wh in zip([None, *steps], steps, strict=False):
+        batchid = wh.mark.split(" ", 2)[2]
+        for name in changes.DOCUMENT_ID:
+            now = getattr(wh, name)
+            before = getattr(earlier, name) if earlier else now.limit(0)
+            inside = F.col("batchid").eqNullSafe(F.lit(batchid))
+            counts = changes.document_changes(before, now, name).agg(
+                F.count_if(inside & ~F.col("known")).alias("inserted"),
+                F.count_if(inside & F.col("known") & ~F.col("same")).alias("updated"),
+                F.count_if(inside & F.col("known") & F.col("same")).alias("unchanged"),
+                F.count_if(~inside).alias("absent"),
+                F.count_if("kept").alias("stored"),
+            )
+            # A batch without rows for a table has no row for it either.
+            loaded = counts.where("inserted + updated + unchanged > 0")
+            reports.append(loaded.select(F.lit(batchid).alias("batchid"), F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionAll, reports)
+
+
+def fact_change_feed(wh: StoredWarehouse) -> DataFrame:
+    """Every fact row that a batch added, changed or removed: (batchid, fact_name, document_id, line_no, change)."""
+    return reduce(
+        DataFrame.unionAll,
+        [
+            wh.change_feed(name).select(F.substring_index("mark", " ", -1).alias("batchid"), F.lit(name).alias("fact_name"), "document_id", "line_no", "change")
+            for name in changes.FACTS
+        ],
+    )
+
+
 def warehouse_summary(wh: Warehouse, report: DataFrame) -> DataFrame:
     """One row per published table: its row count and failed quality rules."""
     counts = None

@@ -10,6 +10,7 @@ from orderlake.operators import forecast
 from orderlake.plans import jobs
 from orderlake.operators import order_reports
 from orderlake.plans.warehouse import PUBLISHED_TABLES, Warehouse, build_warehouse, published_warehouse
+from orderlake.sinks.versions import VersionedTable
 from tests.frames import diff_rows, spark_rows
 
 
@@ -72,4 +73,4 @@ def test_quality_report_is_the_same_published_or_checkpointed(spark, sf001, scra
     out = os.path.join(scratch, "q")
     published = jobs.quality_report(spark, sf001, out_dir=out)
     assert diff_rows(spark_rows(published), spark_rows(jobs.quality_report(spark, sf001))) is None
-    assert os.path.exists(os.path.join(out, "stg_sales_order", "_SUCCESS"))
+    assert VersionedTable(spark, os.path.join(out, "stg_sales_order")).read().count() == jobs.stg_sales_order(spark, sf001).count()

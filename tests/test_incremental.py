@@ -163,8 +163,8 @@ def test_stored_tables_grown_batch_by_batch_equal_one_build(spark, odd, scratch)
         assert diff_rows(spark_rows(tables[name].select(*expected.columns)), spark_rows(expected)) is None, name
     # dates stay once they are stored, also when the order that brought them changes its date
     assert fresh.dim_date.join(tables["dim_date"], "date_key", "left_anti").count() == 0
-    written = {name: os.stat(os.path.join(scratch, "grown", name, "_SUCCESS")).st_mtime_ns for name in names}
+    written = {name: sorted(os.listdir(os.path.join(scratch, "grown", name, "data"))) for name in names}
     again = StoredWarehouse(spark, os.path.join(scratch, "1"), os.path.join(scratch, "grown"))
     for name in names:
         again.publish(name)
-    assert written == {name: os.stat(os.path.join(scratch, "grown", name, "_SUCCESS")).st_mtime_ns for name in names}
+    assert written == {name: sorted(os.listdir(os.path.join(scratch, "grown", name, "data"))) for name in names}
