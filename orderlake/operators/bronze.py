@@ -68,52 +68,40 @@ def _content_pairs(bronze: DataFrame) -> DataFrame:
     return bronze.select("doctype", "batchid", "creationdate", "doc_name", "md5").distinct()
 
 
+def numbered_batches(pairs: DataFrame) -> DataFrame:
+    """Batches with valid payloads, numbered per document type from the oldest: one row per batch."""
+    oldest_first = Window.partitionBy("doctype").orderBy("creationdate", "batchid")
+    batches = pairs.select("doctype", "batchid", "creationdate").distinct()
+    return batches.withColumn("number", F.row_number().over(oldest_first)).withColumn("next_batchid", F.lead("batchid").over(oldest_first))
+
+
 def bronze_change_detect(bronze: DataFrame) -> DataFrame:
     """Documents added and removed by content against each doctype's previous batch.
 
-    Batches are ordered per doctype from a summary with one row per batch;
-    additions and removals are anti-joins of the (document, content) pairs
-    against the neighbouring batch.
+    Every (document, content) pair is looked at once, with the batches that
+    hold it in order: it is added where the batch before lacks it, and removed
+    in the batch after the last one that holds it.
     """
     pairs = _content_pairs(bronze)
-    batches = pairs.select("doctype", "batchid", "creationdate").distinct()
-    w = Window.partitionBy("doctype").orderBy("creationdate", "batchid")
-    seq = batches.withColumn("prev_batchid", F.lag("batchid").over(w)).withColumn(
-        "next_batchid", F.lead("batchid").over(w)
-    )
-    p = pairs.join(F.broadcast(seq.select("doctype", "batchid", "prev_batchid", "next_batchid")), ["doctype", "batchid"])
-    other = pairs.select(
-        "doctype", F.col("batchid").alias("_other"), "doc_name", "md5"
-    )
-    added = (
-        p.join(
-            other,
-            (p.doctype == other.doctype)
-            & (p.prev_batchid.eqNullSafe(other._other))
-            & (p.doc_name.eqNullSafe(other.doc_name))
-            & (p.md5 == other.md5),
-            "left_anti",
-        )
+    batches = numbered_batches(pairs)
+    held = pairs.join(F.broadcast(batches.drop("creationdate")), ["doctype", "batchid"])
+    by_pair = Window.partitionBy("doctype", "doc_name", "md5").orderBy("number")
+    number = F.col("number")
+    added = ~F.lag("number").over(by_pair).eqNullSafe(number - 1)
+    removed = ~F.lead("number").over(by_pair).eqNullSafe(number + 1)
+    moved = held.select("doctype", "batchid", "next_batchid", added.alias("added"), removed.alias("removed"))
+    counts = (
+        moved.groupBy("doctype", "batchid", "next_batchid")
+        .agg(F.count_if("added").alias("added"), F.count_if("removed").alias("removed"))
+        .select("doctype", F.inline(F.array(
+            F.struct(F.col("batchid"), F.col("added"), F.lit(0).cast("bigint").alias("removed")),
+            F.struct(F.col("next_batchid").alias("batchid"), F.lit(0).cast("bigint").alias("added"), F.col("removed")),
+        )))
         .groupBy("doctype", "batchid")
-        .agg(F.count(F.lit(1)).alias("added"))
-    )
-    leaving = p.filter(F.col("next_batchid").isNotNull())
-    removed = (
-        leaving.join(
-            other,
-            (leaving.doctype == other.doctype)
-            & (leaving.next_batchid == other._other)
-            & (leaving.doc_name.eqNullSafe(other.doc_name))
-            & (leaving.md5 == other.md5),
-            "left_anti",
-        )
-        .groupBy("doctype", F.col("next_batchid").alias("batchid"))
-        .agg(F.count(F.lit(1)).alias("removed"))
+        .agg(F.sum("added").alias("added"), F.sum("removed").alias("removed"))
     )
-    out = batches.join(added, ["doctype", "batchid"], "left").join(removed, ["doctype", "batchid"], "left")
-    a = F.coalesce("added", F.lit(0)).cast("bigint")
-    r = F.coalesce("removed", F.lit(0)).cast("bigint")
-    return out.select("doctype", "batchid", "creationdate", a.alias("added"), r.alias("removed"), ((a + r) > 0).alias("changed"))
+    out = batches.join(counts, ["doctype", "batchid"])
+    return out.select("doctype", "batchid", "creationdate", "added", "removed", (F.col("added") + F.col("removed") > 0).alias("changed"))
 
 
 def latest_payload_batch(payloads: DataFrame, doctype: str) -> DataFrame:
@@ -167,57 +155,33 @@ def content_hashes(payloads: DataFrame) -> DataFrame:
     return _content_pairs(bronze_envelope_load(payloads))
 
 
-def changes_against_stored(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """(doctype, batchid, changed) of one batch against the newest earlier batch of the stored hashes.
-
-    Only this batch's payloads are parsed; earlier ones are read back as the
-    ``content_hashes`` that their runs stored.
-    """
-    keys = ["doctype", "doc_name", "md5"]
-    cur = bronze_envelope_load(batch).select("doctype", "batchid", "doc_name", "md5").distinct()
-    now = batch.agg(F.max("creationdate")).scalar()
-    earlier = stored.filter(F.col("creationdate") < now)
-    newest = earlier.groupBy("doctype").agg(F.max(F.struct("creationdate", "batchid")).alias("b")).select(
-        "doctype", F.col("b.batchid").alias("batchid")
-    )
-    prev = earlier.join(F.broadcast(newest), ["doctype", "batchid"], "left_semi").select(*keys).distinct()
-    added = cur.join(prev, keys, "left_anti").groupBy("doctype").agg(F.count(F.lit(1)).alias("_added"))
-    removed = (
-        prev.join(cur.select(*keys), keys, "left_anti").groupBy("doctype").agg(F.count(F.lit(1)).alias("_removed"))
-    )
-    per_doctype = cur.select("doctype", "batchid").distinct()
-    moved = F.coalesce("_added", F.lit(0)) + F.coalesce("_removed", F.lit(0))
-    return (
-        per_doctype.join(added, "doctype", "left")
-        .join(removed, "doctype", "left")
-        .select("doctype", "batchid", (moved > 0).alias("changed"))
-    )
+def not_hashed(payloads: DataFrame, stored: DataFrame) -> DataFrame:
+    """Payloads of every batch whose content hashes are not stored yet, batches of missed days included."""
+    return payloads.join(stored.select("doctype", "batchid").distinct(), ["doctype", "batchid"], "left_anti")
 
 
-def daily_ingest_summary(
-    payloads: DataFrame, batchid: str | None = None, stored_hashes: DataFrame | None = None
-) -> DataFrame:
-    """Per-doctype load summary of one extract batch (default: the newest by batch time).
+def changes_from_hashes(stored: DataFrame, batchid: str) -> DataFrame:
+    """(doctype, batchid, changed) of one batch against each doctype's batch before it.
 
-    With ``stored_hashes`` (``content_hashes`` of earlier runs) the change flag
-    compares against stored hashes; otherwise every batch of ``payloads`` is
-    hashed to find the previous one.
+    ``stored`` holds the content hashes of both; only these two batches are
+    compared, as ``bronze_change_detect`` does for all.
     """
-    if batchid is None:
-        pick = payloads.agg(F.max(F.struct("creationdate", "batchid")).alias("b")).select(F.col("b.batchid").alias("batchid"))
-    else:
-        pick = payloads.sparkSession.createDataFrame([(batchid,)], "batchid string")
-    batch = payloads.join(F.broadcast(pick), "batchid", "left_semi")
+    batches = numbered_batches(stored)
+    last = batches.where(F.col("batchid") == batchid).select("doctype", F.col("number").alias("_last"))
+    compared = batches.join(F.broadcast(last), "doctype").where("number BETWEEN _last - 1 AND _last")
+    two = stored.join(F.broadcast(compared.select("doctype", "batchid")), ["doctype", "batchid"], "left_semi")
+    changes = bronze_change_detect(two).where(F.col("batchid") == batchid)
+    return changes.select("doctype", "batchid", "changed")
+
+
+def daily_ingest_summary(batch: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per-doctype load summary of one extract batch, with its (doctype, batchid, changed) flags."""
     counts = classify_payloads(batch).groupBy("doctype", "batchid").agg(
         F.count(F.lit(1)).alias("fetched"),
         F.count_if(F.col("state") == "failed").alias("failed"),
         F.count_if(F.col("state") == "unparsed").alias("unparsed"),
         F.count_distinct(F.when(F.col("state") == "parsed", F.col("doc_name"))).alias("documents"),
     )
-    if stored_hashes is not None:
-        changes = changes_against_stored(batch, stored_hashes)
-    else:
-        changes = bronze_change_detect(bronze_envelope_load(payloads)).select("doctype", "batchid", "changed")
     fanouts = []
     for doctype, (schema, _) in DOCTYPES.items():
         docs = documents_from_payloads(batch.filter(F.col("doctype") == F.lit(doctype)), schema)

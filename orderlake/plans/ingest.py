@@ -7,8 +7,8 @@ One extract batch is processed end to end under an output folder:
 * ``bronze/``     one row per document content, by doctype and batch, written
                   only for doctypes whose content changed against the previous
                   batch;
-* ``hashes/``     the content hashes of every batch seen, which the next run
-                  compares with, so older payloads are not parsed again;
+* ``hashes/``     the content hashes of every batch, which later runs compare
+                  with; a run adds those of batches that earlier runs missed;
 * ``silver/<doctype>``  the flattened documents of the batch, replacing the
                   previous Silver table (an empty result is refused).
 
@@ -41,26 +41,24 @@ SILVER_BUILDERS = {
 HASHES = "creationdate string, doc_name string, md5 string, doctype string, batchid string"
 
 
-def _pick_batch(payloads: DataFrame, batchid: str | None) -> DataFrame:
-    if batchid is not None:
-        return payloads.filter(F.col("batchid") == F.lit(batchid))
-    pick = payloads.agg(F.max(F.struct("creationdate", "batchid")).alias("b")).select(F.col("b.batchid").alias("batchid"))
-    return payloads.join(F.broadcast(pick), "batchid", "left_semi")
-
-
 def run_daily_ingest(spark: SparkSession, payloads: DataFrame, out_dir: str, batchid: str | None = None) -> DataFrame:
     """Process one batch (default: the newest) and return its per-doctype summary."""
-    batch = _pick_batch(payloads, batchid)
+    if batchid is None:
+        newest = payloads.agg(F.max(F.struct("creationdate", "batchid")).alias("b")).select("b.batchid").first()
+        batchid = newest.batchid or ""
+    batch = payloads.filter(F.col("batchid") == batchid)
     partition_overwrite(batch, os.path.join(out_dir, "raw"), ["doctype", "batchid"], fmt="json")
     partition_overwrite(
         bronze.quarantined_payloads(batch), os.path.join(out_dir, "quarantine"), ["doctype", "batchid"]
     )
     bronze_dir, hashes_dir = os.path.join(out_dir, "bronze"), os.path.join(out_dir, "hashes")
-    # The first run hashes every batch, later ones only their own.
-    new = batch if table_exists(spark, hashes_dir) else payloads
+    new = payloads
+    if table_exists(spark, hashes_dir):
+        # This batch is hashed again, as it may have grown since; so are batches that no run has hashed.
+        new = bronze.not_hashed(payloads, spark.read.schema(HASHES).parquet(hashes_dir).filter(F.col("batchid") != batchid))
     partition_overwrite(bronze.content_hashes(new), hashes_dir, ["doctype", "batchid"])
-    stored = spark.read.schema(HASHES).parquet(hashes_dir)
-    summary = bronze.daily_ingest_summary(payloads, batchid, stored)
+    changes = bronze.changes_from_hashes(spark.read.schema(HASHES).parquet(hashes_dir), batchid)
+    summary = bronze.daily_ingest_summary(batch, changes)
     # The summary has one row per document type.
     summary_rows = summary.collect()
     changed = [r.doctype for r in summary_rows if r.changed]

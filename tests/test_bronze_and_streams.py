@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions import json_content
 from orderlake.operators import bronze, staging
+from orderlake.plans.ingest import run_daily_ingest
 from orderlake.sources.schemas import ORDER_DOC, PAYLOAD_TABLE
 from orderlake.sources.tables import ExtractTables
 from orderlake.streaming import ingest
@@ -187,3 +188,18 @@ def test_mistyped_payload_values_become_null(spark):
     assert (wrong.customer, wrong.company, wrong.grand_total) == (None, None, None)
     assert (wrong["items"][0].item_code, wrong["items"][0].qty, wrong["items"][1]) == (None, None, None)
     assert got["C"]["items"] is None
+
+
+def test_a_run_after_missed_days_compares_with_the_batch_before(spark, scratch):
+    """A made-up customer changes on the second day and back on the third; another one has no name."""
+    days = [f"2026-06-2{d} 02:00:00" for d in range(4)]
+    texts = ['{"name":"A"}', '{"name":"B"}', '{"name":"A"}', '{"name":"A"}']
+    rows = [(k, "Customer", name, f"b{k}", days[k], k > 1, text, None) for k, text in enumerate(texts) for name in ("A", None)]
+    payloads = spark.createDataFrame(rows, PAYLOAD_TABLE)
+    truth = {r.batchid: r.changed for r in bronze.bronze_change_detect(bronze.bronze_envelope_load(payloads)).collect()}
+    assert truth == {"b0": True, "b1": True, "b2": True, "b3": False}
+    for day in (0, 2, 3, 1):
+        seen = payloads.filter(F.col("creationdate") <= days[day])
+        (row,) = run_daily_ingest(spark, seen, scratch, f"b{day}").collect()
+        assert row.changed == truth[f"b{day}"], day
+    assert {r.batchid for r in spark.read.parquet(os.path.join(scratch, "bronze")).collect()} == {"b0", "b1", "b2"}
