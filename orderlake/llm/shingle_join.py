@@ -138,6 +138,11 @@ def _part(column: str, shift: int) -> Column:
     return F.shiftright(column, shift).bitwiseAND(PART_MAX)
 
 
+def _sent(ids: DataFrame) -> DataFrame:
+    """Stored ids, sent to every task while they are few; beyond that, Spark shuffles both sides."""
+    return F.broadcast(ids) if ids.count() <= SENT_IDS else ids
+
+
 def _links(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) of documents whose whole sets are similar."""
 
@@ -149,9 +154,7 @@ def _links(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Data
 
     pairs = stored(pairs.distinct())
     asked = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    # While the documents asked for are few, their ids go to the texts instead of the texts being shuffled.
-    asked = F.broadcast(asked) if asked.count() <= SENT_IDS else asked
-    sets = stored(texts.join(asked, "doc_id", "left_semi").mapInArrow(read, "doc_id long, shingles array<long>"))
+    sets = stored(texts.join(_sent(asked), "doc_id", "left_semi").mapInArrow(read, "doc_id long, shingles array<long>"))
     # Many pairs can share their first document, so the sets of the others travel.
     both = pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b").join(
         sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a"
@@ -161,34 +164,33 @@ def _links(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Data
     return stored(both.where(similar).select("a", "b"))
 
 
-def _leaders(rows: DataFrame) -> DataFrame:
-    """Per shingle, the row with the fewest rarer shingles before it."""
-    first = F.min(F.struct("place", "size", "doc_id", "parts", "component")).alias("first")
-    return rows.groupBy("shingle").agg(first).select("shingle", "first.*")
+def _similar_pairs(prefix_rows: DataFrame, texts: DataFrame, folder: str, width: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect all documents with similar sets."""
 
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(os.path.join(folder, name))
+        return df.sparkSession.read.parquet(os.path.join(folder, name))
 
-def _similar_components(prefix_rows: DataFrame, texts: DataFrame, folder: str, width: int, percent: int) -> DataFrame:
-    """Links (a, b) that connect all documents with similar sets."""
-    spark = texts.sparkSession
     holders = prefix_rows.groupBy(F.col("shingle").alias("_key")).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     shared = prefix_rows.join(holders.where("first < last"), F.col("shingle") == F.col("_key"))
-    shared.select(*prefix_rows.columns).write.parquet(os.path.join(folder, "shared"))
-    shared = spark.read.parquet(os.path.join(folder, "shared"))
-
-    def meet(a: DataFrame, b: DataFrame) -> DataFrame:
-        same = F.col("a.shingle") == F.col("b.shingle")
-        apart = F.col("a.component") != F.col("b.component")
-        return a.alias("a").join(b.alias("b"), same & apart & _may_link("a", "b", percent))
-
-    alone = shared.withColumn("component", F.col("doc_id"))
-    led = meet(_leaders(alone), alone).select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
-    links = _links(led, texts, width, percent)
-    named = components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("_component"))
-    grouped = shared.join(named, "doc_id", "left").withColumn("component", F.coalesce("_component", "doc_id")).drop("_component")
-    # Of two documents that are still apart, one at least is not in the leader's component.
-    leaders = _leaders(grouped).select(F.col("shingle").alias("_key"), F.col("component").alias("_leading"))
-    others = grouped.join(leaders, (F.col("shingle") == F.col("_key")) & (F.col("component") != F.col("_leading")))
-    rest = meet(others, grouped).select(F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b"))
+    # The first field decides who leads: the document with the fewest rarer shingles.
+    shared = written(shared.select("shingle", F.struct("place", "size", "doc_id", "parts").alias("a")), "shared")
+    led = written(shared.join(shared.groupBy("shingle").agg(F.min("a").alias("b")), "shingle"), "led")
+    near_leader = led.where((F.col("a.doc_id") != F.col("b.doc_id")) & _may_link("a", "b", percent))
+    links = _links(near_leader.select(F.col("b.doc_id").alias("a"), F.col("a.doc_id").alias("b")), texts, width, percent)
+
+    groups = _sent(stored(components(links)))
+
+    def grouped(rows: DataFrame, side: str) -> DataFrame:
+        named = groups.select(F.col("node").alias(f"_{side}_node"), F.col("component").alias(f"_{side}_component"))
+        found = rows.join(named, F.col(f"{side}.doc_id") == F.col(f"_{side}_node"), "left")
+        return found.withColumn(f"{side}_group", F.coalesce(f"_{side}_component", f"{side}.doc_id")).drop(*named.columns)
+
+    # Of two documents that are still apart, one at least is not in the leader's group.
+    others = grouped(grouped(led, "a"), "b").where("a_group <> b_group").select("shingle", "a", "a_group")
+    everyone = grouped(shared.withColumnRenamed("a", "b"), "b")
+    apart = others.join(everyone, "shingle").where((F.col("a_group") != F.col("b_group")) & _may_link("a", "b", percent))
+    rest = apart.select(F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b"))
     return links.unionAll(_links(rest, texts, width, percent))
 
 
@@ -205,12 +207,12 @@ def similar_documents(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int
     stand_ins = sizes.where("size > 0").groupBy(*same_set).agg(F.min("doc_id").alias("stand_in"))
     named = stored(sizes.join(stand_ins, same_set, "left").select("doc_id", "size", "stand_in"))
     with run_folder(docs.sparkSession, "shingles") as folder:
-        kept = named.where("doc_id = stand_in").select("doc_id")
+        kept = _sent(named.where("doc_id = stand_in").select("doc_id"))
         rows = prefixes(texts, common, width, percent).join(kept, "doc_id", "left_semi")
         rows = rows.select("doc_id", "size", F.posexplode("prefix").alias("place", "first"))
         rows.select("first.shingle", "doc_id", "size", "place", "first.parts").write.parquet(os.path.join(folder, "prefixes"))
         prefix_rows = docs.sparkSession.read.parquet(os.path.join(folder, "prefixes"))
-        links = _similar_components(prefix_rows, texts, folder, width, percent)
+        links = _similar_pairs(prefix_rows, texts, folder, width, percent)
         # An id that comes with several texts connects their sets.
         several = named.groupBy("doc_id").agg(F.min("stand_in").alias("a"), F.max("stand_in").alias("b")).where("a < b")
         links = links.unionAll(named.join(several.select("doc_id", "a"), "doc_id").select("a", F.col("stand_in").alias("b")))
