@@ -10,7 +10,8 @@ only these prefixes are compared:
   only if the length, positional and suffix filters leave it a chance: what
   stands before the first shared shingle is not shared, and what follows is
   counted in four parts of the hash range, whose sizes may not differ too much;
-* each pair left is verified once, on the whole sets.
+* each pair left is verified once, on the whole sets, after their sizes by finer
+  parts of the hash range.
 
 Equal sets are linked beforehand and one document stands for them.  The others
 are first compared with one leader per shared shingle, the document with the
@@ -150,18 +151,31 @@ def _links(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Data
         for ids, sets in _sets(batches, width):
             ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
             values = pa.array(np.concatenate(sets).view(np.int64))
-            yield pa.RecordBatch.from_arrays([ids, pa.ListArray.from_arrays(pa.array(ends), values)], ["doc_id", "shingles"])
+            counts = [np.bincount((s >> np.uint64(58)).astype(np.int64), minlength=64) for s in sets]
+            columns = [ids, pa.array(np.diff(ends).astype(np.int64)), pa.array(counts, pa.list_(pa.int64())), pa.ListArray.from_arrays(pa.array(ends), values)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "counts", "shingles"])
+
+    def ids(pairs: DataFrame) -> DataFrame:
+        return _sent(stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()))
+
+    def with_sets(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
+        # Many pairs can share their first document, so what belongs to the others travels.
+        for side in ("b", "a"):
+            named = [F.col(c).alias(f"{c}_{side}") for c in ("size", *columns)]
+            pairs = pairs.join(sets.select(F.col("doc_id").alias(side), *named), side)
+        return pairs
 
     pairs = stored(pairs.distinct())
-    asked = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    sets = stored(texts.join(_sent(asked), "doc_id", "left_semi").mapInArrow(read, "doc_id long, shingles array<long>"))
-    # Many pairs can share their first document, so the sets of the others travel.
-    both = pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b").join(
-        sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a"
-    )
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    similar = 100 * shared >= percent * (F.size("of_a") + F.size("of_b") - shared)
-    return stored(both.where(similar).select("a", "b"))
+    schema = "doc_id long, size long, counts array<long>, shingles array<long>"
+    sets = stored(texts.join(ids(pairs), "doc_id", "left_semi").mapInArrow(read, schema))
+    # Sizes by 64th of the hash range rule out most pairs before whole sets move.
+    apart = F.aggregate(F.zip_with("counts_a", "counts_b", lambda x, y: F.abs(x - y)), F.lit(0).cast("long"), lambda x, y: x + y)
+    both = F.col("size_a") + F.col("size_b")
+    near = with_sets(pairs, sets, "counts").where((100 + percent) * apart <= (100 - percent) * both)
+    near = stored(near.select("a", "b"))
+    shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    found = with_sets(near, sets.join(ids(near), "doc_id", "left_semi"), "shingles").where(100 * shared >= percent * (both - shared))
+    return stored(found.select("a", "b"))
 
 
 def _similar_pairs(prefix_rows: DataFrame, texts: DataFrame, folder: str, width: int, percent: int) -> DataFrame:
