@@ -14,16 +14,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators import batches, billing, bronze, forecast, history, quality, reconcile, sales_insights, silver, staging, star
+from orderlake.operators import activity, batches, billing, bronze, forecast, history, quality, reconcile, sales_insights, silver, staging, star
 from orderlake.operators import invoice_reports as inv
 from orderlake.operators import order_reports as orders
 from orderlake.operators import quotation_reports as quotes
-from orderlake.operators.filters import NO_FILTER, FilterSet
+from orderlake.operators.filters import NO_FILTER, FilterSet, apply, backlog_filter
 from orderlake.plans import warehouse
 from orderlake.plans.ingest import run_daily_ingest
 from orderlake.plans.warehouse import Warehouse, build_warehouse, quality_input_tables
 from orderlake.session import checkpoint_root
-from orderlake.sinks import export_csv_file, table_overwrite
+from orderlake.sinks import export_csv_file, table_append, table_overwrite
 from orderlake.sources import listing
 from orderlake.sources.tables import ExtractTables
 
@@ -354,11 +354,16 @@ def backlog_monthly_trend(
     return orders.backlog_monthly_trend(_wh(spark, base_dir).open_order_lines, f, as_of)
 
 
+def _backlog_lines(spark: SparkSession, base_dir: str, f: FilterSet, as_of: str | dt.date = AS_OF) -> DataFrame:
+    """Open order lines that pass the backlog filters."""
+    return apply(_wh(spark, base_dir, as_of).open_order_lines, backlog_filter(f, as_of))
+
+
 def backlog_detail(
-    spark: SparkSession, base_dir: str, as_of: str | dt.date = AS_OF, sort: str = "delivery_date_asc"
+    spark: SparkSession, base_dir: str, as_of: str | dt.date = AS_OF, sort: str = "delivery_date_asc", f: FilterSet = NO_FILTER
 ) -> DataFrame:
     """Open lines with pending amount, days until delivery and delivery status."""
-    return orders.backlog_detail(_wh(spark, base_dir, as_of).open_order_lines, as_of, sort)
+    return orders.backlog_detail(_wh(spark, base_dir, as_of).open_order_lines, as_of, sort, f)
 
 
 def backlog_search(
@@ -368,27 +373,38 @@ def backlog_search(
     return orders.backlog_search(_wh(spark, base_dir, as_of).open_order_lines, f, as_of)
 
 
-def backlog_status_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+def backlog_status_distribution(spark: SparkSession, base_dir: str, f: FilterSet = NO_FILTER) -> DataFrame:
     """Distinct open orders per order status."""
-    return orders.backlog_status_distribution(_wh(spark, base_dir).open_order_lines)
+    return orders.backlog_status_distribution(_backlog_lines(spark, base_dir, f))
 
 
-def backlog_daily_by_status(spark: SparkSession, base_dir: str, status: str | None = None) -> DataFrame:
+def backlog_daily_by_status(
+    spark: SparkSession, base_dir: str, status: str | None = None, f: FilterSet = NO_FILTER
+) -> DataFrame:
     """Distinct open orders per order date and status."""
-    return orders.backlog_daily_by_status(_wh(spark, base_dir).open_order_lines, status)
+    return orders.backlog_daily_by_status(_backlog_lines(spark, base_dir, f), status)
 
 
 def backlog_order_drilldown(
-    spark: SparkSession, base_dir: str, status: str | None = None, order_date: str | dt.date | None = None
+    spark: SparkSession, base_dir: str, status: str | None = None, order_date: str | dt.date | None = None, f: FilterSet = NO_FILTER
 ) -> DataFrame:
     """One row per open order: its first open line and that line's pending value."""
-    return orders.backlog_order_drilldown(_wh(spark, base_dir).open_order_lines, status, order_date)
+    return orders.backlog_order_drilldown(_backlog_lines(spark, base_dir, f), status, order_date)
 
 
-def backlog_summary(spark: SparkSession, base_dir: str, as_of: str | dt.date = AS_OF) -> DataFrame:
+def backlog_summary(spark: SparkSession, base_dir: str, as_of: str | dt.date = AS_OF, f: FilterSet = NO_FILTER) -> DataFrame:
     """Overdue and urgent line counts, mean days to delivery and largest pending amount."""
     wh = _wh(spark, base_dir, as_of)
-    return orders.backlog_summary(orders.backlog_detail(wh.open_order_lines, as_of))
+    return orders.backlog_summary(orders.backlog_detail(wh.open_order_lines, as_of, f=f))
+
+
+def active_customers_by_window(
+    spark: SparkSession, base_dir: str, windows: tuple[int, ...] = activity.WINDOWS, out_dir: str | None = None
+) -> DataFrame:
+    """Estimated active customers and items in the week, month, quarter and year before each day, from stored summaries."""
+    path = os.path.join(out_dir or _run_folder(spark, "activity"), "daily_activity")
+    table_append(activity.daily_summaries(_wh(spark, base_dir).fact_sales_order), path)
+    return activity.active_by_window(spark.read.parquet(path), windows)
 
 
 # ---------------------------------------------------------------- delivery and filters
@@ -408,9 +424,11 @@ def delivery_top_customers(
     return orders.delivery_top_customers(_wh(spark, base_dir).open_fact_lines, k, f, as_of)
 
 
-def delivery_customer_items(spark: SparkSession, base_dir: str, customer: str | None = None) -> DataFrame:
+def delivery_customer_items(
+    spark: SparkSession, base_dir: str, customer: str | None = None, f: FilterSet = NO_FILTER, as_of: str | dt.date = AS_OF
+) -> DataFrame:
     """One customer's open quantity and amount per item name (default: the top customer)."""
-    return orders.delivery_customer_items(_wh(spark, base_dir).open_fact_lines, customer)
+    return orders.delivery_customer_items(_wh(spark, base_dir).open_fact_lines, customer, f, as_of)
 
 
 def delivery_top_items(
@@ -561,24 +579,24 @@ def quotation_expiry(spark: SparkSession, base_dir: str, as_of: str | dt.date =
     return _expiry(spark, base_dir, as_of)
 
 
-def quotation_kpis(spark: SparkSession, base_dir: str, as_of: str | dt.date = AS_OF) -> DataFrame:
+def quotation_kpis(spark: SparkSession, base_dir: str, as_of: str | dt.date = AS_OF, **filters) -> DataFrame:
     """Total quoted value, count, active and expired counts and mean value."""
-    return quotes.quotation_kpis(_expiry(spark, base_dir, as_of))
+    return quotes.quotation_kpis(quotation_search(spark, base_dir, as_of, **filters))
 
 
-def quotation_status_counts(spark: SparkSession, base_dir: str, as_of: str | dt.date = AS_OF) -> DataFrame:
+def quotation_status_counts(spark: SparkSession, base_dir: str, as_of: str | dt.date = AS_OF, **filters) -> DataFrame:
     """Quotations per Active or Expired state."""
-    return quotes.quotation_status_counts(_expiry(spark, base_dir, as_of))
+    return quotes.quotation_status_counts(quotation_search(spark, base_dir, as_of, **filters))
 
 
-def quotation_expiring(spark: SparkSession, base_dir: str, days: int = 7, as_of: str | dt.date = AS_OF) -> DataFrame:
+def quotation_expiring(spark: SparkSession, base_dir: str, days: int = 7, as_of: str | dt.date = AS_OF, **filters) -> DataFrame:
     """Quotations expiring within the coming days (default seven)."""
-    return quotes.quotation_expiring(_expiry(spark, base_dir, as_of), days)
+    return quotes.quotation_expiring(quotation_search(spark, base_dir, as_of, **filters), days)
 
 
-def quotation_by_customer(spark: SparkSession, base_dir: str) -> DataFrame:
+def quotation_by_customer(spark: SparkSession, base_dir: str, **filters) -> DataFrame:
     """Every customer ranked by quoted net value."""
-    return quotes.quotation_by_customer(_expiry(spark, base_dir))
+    return quotes.quotation_by_customer(quotation_search(spark, base_dir, **filters))
 
 
 def quotation_by_item(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -586,9 +604,9 @@ def quotation_by_item(spark: SparkSession, base_dir: str) -> DataFrame:
     return quotes.quotation_by_item(_wh(spark, base_dir).fact_quotation)
 
 
-def quotation_daily_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+def quotation_daily_trend(spark: SparkSession, base_dir: str, **filters) -> DataFrame:
     """Quoted net value per transaction date."""
-    return quotes.quotation_daily_trend(_expiry(spark, base_dir))
+    return quotes.quotation_daily_trend(quotation_search(spark, base_dir, **filters))
 
 
 def quotation_search(spark: SparkSession, base_dir: str, as_of: str | dt.date = AS_OF, **filters) -> DataFrame:
@@ -653,16 +671,22 @@ def item_forecast_top(
     )
 
 
-def customer_likelihood(spark: SparkSession, base_dir: str, as_of: str | dt.date = AS_OF) -> DataFrame:
+def customer_likelihood(
+    spark: SparkSession, base_dir: str, as_of: str | dt.date = AS_OF, f: FilterSet = NO_FILTER
+) -> DataFrame:
     """Customers scored by how likely they are to order again."""
-    return forecast.customer_likelihood(_forecast_lines(spark, base_dir), as_of)
+    return forecast.customer_likelihood(_forecast_lines(spark, base_dir, f), as_of)
 
 
 def customer_item_forecast(
-    spark: SparkSession, base_dir: str, horizon: int = forecast.DEFAULT_ITEM_HORIZON, customer: str | None = None
+    spark: SparkSession,
+    base_dir: str,
+    horizon: int = forecast.DEFAULT_ITEM_HORIZON,
+    customer: str | None = None,
+    f: FilterSet = NO_FILTER,
 ) -> DataFrame:
     """Each customer's top five items spread evenly over the days after the last order date."""
-    return forecast.customer_item_forecast(_forecast_lines(spark, base_dir), horizon, customer)
+    return forecast.customer_item_forecast(_forecast_lines(spark, base_dir, f), horizon, customer)
 
 
 # ---------------------------------------------------------------- exports
