@@ -67,7 +67,10 @@ def test_allocations_sum_to_outstanding(spark, invoices):
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 MODEL_JOBS = {"item_forecast", "item_forecast_top", "export_forecasts"}
-WRITING_JOBS = {"daily_ingest_run", "warehouse_nightly_build", "quality_not_null", "quality_unique", "quality_report"}
+WRITING_JOBS = {
+    "daily_ingest_run", "warehouse_nightly_build", "warehouse_batch_load", "fact_change_feed",
+    "quality_not_null", "quality_unique", "quality_report",
+}
 
 
 def _report_jobs():

@@ -8,7 +8,7 @@ import pytest
 
 from orderlake.operators import changes, quality
 from orderlake.plans import warehouse as wh
-from orderlake.plans.warehouse import PUBLISHED_TABLES, StoredWarehouse, Warehouse
+from orderlake.plans.warehouse import PUBLISHED_TABLES, Warehouse
 from orderlake.sinks.versions import VersionedTable
 from orderlake.sources.tables import ExtractTables
 from tests import docs
@@ -127,4 +127,4 @@ def test_stored_quality_counts_equal_a_scan(spark, odd, loaded):
     scanned = quality.quality_report(Warehouse(spark, odd).quality_tables())
     stored = loaded[-1].quality_report()
     assert diff_rows(spark_rows(stored), spark_rows(scanned)) is None
-    assert "customer_group" not in stored._jdf.queryExecution().optimizedPlan().toString()
+    assert not any("/dim_customer/" in file for file in stored.inputFiles())
