@@ -1,11 +1,14 @@
 """Reading documents from an ERP system as a Spark data source.
 
-``erp_documents`` lists the documents of each requested document type page by
-page and fetches each full document inside the Spark tasks: one input
-partition per listing page, so a large extract is fetched by many executors
-in parallel and no document list passes through the driver.  The driver only
-asks each type for its document count to size the pages.  A failed or empty
-fetch becomes a row with NULL ``data`` and the reason in ``fetch_error``.
+``erp_documents`` lists and fetches the documents of each requested document
+type inside the Spark tasks, so a large extract is fetched by many executors in
+parallel and no document list passes through the driver.  The driver asks each
+type for its document count and for the names that divide it into ranges, one
+range per task and at most ``max_ranges`` per type.  A task pages through its
+range by name: each page starts after the last name of the page before.  The
+ranges cover all names, so documents added or deleted during the read shift no
+other document out of a page or into two.  A failed or empty fetch becomes a row with
+NULL ``data`` and the reason in ``fetch_error``.
 
 The output has the columns of the raw payload table, so Bronze operators apply
 unchanged::
@@ -19,15 +22,17 @@ unchanged::
 
 Transports:
 
-* ``folder``: an export folder with one sub-folder per document type holding
-  ``<name>.json`` files, and optionally ``_names.txt`` listing the names in
-  order (a listed name without a file is a failed fetch).
+* ``folder``: an export folder, local or in any store that Arrow reads, with one
+  sub-folder per document type holding ``<name>.json`` files (names
+  percent-encoded), and optionally ``_names.txt`` listing the names (a listed name
+  without a file is a failed fetch).
 * ``http``: a REST API.  ``url`` is the API root; ``list_path``,
   ``doc_path`` and ``count_path`` are templates with ``{doctype}`` and
-  ``{name}``; the listing takes ``limit_start`` and ``limit_page_length``
-  parameters and both the listing and the document answer
+  ``{name}``; the listing takes ``filters``, ``order_by``, ``limit_start`` and
+  ``limit_page_length`` parameters and both the listing and the document answer
   ``{"data": ...}``.  ``token`` is sent as the Authorization header and
-  ``params`` (a JSON object) is passed through to every listing call.
+  ``params`` (a JSON object) is passed through to every listing call; filters
+  given there, as a list of [field, operator, value], apply to every page.
 
 With either transport, ``fields`` (comma-separated) keeps only those
 top-level fields of each document.
@@ -36,46 +41,68 @@ top-level fields of each document.
 from __future__ import annotations
 
 import json
-import os
 import urllib.parse
 import urllib.request
+from bisect import bisect_right
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import xxhash
+from pyarrow import fs
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from orderlake.sources.schemas import PAYLOAD_TABLE as PAYLOAD_SCHEMA
 
 DEFAULT_PAGE_SIZE = 500
+# Ranges of names per document type; the driver asks for one name per range.
+DEFAULT_MAX_RANGES = 1000
+
+
+def file_name(name: str) -> str:
+    """File of a document in an export folder; any name makes a valid one."""
+    return urllib.parse.quote(name, safe=" ") + ".json"
+
+
+def locate(path: str) -> tuple[fs.FileSystem, str]:
+    """File system of a path or URI, and the path there."""
+    local = "/" + path.removeprefix("file:").lstrip("/")
+    return (fs.LocalFileSystem(), local) if path.startswith(("/", "file:")) else fs.FileSystem.from_uri(path)
 
 
 class FolderTransport:
     """Documents exported as files: ``<root>/<doctype>/<name>.json``."""
 
     def __init__(self, options: dict):
-        self.root = options["path"]
+        self.files, self.root = locate(options["path"])
+        self._listed: dict[str, list[str]] = {}
 
-    def _dir(self, doctype: str) -> str:
-        return os.path.join(self.root, doctype)
+    def _read(self, *path: str) -> str:
+        with self.files.open_input_stream("/".join([self.root, *path])) as f:
+            return f.read().decode("utf-8")
 
     def names(self, doctype: str) -> list[str]:
-        index = os.path.join(self._dir(doctype), "_names.txt")
-        if os.path.exists(index):
-            with open(index, encoding="utf-8") as f:
-                return [line.rstrip("\n") for line in f if line.strip()]
-        if not os.path.isdir(self._dir(doctype)):
-            return []
-        return sorted(n[: -len(".json")] for n in os.listdir(self._dir(doctype)) if n.endswith(".json"))
+        """All names of a document type in order, listed once per task."""
+        if doctype not in self._listed:
+            folder = fs.FileSelector(f"{self.root}/{doctype}", allow_not_found=True)
+            found = {f.base_name for f in self.files.get_file_info(folder)}
+            if "_names.txt" in found:
+                names = {line for line in self._read(doctype, "_names.txt").split("\n") if line.strip()}
+            else:
+                names = {urllib.parse.unquote(f.removesuffix(".json")) for f in found if f.endswith(".json")}
+            self._listed[doctype] = sorted(names)
+        return self._listed[doctype]
 
     def count(self, doctype: str) -> int:
         return len(self.names(doctype))
 
-    def page(self, doctype: str, start: int, length: int) -> list[str]:
-        return self.names(doctype)[start : start + length]
+    def page(self, doctype: str, after: str | None, upto: str | None, length: int, skip: int = 0) -> list[str]:
+        names = self.names(doctype)
+        start = skip + (0 if after is None else bisect_right(names, after))
+        end = len(names) if upto is None else bisect_right(names, upto)
+        return names[start : min(end, start + length)]
 
     def fetch(self, doctype: str, name: str) -> str:
-        with open(os.path.join(self._dir(doctype), f"{name}.json"), encoding="utf-8") as f:
-            return f.read()
+        return self._read(doctype, file_name(name))
 
 
 class HttpTransport:
@@ -103,12 +130,23 @@ class HttpTransport:
 
     def count(self, doctype: str) -> int:
         if not self.count_path:
-            raise ValueError("the http transport needs a count_path to size its pages")
+            raise ValueError("the http transport needs a count_path to size its ranges")
         body = self._get(self.count_path.format(doctype=self._quote(doctype)))
         return int(body.get("message", body.get("data", 0)))
 
-    def page(self, doctype: str, start: int, length: int) -> list[str]:
-        params = {**self.extra_params, "fields": '["name"]', "limit_start": start, "limit_page_length": length}
+    def page(self, doctype: str, after: str | None, upto: str | None, length: int, skip: int = 0) -> list[str]:
+        """The next names in the server's own order, which also decides what comes after a name."""
+        filters = self.extra_params.get("filters", [])
+        filters = json.loads(filters) if isinstance(filters, str) else filters
+        bounds = [["name", sign, name] for sign, name in ((">", after), ("<=", upto)) if name is not None]
+        params = {
+            **self.extra_params,
+            "fields": '["name"]',
+            "filters": json.dumps([*filters, *bounds]),
+            "order_by": "name asc",
+            "limit_start": skip,
+            "limit_page_length": length,
+        }
         body = self._get(self.list_path.format(doctype=self._quote(doctype)), params)
         return [row["name"] for row in body.get("data", [])]
 
@@ -148,10 +186,34 @@ def _transport(options: dict):
 
 
 @dataclass
-class DocumentPage(InputPartition):
+class NameRange(InputPartition):
+    """Documents of one type with names after ``after``, up to and including ``upto``; None is no bound."""
+
     doctype: str
-    start: int
-    length: int
+    after: str | None
+    upto: str | None
+
+
+def name_ranges(transport, doctype: str, page_size: int, max_ranges: int) -> list[NameRange]:
+    """Ranges of about equal numbers of documents that together cover every name, listed yet or not."""
+    count = transport.count(doctype)
+    size = max(page_size, -(-count // max_ranges))
+    ends: list[str] = []
+    # each range ends a fixed number of names after the one before, so ends never run backwards
+    while (len(ends) + 1) * size < count:
+        last = transport.page(doctype, ends[-1] if ends else None, None, 1, skip=size - 1)
+        if not last:
+            break
+        ends += last
+    return [NameRange(doctype, after, upto) for after, upto in zip([None, *ends], [*ends, None], strict=True)]
+
+
+def names_in(transport, part: NameRange, page_size: int) -> Iterator[str]:
+    """The names of a range, page by page, each page starting after the last name of the one before."""
+    after = part.after
+    while page := transport.page(part.doctype, after, part.upto, page_size):
+        yield from page
+        after = page[-1]
 
 
 def payload_id(doctype: str, name: str, batchid: str) -> int:
@@ -164,6 +226,7 @@ class ErpDocumentReader(DataSourceReader):
         self.options = dict(options)
         self.doctypes = [d.strip() for d in self.options.get("doctypes", "").split(",") if d.strip()]
         self.page_size = int(self.options.get("page_size", DEFAULT_PAGE_SIZE))
+        self.max_ranges = int(self.options.get("max_ranges", DEFAULT_MAX_RANGES))
         self.batchid = self.options.get("batchid")
         self.creationdate = self.options.get("creationdate")
         self.fields = [f.strip() for f in self.options.get("fields", "").split(",") if f.strip()]
@@ -172,17 +235,11 @@ class ErpDocumentReader(DataSourceReader):
 
     def partitions(self):
         transport = _transport(self.options)
-        pages = []
-        for doctype in self.doctypes:
-            n = transport.count(doctype)
-            pages.extend(DocumentPage(doctype, s, self.page_size) for s in range(0, n, self.page_size))
-        return pages or [DocumentPage(self.doctypes[0], 0, 0)]
+        return [part for doctype in self.doctypes for part in name_ranges(transport, doctype, self.page_size, self.max_ranges)]
 
-    def read(self, partition: DocumentPage):
+    def read(self, partition: NameRange):
         transport = _transport(self.options)
-        if partition.length == 0:
-            return
-        for name in transport.page(partition.doctype, partition.start, partition.length):
+        for name in names_in(transport, partition, self.page_size):
             data, error = None, None
             try:
                 data = transport.fetch(partition.doctype, name)

@@ -3,10 +3,11 @@
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderlake.operators import bronze
-from orderlake.sources.erp import ErpDocumentSource
+from orderlake.sources.erp import ErpDocumentSource, HttpTransport, name_ranges, names_in
 from orderlake.sources.tables import ExtractTables
 
 
@@ -67,3 +68,44 @@ def test_field_projection(spark, data_root, scratch):
     for r in read.collect():
         if r.data is not None and r.data.startswith("{"):
             assert set(json.loads(r.data)) <= {"name", "customer_name"}
+
+
+class ChangingListing(HttpTransport):
+    """Answers listing calls from a set of names that changes before every page; made up for the test."""
+
+    def __init__(self, names, changes=()):
+        super().__init__({"url": "", "count_path": "/count", "params": '{"filters": [["docstatus", "=", 1]]}'})
+        self.listed, self.changes = set(names), iter(changes)
+
+    def _get(self, path, params=None):
+        if path == "/count":
+            return {"message": len(self.listed)}
+        added, deleted = next(self.changes, ((), ()))
+        self.listed = (self.listed | set(added)) - set(deleted)
+        first, *bounds = json.loads(params["filters"])
+        assert first == ["docstatus", "=", 1] and params["order_by"] == "name asc"
+        within = {">": lambda name, bound: name > bound, "<=": lambda name, bound: name <= bound}
+        names = sorted(n for n in self.listed if all(within[sign](n, bound) for _, sign, bound in bounds))
+        return {"data": [{"name": n} for n in names[params["limit_start"] :][: params["limit_page_length"]]]}
+
+
+@pytest.mark.parametrize("max_ranges", [1, 3, 100])
+def test_documents_added_or_deleted_during_the_read_move_no_other(max_ranges):
+    names = [f"SO-{i:03}" for i in range(0, 100, 2)]
+    # before each listing call one document appears ahead of all others, and one of the first ones goes
+    changes = [([f"A-{k:03}"], [f"SO-{2 * k:03}"]) for k in range(10)]
+    server = ChangingListing(names, changes)
+    ranges = name_ranges(server, "Sales Order", 7, max_ranges)
+    assert len(ranges) <= max_ranges
+    read = [n for part in ranges for n in names_in(server, part, 7)]
+    assert len(read) == len(set(read))
+    assert set(names[10:]) <= set(read)
+
+
+def test_names_after_the_last_one_listed_belong_to_the_last_range():
+    server = ChangingListing([f"SO-{i}" for i in range(10, 40)])
+    ranges = name_ranges(server, "Sales Order", 10, 100)
+    assert [(r.after, r.upto) for r in ranges] == [(None, "SO-19"), ("SO-19", "SO-29"), ("SO-29", None)]
+    server.listed |= {"SO-15b", "SO-99", "A"}
+    assert [n for part in ranges for n in names_in(server, part, 10)] == sorted(server.listed)
+    assert [list(names_in(ChangingListing([]), part, 5)) for part in name_ranges(ChangingListing([]), "Item", 5, 9)] == [[]]
