@@ -1,9 +1,9 @@
 """Benchmark decontamination: documents that contain test items, edited copies included.
 
 Word n-grams of the test items seed the search.  Of every few neighbouring
-n-grams of an item, the one that is rarest in the corpus is its seed, so a copied run of
+n-grams of an item, the rarest one that the corpus holds is its seed, so a copied run of
 ``seed_words + SEED_GAP - 1`` words always holds a seed, however common the
-passage is.  Where a seed occurs in a document, Smith-Waterman alignment of the
+passage is, and a shorter one does unless its neighbours are rarer.  Where a seed occurs in a document, Smith-Waterman alignment of the
 item with the words around it gives the score: 1 for a full copy, less for each
 replaced, added or missing word.
 
@@ -154,7 +154,7 @@ class ItemIndex:
 
 
 def _rarest(index: ItemIndex, docs: DataFrame) -> ItemIndex:
-    """The index with the n-gram of each stretch of neighbours that the corpus has least often."""
+    """The index with the rarest n-gram of each stretch of neighbours, among those that the corpus has."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(index.words) + 1, np.int64)
@@ -167,6 +167,7 @@ def _rarest(index: ItemIndex, docs: DataFrame) -> ItemIndex:
     seen = counted.toArrow()  # one row per n-gram of the block at most
     often = np.zeros(len(index.words) + 1, np.int64)
     often[seen["place"].to_numpy()] = seen["n"].to_numpy()
+    often[often == 0] = np.iinfo(np.int64).max  # what no document holds finds nothing
     places = np.sort(index.places)
     item = np.searchsorted(index.starts, places, side="right") - 1
     kept = np.zeros(len(places), bool)
