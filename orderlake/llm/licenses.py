@@ -4,7 +4,8 @@ The index holds, for each notice template, the few of its words that the corpus
 has least often, with their places.  A file's words are looked up there, and
 places that agree on where a template would start select the candidates.  A
 candidate counts if the template's key phrase stands there word for word and
-enough of its other words stand near their places.
+enough of its other words stand near their places.  Related licences share key
+phrases; at each of them the notice with the most words in place counts.
 
 Short fixed phrases (``PHRASES``) are always found as written and label a file
 by themselves.  Words are runs of ASCII letters, digits and all non-ASCII
@@ -38,16 +39,35 @@ TEMPLATES = (
     ("gpl-3", "gnu general public license version 3", "this work is licensed under the gnu general public license version 3"),
     ("gpl-3", "either version 3 of the license", "gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version"),
     ("gpl-2", "either version 2 of the license", "gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version"),
+    ("lgpl-3", "either version 3 of the license", "gnu lesser general public license as published by the free software foundation either version 3 of the license or at your option any later version"),
+    ("lgpl-2.1", "either version 2 1 of the license", "gnu lesser general public license as published by the free software foundation either version 2 1 of the license or at your option any later version"),
+    ("lgpl-2", "either version 2 of the license", "gnu lesser general public license as published by the free software foundation either version 2 of the license or at your option any later version"),
+    ("lgpl-2", "either version 2 of the license", "gnu library general public license as published by the free software foundation either version 2 of the license or at your option any later version"),
+    ("agpl-3", "either version 3 of the license", "gnu affero general public license as published by the free software foundation either version 3 of the license or at your option any later version"),
     ("bsd", "redistribution and use in source and binary forms", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
     ("mpl-2", "mozilla public license v 2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
     ("unlicense", "released into the public domain", "this is free and unencumbered software released into the public domain"),
     ("cc-by-nc", "cc by nc", "licensed under cc by nc 4 0"),
     ("cc-by", "creative commons attribution 4", "this work is licensed under a creative commons attribution 4 0 international license"),
+    # Identifier lines of source files.
+    ("mit", "spdx license identifier mit", "spdx license identifier mit"),
+    ("apache-2", "spdx license identifier apache 2", "spdx license identifier apache 2 0"),
+    ("gpl-2", "spdx license identifier gpl 2", "spdx license identifier gpl 2 0"),
+    ("gpl-3", "spdx license identifier gpl 3", "spdx license identifier gpl 3 0"),
+    ("lgpl-3", "spdx license identifier lgpl 3", "spdx license identifier lgpl 3 0"),
+    ("agpl-3", "spdx license identifier agpl 3", "spdx license identifier agpl 3 0"),
+    ("mpl-2", "spdx license identifier mpl 2", "spdx license identifier mpl 2 0"),
     # Bare titles, as in headers and footers.
+    ("mit", "mit license copyright", "mit license copyright c"),
     ("gpl-3", "gnu general public license version 3", "gnu general public license version 3"),
     ("gpl-3", "gnu general public license v3", "gnu general public license v3"),
     ("gpl-2", "gnu general public license version 2", "gnu general public license version 2"),
     ("gpl-2", "gnu general public license v2", "gnu general public license v2"),
+    ("lgpl-3", "gnu lesser general public license version 3", "gnu lesser general public license version 3"),
+    ("lgpl-3", "gnu lesser general public license v3", "gnu lesser general public license v3"),
+    ("lgpl-2.1", "gnu lesser general public license version 2 1", "gnu lesser general public license version 2 1"),
+    ("agpl-3", "gnu affero general public license version 3", "gnu affero general public license version 3"),
+    ("agpl-3", "gnu affero general public license v3", "gnu affero general public license v3"),
     ("mpl-2", "mozilla public license v 2", "mozilla public license v 2 0"),
     ("mpl-2", "mozilla public license version 2", "mozilla public license version 2 0"),
     ("cc-by", "creative commons attribution 4", "creative commons attribution 4 0 international license"),
@@ -101,17 +121,23 @@ class NoticeIndex:
         for at in rare.tolist():
             for t, place in self.postings[int(ids[at])]:
                 votes.setdefault(t, []).append(at - place)
-        found: dict[str, float] = {}
+        best: dict[int, tuple[int, float, str]] = {}  # by place of the key phrase
         for t, begins in votes.items():
             label, key, notice = self.templates[t]
             begins.sort()
             agree = {a for a, b in zip(begins, begins[MIN_VOTES - 1 :], strict=False) if b - a <= DRIFT}
             for begin in sorted(agree):
-                around = ids[max(0, begin - DRIFT) : begin + len(notice) + DRIFT]
-                if len(_starts(around, key)):
-                    score = float(np.isin(notice, around).mean())
-                    if score >= MIN_SCORE:
-                        found[label] = max(found.get(label, 0.0), score)
+                first = max(0, begin - DRIFT)
+                around = ids[first : begin + len(notice) + DRIFT]
+                keys = _starts(around, key)
+                if len(keys):
+                    near = np.isin(notice, around)
+                    if near.mean() >= MIN_SCORE:
+                        for place in (keys + first).tolist():
+                            best[place] = max(best.get(place, (0, 0.0, "")), (int(near.sum()), float(near.mean()), label))
+        found: dict[str, float] = {}
+        for _, score, label in best.values():
+            found[label] = max(found.get(label, 0.0), score)
         return found
 
     def scan(self, text: bytes) -> tuple:
