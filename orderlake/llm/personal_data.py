@@ -62,10 +62,14 @@ cero uno dos tres cuatro cinco seis siete ocho nueve
 DIGITS = {w: str(d) for line in SPELLED.strip().splitlines() for d, w in enumerate(line.split())}
 _DIGIT = "(?:" + "|".join(sorted(DIGITS, key=len, reverse=True)) + ")"
 _DOT = "(?:dot|punkt|punto|point)"
-_SPELLED_DOT = rf"(?:\s+{_DOT}\s+|\s*[\[({{<]\s*(?:{_DOT}|\.)\s*[\])}}>]\s*)"
+# White space is taken from where it starts only, so long stretches of it are read once.
+_SPACE = r"(?<!\s)\s++"
+_BRACKETED_DOT = rf"(?:{_SPACE})?[\[({{<]\s*+(?:{_DOT}|\.)\s*+[\])}}>]\s*+"
+_SPELLED_DOT = rf"(?:{_SPACE}{_DOT}\s++|{_BRACKETED_DOT})"
 # What follows "at" in plain prose: "at the dot", "at this point", "at 5.pm".
 _NOT_HOST = re.compile(
-    r"(?:an?|the|this|that|these|those|each|every|some|any|no|what|which|my|your|his|her|its|our|their)\s"
+    rf"(?:(?:{_DIGIT}|[0-9]+){_SPELLED_DOT}){{3}}(?:{_DIGIT}|[0-9]+)\b"  # an IP address
+    r"|(?:an?|the|this|that|these|those|each|every|some|any|no|what|which|my|your|his|her|its|our|their)\s"
     r"|(?:one|gun|knife|\w+ing)\s+point\s|[0-9]+\.[ap]m\b",
     re.IGNORECASE,
 )
@@ -73,6 +77,10 @@ _NOT_ENDING = frozenset(
     "on or if up we he an the and of was for that with then they but you she when where his her not are were from have "
     "had has there here which who will would can could".split()
 )
+# Plain names that end so are files, as in "look at main.py".
+_FILE_ENDINGS = frozenset(
+    "py js ts txt md rst html htm xml json yaml yml csv pdf png jpg jpeg gif svg css java cpp php exe zip log cfg ini doc docx xls xlsx".split()
+)
 # Words before "at" and a plain host name that speak of a site, not of a mailbox, and words that lead up to such a noun.
 _NOT_MAILBOX = frozenset(
     "us me them him it you look looked looking see seen find found available visit visited is are was were be been online "
@@ -81,16 +89,16 @@ _NOT_MAILBOX = frozenset(
 )
 _BEFORE_NOUN = frozenset("a an the this that our my your its their his her more".split())
 _DISGUISE = re.compile(
-    rf"""(?P<at>\s*[\[({{<]\s*(?:at|@|arroba)\s*[\])}}>]\s*
-      | (?<=\w)\s+(?:at|arroba)\s+(?=(?P<host>[\w-]+(?:(?:{_SPELLED_DOT}|\.)[\w-]+)+)))
-    | (?P<dot>\s*[\[({{<]\s*(?:{_DOT}|\.)\s*[\])}}>]\s* | (?<=\w)\s+{_DOT}\s+(?=\w))
-    | (?P<plus>\bplus\s+(?={_DIGIT}\b|[0-9]))
-    | \b(?P<digit>{_DIGIT})\b(?:[\s-]+(?={_DIGIT}\b|[0-9]))?""",
+    rf"""(?P<at>(?:{_SPACE})?[\[({{<]\s*+(?:at|@|arroba)\s*+[\])}}>]\s*+
+      | (?<=\w)\s++(?:at|arroba)\s++(?=(?P<host>[\w-]+(?:(?:{_SPELLED_DOT}|\.)[\w-]+)+)))
+    | (?P<dot>{_BRACKETED_DOT} | (?<=\w)\s++{_DOT}\s++(?=\w))
+    | (?P<plus>\bplus\s++(?={_DIGIT}\b|[0-9]))
+    | \b(?P<digit>{_DIGIT})\b(?:[\s-]++(?={_DIGIT}\b|[0-9]))?""",
     re.IGNORECASE | re.VERBOSE,
 )
 # Every disguise holds one of these words or signs.
 _HINT_WORDS = frozenset(DIGITS) | {"dot", "punkt", "punto", "point", "plus", "arroba"}
-_HINT_SIGNS = re.compile(r"[\[({<]\s*(?:at\b|[@.])|\sat\s+[\w-]+\.\w", re.IGNORECASE)
+_HINT_SIGNS = re.compile(r"[\[({<]\s*+(?:at\b|[@.])|\sat\s++[\w-]+\.\w", re.IGNORECASE)
 _WORD = re.compile(r"\w+")
 _ENDING = re.compile(rf"(?:({_SPELLED_DOT})|\.)([a-z]{{2,24}}|xn--[a-z0-9-]+)(?![\w-])", re.IGNORECASE)
 
@@ -131,14 +139,28 @@ def written_spans(text: str) -> list[Span]:
     return found
 
 
-def _is_address(before: str, host: str) -> bool:
-    """Whether a bare "at" between the two stands for "@"."""
-    endings = [m for m in _ENDING.finditer(host) if m[2].lower() not in _NOT_ENDING]
+def _words_before(text: str, end: int) -> list[str]:
+    """The two words before a place, in lower case; empty where there are none."""
+    words = []
+    for _ in range(2):
+        while end and text[end - 1].isspace():
+            end -= 1
+        start = end
+        while start and not text[start - 1].isspace():
+            start -= 1
+        words.append(text[start:end].lower())
+        end = start
+    return words[::-1]
+
+
+def _is_address(text: str, at: int, host: str) -> bool:
+    """Whether a bare "at" at this place of the text, before ``host``, stands for "@"."""
+    endings = [m for m in _ENDING.finditer(host) if m[2].lower() not in _NOT_ENDING and (m[1] or m[2].lower() not in _FILE_ENDINGS)]
     if not endings or _NOT_HOST.match(host):
         return False
     if any(m[1] for m in endings):
         return True
-    words = ["", *before.lower().split()][-2:]
+    words = _words_before(text, at)
     return words[-1] not in _NOT_MAILBOX and words[0] not in _BEFORE_NOUN and any(m[2] in (m[2].lower(), m[2].upper()) for m in endings)
 
 
@@ -150,7 +172,7 @@ def normal_form(text: str) -> tuple[str, list[tuple[int, int, int]]]:
     if _HINT_WORDS.isdisjoint(_WORD.findall(text.lower())) and not _HINT_SIGNS.search(text):
         return text, pieces
     for m in _DISGUISE.finditer(text):
-        if m["host"] and not _is_address(text[max(0, m.start() - 80) : m.start()], m["host"]):
+        if m["host"] and not _is_address(text, m.start(), m["host"]):
             continue
         new = "@" if m["at"] else "." if m["dot"] else "+" if m["plus"] else DIGITS[m["digit"].lower()]
         parts += [text[done : m.start()], new]

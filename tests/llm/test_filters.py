@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from zlib import crc32
 
 import pyarrow as pa
@@ -59,6 +60,14 @@ def test_toxicity_without_examples_and_odd_rows(spark):
     assert toxicity.without_toxic(docs.limit(0), model).count() == 0
 
 
+def test_a_copy_with_every_fourth_word_replaced_is_found_alone(spark):
+    item = [f"w{k}" for k in range(40)]
+    edited = " ".join("new" if k % 4 == 3 else w for k, w in enumerate(item))
+    docs = spark.createDataFrame([(1, edited), (2, "nothing of the kind")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in decontamination.leaks(docs, benchmark).collect()] == [(1, 7)]
+
+
 def test_leaks_are_found_and_clean_documents_left_alone(spark):
     pick = random.Random(2)
     items = [(i, _text(pick, 30 + i)) for i in range(5)] + [(7, None), (8, ""), (9, "too short")]
@@ -144,12 +153,23 @@ def test_written_identifiers_match_plain_patterns():
         ("ſix plus cİnco", []),
         ("look at the dot on the map at noon", []),
         ("one two three, four at five", []),
+        ("staring at main.py line", []),
+        ("server at one dot two dot three dot four", ["one dot two dot three dot four"]),
+        ("a [dot] b [at] c [dot] dev", ["a [dot] b [at] c [dot] dev"]),
     ],
 )
 def test_disguised_identifiers(text, found):
     assert [text[start:end] for _, start, end in personal_data.spans(text)[1]] == found
 
 
+@pytest.mark.parametrize("start", ["one", "jane at", "jane at firm", "jane at firm dot", "(", "plus", "a [dot]", "x at y.z"])
+def test_long_white_space_takes_linear_time(start):
+    begin = time.process_time()
+    personal_data.spans(f"{start}{' ' * 1_000_000}dot com")
+    personal_data.spans(f"{start} {'x' * 1_000_000} at y.z")
+    assert time.process_time() - begin < 20
+
+
 def test_personal_data_is_replaced(spark):
     rows = [(1, "to a@b.example or 10.0.0.1", 0), (2, None, None), (3, "", 0), (None, "+1 (555) 555-0100", 9)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars int")
@@ -164,7 +184,11 @@ def test_personal_data_is_replaced(spark):
         ("Creative Commons Attribution 4.0 International License", "cc-by"),
         ("License: GNU General Public License version 3", "gpl-3"),
         ("Mozilla Public License Version 2.0", "mpl-2"),
-        ("GNU Lesser General Public License version 3", ""),
+        ("GNU Lesser General Public License version 3", "lgpl-3"),
+        ("GNU Affero General Public License v3", "agpl-3"),
+        ("SPDX-License-Identifier: Apache-2.0", "apache-2"),
+        ("// SPDX-License-Identifier: MIT", "mit"),
+        ("MIT License\n\nCopyright (c) 2020 Jo", "mit"),
         ("Creative Commons Attribution-NonCommercial 4.0 International License", ""),
     ],
 )
@@ -172,6 +196,23 @@ def test_bare_licence_titles(title, label):
     assert licenses.NoticeIndex.of({}).scan(title.encode())[5] == label
 
 
+@pytest.mark.parametrize(
+    ("kind", "version", "label"),
+    [
+        ("", "3", "gpl-3"), ("", "2", "gpl-2"), ("Lesser ", "3", "lgpl-3"), ("Lesser ", "2.1", "lgpl-2.1"),
+        ("Library ", "2", "lgpl-2"), ("Affero ", "3", "agpl-3"),
+    ],
+)
+def test_related_licences_are_told_apart(kind, version, label):
+    notice = (
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {kind}General Public "
+        f"License as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version."
+    )
+    assert licenses.NoticeIndex.of({}).scan(notice.encode())[5] == label
+    both = f"{notice} Some files differ. {notice.replace(kind + 'General', 'General')}" if kind != "" and version == "3" else notice
+    assert licenses.NoticeIndex.of({}).scan(both.encode())[5] == ",".join(sorted({label, "gpl-3"} if both != notice else {label}))
+
+
 def test_licences(spark):
     texts = [
         "x. Released under the MIT License.\nunder the mit-license",
