@@ -71,7 +71,9 @@ def test_components_of_paths_stars_and_loops(spark):
     assert found == {2: 1, 3: 1, 4: 1, 11: 10, 12: 10} | dict.fromkeys(range(101, 140), 100)
 
 
-def test_repeated_passages_match_brute_force(spark):
+@pytest.mark.parametrize("hot_docs", [2, 20])
+def test_repeated_passages_match_brute_force(spark, monkeypatch, hot_docs):
+    monkeypatch.setattr(repeated_passages, "HOT_DOCS", hot_docs)
     pick = random.Random(3)
     shared = [[f"s{k}w{j}" for j in range(k + 10)] for k in range(12)]
     texts = [(0, None), (1, ""), (2, "a b c")]
