@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import decontamination, importance, licenses, mixing, personal_data, repeated_passages, search, shingle_join, simhash, toxicity, warc
+from orderlake.llm import decontamination, importance, licenses, mixing, personal_data, repeated_passages, search, shingle_join, simhash, token_counts, toxicity, warc
 from orderlake.llm.batches import read_table, stored
 from orderlake.llm.files import run_folder
 
@@ -56,6 +58,16 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
         return stored(warc.read_archives(archives).drop("url"))
 
 
+def tokens_per_document(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Length of every document in tokens of a vocabulary for many languages, to plan training runs.
+
+    The vocabulary file lies in ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names.
+    """
+    ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    with run_folder(spark, "tokens") as folder:
+        return stored(token_counts.document_tokens(read_table(spark, base_dir, "documents"), folder, ranks))
+
+
 def repeated_passages_removed(spark: SparkSession, base_dir: str) -> DataFrame:
     """What each document keeps once passages that an earlier document holds are removed."""
     return repeated_passages.remove_repeated(read_table(spark, base_dir, "documents")).drop("kept")

@@ -8,20 +8,32 @@ and the start of the open document before it.
 
 A last document without a separator counts if it has tokens.  Empty documents
 have 0 tokens, and an empty file has no documents.
+
+``document_tokens`` writes a corpus to such files and tells each document its
+length.  A null text has 0 tokens; rows without or with a repeated ``doc_id``
+are counted each.
 """
 
 from __future__ import annotations
 
+import base64
+import os
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.llm.batches import slices, stored
 from orderlake.llm.files import locate
 
 BLOCK_TOKENS = 1 << 22
+# Byte-level BPE vocabularies of 50,256 ranks leave this id free.
+END_OF_DOCUMENT = 50256
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def _read(uri: str, start: int, tokens: int, width: str) -> np.ndarray:
@@ -66,3 +78,46 @@ def count_tokens(files: DataFrame, separator: int, width: str = "<u2", block_tok
                 yield pd.DataFrame({"path": row.path, "document": row.document + np.arange(len(ends)), "first_token": first, "n_tokens": ends - first})
 
     return placed.mapInPandas(measure, "path string, document long, first_token long, n_tokens long")
+
+
+def write_token_files(docs: DataFrame, folder: str, ranks: str) -> DataFrame:
+    """Tokenise documents into flat files of 16-bit ids in ``folder``, one file per task.
+
+    ``ranks`` is a vocabulary file in tiktoken's format.  Returns the documents in
+    file order, in groups (path, document, doc_ids, tokens), where ``document`` is
+    the place of a group's first document and ``tokens`` counts separators too.
+    """
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import tiktoken
+
+        with open(ranks, "rb") as lines:
+            merges = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
+        encoding = tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
+        # a task that is run again writes a file of its own
+        path = os.path.join(folder, f"{uuid.uuid4().hex}.bin")
+        store, place = locate(path)
+        document = 0
+        with store.open_output_stream(place) as file:
+            for batch in slices(batches):
+                tokens = 0
+                for text in batch.column(1).to_pylist():
+                    ids = np.array([*encoding.encode_ordinary(text or ""), END_OF_DOCUMENT], "<u2")
+                    file.write(ids.tobytes())
+                    tokens += len(ids)
+                group = {"path": path, "document": document, "doc_ids": batch.column(0).to_pylist(), "tokens": tokens}
+                yield pa.RecordBatch.from_pylist([group], pa.schema({"path": pa.string(), "document": pa.int64(), "doc_ids": pa.list_(pa.int64()), "tokens": pa.int64()}))
+                document += batch.num_rows
+
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return stored(texts.mapInArrow(write, "path string, document long, doc_ids array<long>, tokens long"))
+
+
+def document_tokens(docs: DataFrame, folder: str, ranks: str) -> DataFrame:
+    """Tokens of every document: (doc_id, n_tokens), counted in token files written to ``folder``."""
+    written = write_token_files(docs, folder, ranks)
+    counts = count_tokens(written.groupBy("path").agg(F.sum("tokens").alias("tokens")), END_OF_DOCUMENT)
+    ids = written.select("path", "document", F.posexplode("doc_ids").alias("place", "doc_id"))
+    ids = ids.select("path", (F.col("document") + F.col("place")).alias("document"), "doc_id")
+    # sorted on both sides: few shuffled bytes of equal paths can be a large hash table
+    return ids.join(counts.hint("merge"), ["path", "document"]).select("doc_id", "n_tokens")

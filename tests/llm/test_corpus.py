@@ -102,6 +102,23 @@ def test_token_files_give_their_lengths_back(spark, scratch, block):
     assert found == {name: [len(doc) for doc in docs] for name, docs in files.items()}
 
 
+def test_every_document_gets_its_own_token_count(spark):
+    from tokenizers import Tokenizer
+
+    tokenizers = os.environ["TOKENIZER_DIR"]
+    texts = [(i, f"Order {i} " + "was shipped, wasn't it?\n" * i) for i in range(40)]
+    texts += [(40, None), (41, ""), (None, "no id"), (7, "the same id again"), (42, "<|endoftext|>"), (43, "word " * 100_000)]
+    table = spark.createDataFrame([(*t, 1) for t in texts], "doc_id long, text string, tokens int").repartition(3)
+    ranks = os.path.join(tokenizers, "byte_bpe_50k.tiktoken")
+    with run_folder(spark, "test") as folder:
+        found = [tuple(r) for r in token_counts.document_tokens(table, folder, ranks).collect()]
+        assert token_counts.document_tokens(table.limit(0), folder, ranks).count() == 0
+    direct = Tokenizer.from_file(os.path.join(tokenizers, "byte_bpe_50k.json"))
+    direct.encode_special_tokens = True
+    expected = [(i, len(direct.encode(text or "", add_special_tokens=False).ids)) for i, text in texts]
+    assert sorted(found, key=str) == sorted(expected, key=str)
+
+
 def test_web_archives_give_pages_back(spark):
     long, other = "<p>é</p>" * 40, "<html>" + "x" * 200
     pages = [(3, "http://a.example/", long), (1, None, long), (2, "u v", "short"), (4, "x", "short"), (5, "x", None), (6, "x", ""), (2**53 + 1, "x", long), (7, "x", other)]
