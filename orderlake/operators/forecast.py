@@ -26,6 +26,7 @@ from orderlake.functions.columns import as_date_literal, money, money_avg, money
 from orderlake.operators.filters import NO_FILTER, FilterSet, apply, forecast_filter
 from orderlake.operators.ranking import ranked_top
 from orderlake.operators.star import DEFAULT_AS_OF
+from orderlake.session import checkpoint_root
 
 # Smoothing parameters tried for alpha and for beta.
 HOLT_GRID = [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]
@@ -341,7 +342,9 @@ def invoice_forecast_backtest(rollup: DataFrame, horizon: int = DEFAULT_REVENUE_
     after it.  Each one is a series of its own, so all are fitted in parallel;
     there are as many rows as days times months, whatever the number of invoices.
     """
-    daily = invoice_daily_sales(rollup)
+    checkpoint_root(rollup.sparkSession)
+    # one row per day, read five times below
+    daily = invoice_daily_sales(rollup).checkpoint(eager=True)
     first, last = daily.agg(F.min("ds")).scalar(), daily.agg(F.max("ds")).scalar()
     months = F.sequence(F.trunc("ds", "month"), F.trunc(last, "month"), F.expr("INTERVAL 1 MONTH"))
     known = daily.select(F.explode(months).alias("month"), "ds", "sales").select(F.last_day("month").alias("origin"), "ds", "sales")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.columns import MONEY_SUM_TYPE, as_date_literal, money, money_sum_or_zero
-from orderlake.operators.ranking import ranked_top
+from orderlake.operators.ranking import rank_order
 from orderlake.operators.star import DEFAULT_AS_OF
 
 # Aging buckets by days past due; upper bounds are inclusive.
@@ -169,15 +169,15 @@ def invoice_by_customer(status_rows: DataFrame) -> DataFrame:
 
 
 def _two_rankings(rows: DataFrame, name: str, measures: dict[str, str], k: int) -> DataFrame:
-    parts = []
-    for measure, column in measures.items():
-        g = rows.select(name, F.col(column).alias("value"))
-        parts.append(
-            ranked_top(g, "value", name, k).select(
-                F.lit(measure).alias("measure"), F.col("rank").cast("int"), name, "value"
-            )
-        )
-    return parts[0].unionByName(parts[1])
+    """The ``k`` best rows by each measure, ranked from one pass over ``rows``."""
+    values = [
+        F.struct(F.lit(place).alias("_place"), F.lit(measure).alias("measure"), F.col(column).alias("value"))
+        for place, (measure, column) in enumerate(measures.items())
+    ]
+    # the filter on the rank leaves k rows per task and measure before the shuffle
+    best = Window.partitionBy("_place").orderBy(*rank_order("value", name))
+    ranked = rows.select(name, F.inline(F.array(*values))).withColumn("rank", F.row_number().over(best))
+    return ranked.filter(F.col("rank") <= k).orderBy("_place", "rank").select("measure", "rank", name, "value")
 
 
 def invoice_top_customers(by_customer: DataFrame, k: int = 10) -> DataFrame:

@@ -426,10 +426,6 @@ def filter_date_bounds(lines: DataFrame, as_of: str | dt.date = DEFAULT_AS_OF) -
 
 def filter_options(lines: DataFrame) -> DataFrame:
     """Sorted distinct customer names, item names and statuses as filter choices."""
-    parts = [
-        lines.select(F.lit("customer").alias("option_type"), F.col("customer_name").alias("value")),
-        lines.select(F.lit("item").alias("option_type"), F.col("item_name").alias("value")),
-        lines.select(F.lit("status").alias("option_type"), F.col("order_status").alias("value")),
-    ]
-    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return out.filter(F.col("value").isNotNull()).distinct().orderBy("option_type", "value")
+    columns = {"customer": "customer_name", "item": "item_name", "status": "order_status"}
+    choices = [F.struct(F.lit(kind).alias("option_type"), F.col(c).alias("value")) for kind, c in columns.items()]
+    return lines.select(F.inline(F.array(*choices))).filter(F.col("value").isNotNull()).distinct().orderBy("option_type", "value")

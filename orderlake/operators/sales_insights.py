@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.columns import as_date_literal, money_sum_or_zero, norm_text, strict_iso_date
 from orderlake.operators.star import DEFAULT_AS_OF, customer_lookup
+from orderlake.session import checkpoint_root
 
 PROMISE_STATUSES = ("All", "On Time", "Overdue", "Upcoming", "Urgent (< 3 days)")
 URGENT_DAYS = 3
@@ -55,23 +56,23 @@ def items_ordered_together(fact: DataFrame, k: int = 5) -> DataFrame:
     size does not grow with the data, and counted before they are shuffled.
     """
     known = fact.filter(F.col("customer_key").isNotNull() & F.col("item_key").isNotNull())
-    orders = known.groupBy("sales_order_id").agg(F.collect_set("item_name").alias("names"))
+    checkpoint_root(fact.sparkSession)
+    orders = known.groupBy("sales_order_id").agg(F.collect_set("item_name").alias("names")).checkpoint(eager=True)
     pairs = (
         orders.select(F.explode("names").alias("item_name"), "names")
         .select("item_name", F.explode("names").alias("companion"))
+        .filter(F.col("item_name") != F.col("companion"))
         .groupBy("item_name", "companion")
         .agg(F.count(F.lit(1)).alias("shared_orders"))
     )
-    # an item paired with itself counts the orders that hold it
-    own = pairs.filter(F.col("item_name") == F.col("companion"))
-    item = own.select("item_name", F.col("shared_orders").alias("_item_orders"))
-    companion = own.select("companion", F.col("shared_orders").alias("_companion_orders"))
+    holding = orders.select(F.explode("names").alias("item_name")).groupBy("item_name").agg(F.count(F.lit(1)).alias("_item_orders"))
+    companion = holding.select(F.col("item_name").alias("companion"), F.col("_item_orders").alias("_companion_orders"))
     order = Window.partitionBy("item_name").orderBy(F.desc("shared_orders"), "companion")
-    top = pairs.filter(F.col("item_name") != F.col("companion")).withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    top = pairs.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
     share = F.col("shared_orders") / F.col("_item_orders")
     total = orders.agg(F.count(F.lit(1))).scalar()
     return (
-        top.join(item, "item_name")
+        top.join(holding, "item_name")
         .join(companion, "companion")
         .select("item_name", "companion", "rank", "shared_orders", share.alias("share"), (share / (F.col("_companion_orders") / total)).alias("lift"))
     )
