@@ -50,7 +50,7 @@ _FOLD = (
     | {c: str(int(chr(c))) for c in range(128, sys.maxunicode) if chr(c).isdecimal()}
     | {c: chr(c - 0xFEE0) for c in range(0xFF01, 0xFF5F)}
 )
-_FOLDED = re.compile("[" + "".join(map(chr, sorted(_FOLD))) + "]")
+_FOLDED = frozenset(map(chr, _FOLD))
 
 # Digits spelled in English, German, French and Spanish, from 0 to 9.
 SPELLED = """
@@ -88,17 +88,22 @@ _NOT_MAILBOX = frozenset(
     "source homepage shop store order buy register download live work works worked working".split()
 )
 _BEFORE_NOUN = frozenset("a an the this that our my your its their his her more".split())
+# The first characters of spelled digits and of "plus".
+_INITIALS = "".join(sorted({w[0] for w in DIGITS} | {"p"}))
 _DISGUISE = re.compile(
-    rf"""(?P<at>(?:{_SPACE})?[\[({{<]\s*+(?:at|@|arroba)\s*+[\])}}>]\s*+
+    # most places are ruled out by one character
+    rf"""(?=[\s\[({{<]|\b[{_INITIALS}])(?:(?P<at>(?:{_SPACE})?[\[({{<]\s*+(?:at|@|arroba)\s*+[\])}}>]\s*+
       | (?<=\w)\s++(?:at|arroba)\s++(?=(?P<host>[\w-]+(?:(?:{_SPELLED_DOT}|\.)[\w-]+)+)))
     | (?P<dot>{_BRACKETED_DOT} | (?<=\w)\s++{_DOT}\s++(?=\w))
     | (?P<plus>\bplus\s++(?={_DIGIT}\b|[0-9]))
-    | \b(?P<digit>{_DIGIT})\b(?:[\s-]++(?={_DIGIT}\b|[0-9]))?""",
+    | \b(?P<digit>{_DIGIT})\b(?:[\s-]++(?={_DIGIT}\b|[0-9]))?)""",
     re.IGNORECASE | re.VERBOSE,
 )
 # Every disguise holds one of these words or signs.
 _HINT_WORDS = frozenset(DIGITS) | {"dot", "punkt", "punto", "point", "plus", "arroba"}
-_HINT_SIGNS = re.compile(r"[\[({<]\s*+(?:at\b|[@.])|\sat\s++[\w-]+\.\w", re.IGNORECASE)
+# Two patterns, as a search is quick where all matches start with one set of characters.
+_HINT_BRACKET = re.compile(r"[\[({<]\s*+(?:at\b|[@.])", re.IGNORECASE)
+_HINT_AT = re.compile(r"\sat\s++[\w-]+\.\w", re.IGNORECASE)
 _WORD = re.compile(r"\w+")
 _ENDING = re.compile(rf"(?:({_SPELLED_DOT})|\.)([a-z]{{2,24}}|xn--[a-z0-9-]+)(?![\w-])", re.IGNORECASE)
 
@@ -166,10 +171,10 @@ def _is_address(text: str, at: int, host: str) -> bool:
 
 def normal_form(text: str) -> tuple[str, list[tuple[int, int, int]]]:
     """The text without disguises, and its rewritten pieces: (start there, start and end in ``text``)."""
-    if _FOLDED.search(text):
+    if not _FOLDED.isdisjoint(set(text)):
         text = text.translate(_FOLD)  # one character for one
     parts, pieces, done, size = [], [(-1, 0, 0)], 0, 0
-    if _HINT_WORDS.isdisjoint(_WORD.findall(text.lower())) and not _HINT_SIGNS.search(text):
+    if _HINT_WORDS.isdisjoint(_WORD.findall(text.lower())) and not (_HINT_BRACKET.search(text) or _HINT_AT.search(text)):
         return text, pieces
     for m in _DISGUISE.finditer(text):
         if m["host"] and not _is_address(text, m.start(), m["host"]):
