@@ -84,14 +84,19 @@ class VersionedTable:
         folders = [os.path.join(self.path, f) for p, f in version.parts.items() if parts is None or p in parts]
         return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
-    def write(self, df: DataFrame, part: Column | None = None) -> dict[str, str]:
-        """Write rows into a new folder that no version names yet; return the folder of each part."""
+    def write(self, df: DataFrame, part: Column | None = None, in_place: DataFrame | None = None) -> dict[str, str]:
+        """Write rows into a new folder that no version names yet; return the folder of each part.
+
+        ``in_place`` has more rows, read from the parts of this table; they lie together already and are not shuffled.
+        """
         folder = f"data/{uuid.uuid4().hex}"
         if part is None:
             df.write.parquet(os.path.join(self.path, folder))
             return {"": folder}
         # Parts of very different sizes are dealt into files of about the same size.
         rows = df.withColumn(PART, part).hint("rebalance", PART)
+        if in_place is not None:
+            rows = rows.unionByName(in_place.withColumn(PART, part))
         rows.write.partitionBy(PART).parquet(os.path.join(self.path, folder))
         return {n.split("=", 1)[1]: f"{folder}/{n}" for n in self._names(folder) if n.startswith(f"{PART}=")}
 

@@ -5,8 +5,9 @@ import tempfile
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from orderlake.operators import changes, quality
+from orderlake.operators import changes, incremental, quality
 from orderlake.plans import warehouse as wh
 from orderlake.plans.warehouse import PUBLISHED_TABLES, Warehouse
 from orderlake.sinks.versions import VersionedTable
@@ -68,6 +69,16 @@ def test_a_small_batch_changes_only_its_rows(spark, scratch):
     assert versions == {name: len(os.listdir(os.path.join(out, name, "versions"))) for name in tables}
 
 
+def test_only_rows_that_can_match_are_joined(spark):
+    rows = spark.range(20_000).select(F.concat(F.lit("O"), "id").alias("name")).unionByName(spark.createDataFrame([(None,)], "name string"))
+    keys = spark.createDataFrame([("O7",), ("O8",), ("gone",), (None,)], "name string")
+    found = {r.name for r in incremental.possible_matches(rows, "name", keys).collect()}
+    assert {"O7", "O8", None} <= found and len(found) < 10
+    new = spark.createDataFrame([("O7",)], "name string")
+    kept = incremental.replace_keys(rows, new.unionByName(new), "name")
+    assert Counter(r.name for r in kept.collect()) == Counter([r.name for r in rows.collect()] + ["O7"])
+
+
 def test_a_build_stopped_at_any_write_equals_a_fresh_one(spark, scratch, monkeypatch):
     base = _extract(spark, os.path.join(scratch, "x"), [(25, 5.0, "Two"), (27, 6.0, "Two Ltd")])
     out, publish, stops = os.path.join(scratch, "wh"), VersionedTable.publish, Counter()
