@@ -48,14 +48,14 @@ def _both(before: DataFrame, after: DataFrame, *columns: Column) -> DataFrame:
     return before.select(F.lit(False).alias("_new"), *columns).unionAll(after.select(F.lit(True), *columns))
 
 
-def document_changes(before: DataFrame, after: DataFrame, table: str) -> DataFrame:
+def document_changes(before: DataFrame, after: DataFrame, table: str, ignored: frozenset[str] = frozenset()) -> DataFrame:
     """Documents of a staging table in two states: (document_id, known, kept, same, batchid).
 
     ``known`` and ``kept`` say whether the document exists before and after,
-    ``same`` whether all of its lines are equal, and ``batchid`` is the batch
+    ``same`` whether all of its lines are equal but for ``ignored`` columns, and ``batchid`` is the batch
     that its later state was read from.
     """
-    value = row_hash(content(after, table)).cast("decimal(20,0)").alias("_hash")
+    value = row_hash([c for c in content(after, table) if c not in ignored]).cast("decimal(20,0)").alias("_hash")
     rows = _both(before, after, F.col(DOCUMENT_ID[table]).alias("document_id"), value, F.col("batchid"))
     old, new = ~F.col("_new"), F.col("_new")
     return rows.groupBy("document_id").agg(
@@ -83,7 +83,8 @@ class FactSource:
     """How a fact follows from staging: its document id and date, and the lookups that its rows take values from.
 
     ``lookups`` gives, for a warehouse, pairs of a staging expression and the
-    lookup table whose first column it is matched with.
+    lookup table whose first column it is matched with.  ``unused`` staging
+    columns have no part in the fact.
     """
 
     staging: str
@@ -91,6 +92,7 @@ class FactSource:
     date: str
     build: Callable
     lookups: Callable
+    unused: frozenset[str] = frozenset()
 
 
 def _customers(wh, *columns: str) -> tuple[Column, DataFrame]:
@@ -124,6 +126,7 @@ FACTS = {
             (F.col("item_code"), wh.dim_item.select("item_code", "item_key", "item_name")),
             (F.col("company"), wh.dim_company.select("company", "company_key")),
         ],
+        frozenset({"item_name", "currency", "per_delivered", "per_billed", "modified"}),
     ),
     "fact_sales_invoice": FactSource(
         "stg_sales_invoice",
@@ -154,7 +157,7 @@ def affected_documents(name: str, before, after) -> DataFrame:
     """
     source = FACTS[name]
     staged = getattr(after, source.staging)
-    changed = document_changes(getattr(before, source.staging), staged, source.staging).where("NOT same").select("document_id")
+    changed = document_changes(getattr(before, source.staging), staged, source.staging, source.unused).where("NOT same").select("document_id")
     for (expression, new), (_, old) in zip(source.lookups(after), source.lookups(before), strict=True):
         referring = staged.select(F.col(source.document).alias("document_id"), expression.alias("_key"))
         changed = changed.unionAll(referring.join(changed_keys(old, new), "_key", "left_semi").select("document_id"))

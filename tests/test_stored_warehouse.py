@@ -79,6 +79,14 @@ def test_only_rows_that_can_match_are_joined(spark):
     assert Counter(r.name for r in kept.collect()) == Counter([r.name for r in rows.collect()] + ["O7"])
 
 
+def test_orders_with_other_columns_changed_leave_the_fact_alone(spark):
+    ddl = "sales_order_id string, qty double, modified string, batchid string, creationdate string"
+    before = spark.createDataFrame([("O1", 1.0, "a", "b1", "d1"), ("O2", 1.0, "a", "b1", "d1")], ddl)
+    after = spark.createDataFrame([("O1", 1.0, "b", "b2", "d2"), ("O2", 2.0, "b", "b2", "d2")], ddl)
+    found = changes.document_changes(before, after, "stg_sales_order", changes.FACTS["fact_sales_order"].unused)
+    assert {r.document_id: r.same for r in found.collect()} == {"O1": True, "O2": False}
+
+
 def test_a_build_stopped_at_any_write_equals_a_fresh_one(spark, scratch, monkeypatch):
     base = _extract(spark, os.path.join(scratch, "x"), [(25, 5.0, "Two"), (27, 6.0, "Two Ltd")])
     out, publish, stops = os.path.join(scratch, "wh"), VersionedTable.publish, Counter()
