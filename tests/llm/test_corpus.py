@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql.functions import udf
 
 import corpus_pipeline
 from orderlake.llm import mixing, search, token_counts, warc
@@ -84,6 +85,25 @@ def test_search_matches_brute_force(spark):
     assert set(found) == {i for i, t in texts if i % 20 == 0 and t}
 
 
+def test_search_reads_each_text_once_for_any_number_of_query_groups(spark, monkeypatch):
+    pick = random.Random(4)
+    read = spark.sparkContext.accumulator(0)
+
+    @udf("string")
+    def noted(text):
+        read.add(1)
+        return text
+
+    rows = [(i, " ".join(f"{'ab'[i % 2]}{int(pick.expovariate(0.1))}" for _ in range(30))) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    queries = spark.createDataFrame([r for r in rows if r[0] % 20 < 2], "query_id long, text string")
+    whole = search.top_documents(queries, docs, 5).orderBy("query_id", "rank").collect()
+    monkeypatch.setattr(search, "GROUP_TERMS", 300)
+    found = search.top_documents(queries, docs.withColumn("text", noted("text")), 5).orderBy("query_id", "rank").collect()
+    assert found == whole and len(found) == 200
+    assert read.value == len(rows)
+
+
 @pytest.mark.parametrize("block", [1, 3, 1000])
 def test_token_files_give_their_lengths_back(spark, scratch, block):
     files = {"a": [[5, 5], [], [1] * 9, [2]], "b": [[7]], "c": [], "d": [[], [3] * 4]}
