@@ -104,6 +104,15 @@ def test_search_reads_each_text_once_for_any_number_of_query_groups(spark, monke
     assert read.value == len(rows)
 
 
+def test_search_with_nothing_to_find(spark):
+    texts = spark.createDataFrame([(1, "a b"), (2, ""), (3, None)], "doc_id long, text string")
+    queries = texts.withColumnRenamed("doc_id", "query_id")
+    assert search.top_documents(queries.where("query_id > 1"), texts).count() == 0
+    assert search.top_documents(queries, texts.limit(0)).count() == 0
+    assert search.top_documents(queries.limit(0), texts).count() == 0
+    assert [r.doc_id for r in search.top_documents(queries, texts).collect()] == [1]
+
+
 @pytest.mark.parametrize("block", [1, 3, 1000])
 def test_token_files_give_their_lengths_back(spark, scratch, block):
     files = {"a": [[5, 5], [], [1] * 9, [2]], "b": [[7]], "c": [], "d": [[], [3] * 4]}
